@@ -36,7 +36,7 @@ def hot_key_chunks(
             "_t0",
             F.greatest(
                 F.lit(1).cast("bigint"),
-                ((F.col("_t1") - F.col("_t0") + 1) * F.lit(chunk_rows) / F.col("_n")).cast("bigint"),
+                ((F.col("_t1") - F.col("_t0") + 1).cast("double") * F.lit(float(chunk_rows)) / F.col("_n")).cast("bigint"),
             ).alias("_chunk_ms"),
         )
         .checkpoint(eager=True)

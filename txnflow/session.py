@@ -31,6 +31,7 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "txnflow") ->
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
