@@ -74,13 +74,14 @@ def running(
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Add ``out``: the sum or maximum of ``value`` over the key's rows up to this one.
+    """Add ``out``: the sum, maximum or minimum of ``value`` over the key's rows up to
+    this one.
 
     Rows are ordered by ``order_by``, whose first element must be ``time_col``
     (chunks are cut on it).  ``include_current=False`` stops one row short.  For
-    ``how="sum"`` an empty prefix gives 0; for ``max`` it gives null.
+    ``how="sum"`` an empty prefix gives 0; for ``max`` and ``min`` it gives null.
     """
-    agg = F.sum if how == "sum" else F.max
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     end = Window.currentRow if include_current else -1
     hot = hot_key_chunks(df, key, time_col, hot_key_rows, chunk_rows)
     d = with_chunks(df, key, time_col, hot).withColumn("_v", value)
@@ -102,8 +103,10 @@ def running(
         d = d.withColumn("_carry", F.lit(None).cast(d.schema["_v"].dataType))
     if how == "sum":
         total = F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
-    else:
+    elif how == "max":
         total = F.greatest("_within", "_carry")
+    else:
+        total = F.least("_within", "_carry")
     return d.withColumn(out, total).drop("_v", "_within", "_carry", "_chunk", "_hot")
 
 

@@ -33,11 +33,13 @@ def match_responses(requests: DataFrame, received: DataFrame, timeout_ms: int =
     An equi-join on ``request_uid`` restricted to the arrival window; each id has only
     its own few responses, so the join is linear in the two tables."""
     sent = sent_requests(requests)
-    rcv = received.select("request_uid", "arrival_ms", "status")
-    cand = sent.join(rcv, "request_uid", "left").filter(
-        F.col("arrival_ms").isNull()
-        | ((F.col("arrival_ms") >= F.col("sent_ms")) & (F.col("arrival_ms") <= F.col("sent_ms") + F.lit(timeout_ms)))
+    rcv = received.select(F.col("request_uid").alias("_uid"), "arrival_ms", "status")
+    in_window = (
+        (F.col("_uid") == F.col("request_uid"))
+        & (F.col("arrival_ms") >= F.col("sent_ms"))
+        & (F.col("arrival_ms") <= F.col("sent_ms") + F.lit(timeout_ms))
     )
+    cand = sent.join(rcv, in_window, "left")
     best = cand.groupBy("request_uid", "sent_ms", "endpoint").agg(
         F.min(F.when(F.col("arrival_ms").isNotNull(), F.struct("arrival_ms", "status"))).alias("_m")
     )

@@ -188,9 +188,12 @@ def requests_from_transfers(
     )
 
 
-def mint_retry_id(txn_id: str = "txn_id", attempt: int | str = 2):
+def mint_retry_id(txn_id: str = "txn_id", attempt=2):
     """A deterministic id for a retry: the hash of the original id and attempt number."""
-    att = F.lit(attempt) if isinstance(attempt, int) else F.col(attempt)
+    if isinstance(attempt, int):
+        att = F.lit(attempt)
+    else:
+        att = F.col(attempt) if isinstance(attempt, str) else attempt
     return F.concat(F.lit("retry-"), F.sha2(F.concat_ws("#", F.col(txn_id), att.cast("string")), 256))
 
 
