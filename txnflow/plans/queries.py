@@ -347,3 +347,55 @@ def response_latency_by_endpoint(spark: SparkSession, base_dir: str) -> DataFram
     from txnflow.operators.responses import response_latency_by_endpoint as by_endpoint
 
     return by_endpoint(match_responses(spark, base_dir))
+
+
+# -- streams (run to the end of the stored input, then read back) --------------
+
+
+def stream_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    from txnflow.streaming import requests as sr
+
+    out = work_dir(spark, "stream_requests")
+    sr.stream_requests(spark, tables.table_path(base_dir, "requests"), out)
+    return sr.clean_output(spark, out).drop("event_time")
+
+
+def with_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    from txnflow.streaming import requests as sr
+
+    out = work_dir(spark, "with_event_time")
+    sr.stream_requests(spark, tables.table_path(base_dir, "requests"), out)
+    return sr.clean_output(spark, out).select("uid", "request_uid", "txn_id", "type", "ts_ms", "event_time")
+
+
+def gather_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from txnflow.streaming import transactions as tx
+
+    out = work_dir(spark, "gather_stream")
+    tx.gather_stream(spark, tables.table_path(base_dir, "requests"), out)
+    return tx.gathered_output(spark, out)
+
+
+def throughput_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from txnflow.streaming import attempts as sa
+
+    out = work_dir(spark, "throughput_stats_stream")
+    sa.throughput_stats_stream(spark, tables.table_path(base_dir, "attempts"), out)
+    return sa.windows_output(spark, out, sa.THROUGHPUT_SCHEMA)
+
+
+def latency_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from txnflow.streaming import attempts as sa
+
+    out = work_dir(spark, "latency_stats_stream")
+    sa.latency_stats_stream(spark, tables.table_path(base_dir, "attempts"), out)
+    return sa.windows_output(spark, out, sa.LATENCY_SCHEMA)
+
+
+def process_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from txnflow.streaming import pipeline as sp
+
+    out = work_dir(spark, "process_request_stream")
+    accounts = _accounts(spark, base_dir)
+    sp.process_request_stream(spark, tables.table_path(base_dir, "requests"), accounts, out)
+    return sp.store_output(spark, out, accounts)

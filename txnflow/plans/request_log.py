@@ -172,16 +172,52 @@ def merged_requests(lv: LogVerdicts, accounts: DataFrame) -> DataFrame:
     row or the latest accepted write committed before it; ``(0.0, ABSENT)`` when
     neither exists); a COMMIT holds its writes with version 0; UNKNOWN an empty list.
     """
-    from txnflow.functions.prefix import latest_before
-
     assigned = lv.assigned
     reads = assigned.filter(F.col("type") == schemas.READ).withColumn(
         "_rid", F.sha2(F.to_json(F.struct(*[F.col(c) for c in schemas.REQUEST_COLUMNS])), 256)
     )
-    exploded = reads.select(
-        "_rid", "ts_ms", F.posexplode("read_keys").alias("pos", "key")
+    per_read = answer_reads(reads, history_of(lv), accounts)
+    read_rows = reads.join(per_read, "_rid", "left").select(
+        "txn_id",
+        "request_uid",
+        "uid",
+        "type",
+        "ts_ms",
+        endpoint().alias("endpoint"),
+        F.coalesce(
+            F.transform("_kv", lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"), e["ts"].alias("ts"))),
+            F.array().cast("array<struct<key:string,value:double,ts:bigint>>"),
+        ).alias("key_values"),
     )
-    hist = history_of(lv)
+    others = assigned.filter(F.col("type") != schemas.READ).select(
+        "txn_id",
+        "request_uid",
+        "uid",
+        "type",
+        "ts_ms",
+        endpoint().alias("endpoint"),
+        F.coalesce(
+            F.transform(
+                "writes",
+                lambda w: F.struct(
+                    w["key"].alias("key"), w["value"].alias("value"), F.lit(0).cast("bigint").alias("ts")
+                ),
+            ),
+            F.array().cast("array<struct<key:string,value:double,ts:bigint>>"),
+        ).alias("key_values"),
+    )
+    return read_rows.unionByName(others)
+
+
+def answer_reads(reads: DataFrame, history: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Values read by each READ (``_rid``, ``ts_ms``, ``read_keys``), as ``(_rid, _kv)``
+    with ``_kv`` the sorted list of (pos, key, value, ts): per key, the latest of its
+    snapshot row and the accepted writes (``history``: key, amount, version)
+    committed before the read; ``(0.0, ABSENT)`` when neither exists.  An as-of join
+    done as one ordered pass per key over reads and writes united."""
+    from txnflow.functions.prefix import latest_before
+
+    exploded = reads.select("_rid", "ts_ms", F.posexplode("read_keys").alias("pos", "key"))
     q = exploded.select(
         "_rid",
         "pos",
@@ -190,7 +226,7 @@ def merged_requests(lv: LogVerdicts, accounts: DataFrame) -> DataFrame:
         F.lit(0).alias("_kind"),
         F.lit(None).cast("struct<version:bigint,amount:double>").alias("_cand"),
     )
-    c = hist.select(
+    c = history.select(
         F.lit(None).cast("string").alias("_rid"),
         F.lit(None).cast("int").alias("pos"),
         "key",
@@ -202,13 +238,8 @@ def merged_requests(lv: LogVerdicts, accounts: DataFrame) -> DataFrame:
         F.col("_kind") == 0
     )
     snap = accounts.select("key", F.struct(F.col("version"), F.col("amount")).alias("_snap"))
-    resolved = seen.join(snap, "key", "left").select(
-        "_rid",
-        "pos",
-        "key",
-        F.greatest("_best", "_snap").alias("_v"),
-    )
-    per_read = resolved.groupBy("_rid").agg(
+    resolved = seen.join(snap, "key", "left").select("_rid", "pos", "key", F.greatest("_best", "_snap").alias("_v"))
+    return resolved.groupBy("_rid").agg(
         F.array_sort(
             F.collect_list(
                 F.struct(
@@ -220,36 +251,6 @@ def merged_requests(lv: LogVerdicts, accounts: DataFrame) -> DataFrame:
             )
         ).alias("_kv")
     )
-    read_rows = reads.join(per_read, "_rid", "left").select(
-        "txn_id",
-        "request_uid",
-        "uid",
-        "type",
-        "ts_ms",
-        endpoint().alias("endpoint"),
-        F.coalesce(
-            F.transform("_kv", lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"), e["ts"].alias("ts"))),
-            F.array().cast("array<struct<key:string,value:double,ts:bigint>>"),
-        ).alias("key_values"),
-    )
-    others = assigned.filter(F.col("type") != schemas.READ).select(
-        "txn_id",
-        "request_uid",
-        "uid",
-        "type",
-        "ts_ms",
-        endpoint().alias("endpoint"),
-        F.coalesce(
-            F.transform(
-                "writes",
-                lambda w: F.struct(
-                    w["key"].alias("key"), w["value"].alias("value"), F.lit(0).cast("bigint").alias("ts")
-                ),
-            ),
-            F.array().cast("array<struct<key:string,value:double,ts:bigint>>"),
-        ).alias("key_values"),
-    )
-    return read_rows.unionByName(others)
 
 
 def build_responses(lv: LogVerdicts, merged: DataFrame) -> DataFrame:
