@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnflow.session import Materializer
+
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 250_000
 BROADCAST_LIMIT = 100_000
@@ -39,8 +41,8 @@ def hot_key_chunks(
                 ((F.col("_t1") - F.col("_t0") + 1).cast("double") * F.lit(float(chunk_rows)) / F.col("_n")).cast("bigint"),
             ).alias("_chunk_ms"),
         )
-        .checkpoint(eager=True)
     )
+    hot = Materializer(df.sparkSession, "hot-keys")(hot)
     n_hot = hot.count()
     if n_hot == 0:
         return None

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.prefix import running
 from txnflow.operators.transfers import kept_transfers
-from txnflow.session import ensure_checkpoint_dir
+from txnflow.session import Materializer, ensure_checkpoint_dir
 
 MAX_ROUNDS = 200
 
@@ -125,12 +125,13 @@ def _is_star_forest(e: DataFrame) -> bool:
 def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(id, component): the smallest id of each vertex's connected component."""
     ensure_checkpoint_dir(vertices.sparkSession)
-    e = edges.checkpoint(eager=True)
+    keep = Materializer(vertices.sparkSession, "components")
+    e = keep(edges)
     rounds = 0
     while not _is_star_forest(e):
         if rounds >= max_rounds:
             raise RuntimeError(f"components did not converge in {rounds} rounds")
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        e = keep(_small_star(_large_star(e)))
         rounds += 1
     return vertices.join(e.select(F.col("a").alias("id"), F.col("b").alias("component")), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnflow import schemas
 from txnflow.operators.transfers import kept_transfers, mint_retry_id, transfer_transactions
 from txnflow.operators.validate import READ_TIME, validate
-from txnflow.session import ensure_checkpoint_dir
+from txnflow.session import Materializer, ensure_checkpoint_dir
 
 MAX_ROUNDS = 1000
 
@@ -31,6 +31,7 @@ def retry_until_committed(transfers: DataFrame, accounts: DataFrame | None = Non
     del accounts
     spark = transfers.sparkSession
     ensure_checkpoint_dir(spark)
+    keep = Materializer(spark, "retry")
     batch = kept_transfers(transfers).select(
         F.col("txn_id").alias("transfer_id"),
         F.lit(1).alias("attempt"),
@@ -43,18 +44,16 @@ def retry_until_committed(transfers: DataFrame, accounts: DataFrame | None = Non
     log: DataFrame | None = None
     accepted_writes: DataFrame | None = None
     for _ in range(max_rounds):
-        batch = batch.checkpoint(eager=True)
+        batch = keep(batch)
         if batch.limit(1).count() == 0:
             break
         v = validate(transfer_transactions(batch), mode=READ_TIME, initial_last_write=accepted_writes)
-        judged = batch.join(v.verdicts.select("txn_id", "status"), "txn_id").checkpoint(eager=True)
+        judged = keep(batch.join(v.verdicts.select("txn_id", "status"), "txn_id"))
         log = judged if log is None else log.unionByName(judged)
         ok = judged.filter(F.col("status") == schemas.STATUS_OK)
         writes = ok.select(F.explode(F.array("source", "target")).alias("key"), F.col("commit_ms").alias("last_write"))
         accepted_writes = writes if accepted_writes is None else accepted_writes.unionByName(writes)
-        accepted_writes = accepted_writes.groupBy("key").agg(F.max("last_write").alias("last_write")).checkpoint(
-            eager=True
-        )
+        accepted_writes = keep(accepted_writes.groupBy("key").agg(F.max("last_write").alias("last_write")))
         rejected = judged.filter(F.col("status") == schemas.STATUS_REJECTED)
         bounds = log.agg(F.max("commit_ms").alias("end")).crossJoin(
             rejected.agg(F.min("read_ms").alias("start"))
@@ -71,5 +70,8 @@ def retry_until_committed(transfers: DataFrame, accounts: DataFrame | None = Non
         )
     else:
         raise RuntimeError(f"transfers still rejected after {max_rounds} rounds")
-    assert log is not None
+    if log is None:
+        return spark.createDataFrame(
+            [], "transfer_id string, attempt int, txn_id string, read_ms bigint, commit_ms bigint, status int"
+        )
     return log.select("transfer_id", F.col("attempt").cast("int"), "txn_id", "read_ms", "commit_ms", "status")

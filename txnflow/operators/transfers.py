@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from txnflow import schemas
 from txnflow.functions.prefix import running
 from txnflow.operators.validate import READ_TIME, Validation, validate
+from txnflow.session import Materializer
 
 
 def kept_transfers(transfers: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ class Replay:
 
 
 def judge_transfers(transfers: DataFrame, **options) -> tuple[DataFrame, Validation]:
-    kept = kept_transfers(transfers)
+    """Kept transfers (written once, as every later stage reads them) and their verdicts."""
+    kept = Materializer(transfers.sparkSession, "transfers")(kept_transfers(transfers))
     return kept, validate(transfer_transactions(kept), mode=READ_TIME, **options)
 
 

@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 
 from txnflow import schemas
 from txnflow.functions.prefix import hot_key_chunks, with_chunks
-from txnflow.session import ensure_checkpoint_dir
+from txnflow.session import Materializer, ensure_checkpoint_dir
 
 READ_TIME = "read_time"
 VERSION = "version"
@@ -174,6 +174,7 @@ def validate(
     """
     spark = transactions.sparkSession
     ensure_checkpoint_dir(spark)
+    keep = Materializer(spark, "validate")
     if "forced_reason" not in transactions.columns:
         transactions = transactions.withColumn("forced_reason", F.lit(None).cast("string"))
     txns = transactions.select(
@@ -197,7 +198,7 @@ def validate(
         .withColumnRenamed("_chunk", "chunk")
         .withColumnRenamed("_hot", "is_hot")
     )
-    state = acc.withColumn("accepted", F.lit(True)).select(*STATE_COLUMNS).checkpoint(eager=True)
+    state = keep(acc.withColumn("accepted", F.lit(True)).select(*STATE_COLUMNS))
 
     phases = [READ_TIME] if mode == READ_TIME else ["horizon", "equality"]
     rounds = 0
@@ -205,7 +206,7 @@ def validate(
         while True:
             if rounds >= max_rounds:
                 raise ValidationDidNotConverge(f"no fixed point after {rounds} rounds")
-            nxt = _round(state, phase, hot is not None).checkpoint(eager=True)
+            nxt = keep(_round(state, phase, hot is not None))
             rounds += 1
             changes = nxt.filter(F.col("changed")).limit(1).count()
             state = nxt

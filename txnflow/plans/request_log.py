@@ -17,6 +17,7 @@ from txnflow.functions.columns import endpoint, non_empty
 from txnflow.operators.requests import assign_txn_ids, gather_transactions
 from txnflow.operators.store import apply_history
 from txnflow.operators.validate import READ_TIME, Validation, validate
+from txnflow.session import Materializer
 
 DEFAULT_TTL_MS = 3_600_000
 
@@ -57,8 +58,9 @@ def judge_request_log(clean: DataFrame, ttl_ms: int | None = None, **options) ->
     ``ttl_ms`` a transaction whose COMMIT comes more than that after its first READ
     is expired: rejected whole, without moving the last-write index.
     """
-    assigned = assign_txn_ids(clean)
-    gathered = gather_transactions(assigned, with_first_read=ttl_ms is not None)
+    keep = Materializer(clean.sparkSession, "request-log")
+    assigned = keep(assign_txn_ids(clean))
+    gathered = keep(gather_transactions(assigned, with_first_read=ttl_ms is not None))
     v = validate(_transactions(gathered, ttl_ms), mode=READ_TIME, **options)
     judged = v.verdicts.join(
         gathered.select("txn_id", "commit_uid"), "txn_id"

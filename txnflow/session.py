@@ -78,3 +78,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+class Materializer:
+    """Cuts lineage with a reliable checkpoint below ``spark.checkpoint.dir``.
+
+    The plan is persisted first, so the checkpoint writes the computed rows instead
+    of computing them a second time, and the cached copy is dropped once the
+    checkpoint holds them.  A checkpointed copy survives the loss of executors.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        ensure_checkpoint_dir(spark)
+
+    def __call__(self, df):
+        cached = df.persist()
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
