@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnflow import schemas
 from txnflow.sources.requests import invalid_reason
@@ -55,5 +56,5 @@ def stream_requests(
 
 
 def clean_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = schemas.REQUESTS.add("event_time", "timestamp")
+    schema = T.StructType([*schemas.REQUESTS.fields, T.StructField("event_time", T.TimestampType())])
     return read_output(spark, out_dir, "clean", schema)
