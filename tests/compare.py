@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with a DuckDB statement of the expected rows."""
 
 from __future__ import annotations
 
@@ -64,6 +64,6 @@ def assert_same(spark_df, con, sql: str) -> None:
     cols = spark_df.columns
     left = spark_rows(spark_df)
     right = duck_rows(con, sql, cols)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs expected {len(right)}"
     diffs = [(a, b) for a, b in zip(left, right) if a != b]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

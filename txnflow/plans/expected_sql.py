@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs in ``queries`` return.
+"""Expected results stated as SQL (DuckDB dialect) for the jobs in ``queries``.
 
 Each constant is a self-contained query over views named after the tables
 (``requests``, ``accounts`` ...).  The validators are restated as a serial loop
