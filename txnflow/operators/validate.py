@@ -19,7 +19,7 @@ times) and one by transaction (all of its keys must pass).  Keys that carry more
 than ``hot_key_rows`` accesses are split into time chunks so that no single task
 sorts a hot key; the running maximum of earlier chunks is carried in from a small
 per-chunk aggregate.  Every round is checkpointed to cut lineage, and only a count
-of changed rows reaches the driver.
+of changed rows reaches the driver, observed on the round's own job.
 
 Read checks come in two forms:
 
@@ -37,7 +37,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from txnflow import schemas
@@ -206,10 +206,13 @@ def validate(
         while True:
             if rounds >= max_rounds:
                 raise ValidationDidNotConverge(f"no fixed point after {rounds} rounds")
-            nxt = keep(_round(state, phase, hot is not None))
+            seen = Observation(f"round-{rounds}")
+            nxt = _round(state, phase, hot is not None).observe(
+                seen, F.count_if(F.col("changed")).alias("changes")
+            )
+            state = keep(nxt)
             rounds += 1
-            changes = nxt.filter(F.col("changed")).limit(1).count()
-            state = nxt
+            changes = seen.get["changes"]
             if changes == 0:
                 break
 
