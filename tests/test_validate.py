@@ -134,6 +134,8 @@ def test_worst_case_chain_alternates(spark):
     got, v = statuses(spark, rows)
     assert [s for s, _ in got] == [200 if i % 2 == 0 else 412 for i in range(40)]
     assert v.rounds >= 20
+    shrunk, _ = statuses(spark, rows, shrink_min_rows=0)
+    assert shrunk == got
 
 
 def test_read_time_rule(spark):
@@ -188,7 +190,7 @@ def logs(draw, mode):
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=logs(VERSION))
 def test_matches_serial_loop_with_versions(spark, rows):
-    got, _ = statuses(spark, rows, mode=VERSION)
+    got, _ = statuses(spark, rows, mode=VERSION, shrink_min_rows=0)
     expected = serial(rows, VERSION)
     assert got == [expected[r[0]] for r in rows]
 
@@ -196,6 +198,6 @@ def test_matches_serial_loop_with_versions(spark, rows):
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=logs(READ_TIME))
 def test_matches_serial_loop_with_read_times(spark, rows):
-    got, _ = statuses(spark, rows, mode=READ_TIME)
+    got, _ = statuses(spark, rows, mode=READ_TIME, shrink_min_rows=0)
     expected = serial(rows, READ_TIME)
     assert got == [expected[r[0]] for r in rows]

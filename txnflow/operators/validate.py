@@ -12,7 +12,9 @@ We start by assuming every transaction is accepted and re-judge all of them each
 round with a window over the key's earlier writers, until no verdict changes.
 Rounds alternately under- and over-estimate the accepted set, and the number of
 rounds is the length of the longest chain of dependent decisions, not the size
-of the log.
+of the log.  Because the estimates close in from both sides, a verdict that holds
+in two consecutive rounds is final; once every transaction on a key is final the
+key's rows are set aside, so later rounds only touch the keys still undecided.
 
 Each round is two exchanges: one by key (the running maximum of accepted commit
 times) and one by transaction (all of its keys must pass).  Keys that carry more
@@ -50,6 +52,7 @@ VERSION = "version"
 DEFAULT_MAX_ROUNDS = 500
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 250_000
+DEFAULT_SHRINK_MIN_ROWS = 5_000_000
 
 
 class ValidationDidNotConverge(RuntimeError):
@@ -92,6 +95,13 @@ def key_entries(reads: str = "reads", writes: str = "writes", at: str = "at") ->
     return F.transform(keys, entry)
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _read_bad(mode_now: str) -> Column:
     L = F.col("last_write")
     lo = F.col("read_at")
@@ -105,7 +115,7 @@ def _read_bad(mode_now: str) -> Column:
     return F.col("is_read") & L.isNotNull() & failing
 
 
-def _round(state: DataFrame, mode_now: str, has_hot: bool) -> DataFrame:
+def _round(state: DataFrame, mode_now: str, has_hot: bool, settle: bool) -> DataFrame:
     accepted_write = F.when(F.col("is_write") & F.col("accepted"), F.col("commit_ms"))
     by_key = (
         Window.partitionBy("key", "chunk")
@@ -135,8 +145,11 @@ def _round(state: DataFrame, mode_now: str, has_hot: bool) -> DataFrame:
         F.col("is_write") & F.col("last_write").isNotNull() & (F.col("last_write") >= F.col("commit_ms")),
     )
     by_txn = Window.partitionBy("txn_id")
-    s = s.withColumn("_ok", ~F.max(F.col("read_bad") | F.col("write_bad")).over(by_txn))
+    computed = ~F.max(F.col("read_bad") | F.col("write_bad")).over(by_txn)
+    s = s.withColumn("_ok", F.when(F.col("settled"), F.col("accepted")).otherwise(computed))
     s = s.withColumn("changed", F.col("_ok") != F.col("accepted"))
+    if settle:
+        s = s.withColumn("settled", F.col("settled") | (F.col("_ok") == F.col("accepted")))
     return s.drop("accepted", "_within", "_carry").withColumnRenamed("_ok", "accepted")
 
 
@@ -152,6 +165,7 @@ STATE_COLUMNS = [
     "read_at_max",
     "initial_write",
     "accepted",
+    "settled",
 ]
 
 
@@ -162,6 +176,7 @@ def validate(
     max_rounds: int = DEFAULT_MAX_ROUNDS,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    shrink_min_rows: int = DEFAULT_SHRINK_MIN_ROWS,
 ) -> Validation:
     """Judge transactions by the commit rule.
 
@@ -170,7 +185,9 @@ def validate(
     ``key``) and optionally ``forced_reason`` (a non-null reason rejects the
     transaction without judging it; it then moves nothing).  ``initial_last_write``
     (``key``, ``last_write``) seeds ``L`` from an earlier log; by default ``L``
-    starts undefined everywhere.
+    starts undefined everywhere.  Settled keys are set aside while the working set
+    has more than ``shrink_min_rows`` rows; below that a round costs less than the
+    extra join that would shrink it.
     """
     spark = transactions.sparkSession
     ensure_checkpoint_dir(spark)
@@ -198,23 +215,42 @@ def validate(
         .withColumnRenamed("_chunk", "chunk")
         .withColumnRenamed("_hot", "is_hot")
     )
-    state = keep(acc.withColumn("accepted", F.lit(True)).select(*STATE_COLUMNS))
+    state = keep(
+        acc.withColumn("accepted", F.lit(True)).withColumn("settled", F.lit(False)).select(*STATE_COLUMNS)
+    )
 
     phases = [READ_TIME] if mode == READ_TIME else ["horizon", "equality"]
     rounds = 0
+    frozen: list[DataFrame] = []
     for phase in phases:
+        settle = phase != "equality"
+        if not settle:
+            # exact equality is not monotone: every row takes part again
+            state = keep(_union([*frozen, state]).withColumn("settled", F.lit(False)))
+            frozen = []
+        first = True
+        rows = 0
         while True:
             if rounds >= max_rounds:
                 raise ValidationDidNotConverge(f"no fixed point after {rounds} rounds")
+            if settle and not first and rows > shrink_min_rows:
+                # keys whose transactions are all settled are final: set them aside
+                open_keys = state.filter(~F.col("settled")).select("key").distinct()
+                frozen.append(state.join(open_keys, "key", "left_anti"))
+                state = state.join(open_keys, "key", "left_semi")
+            first = False
             seen = Observation(f"round-{rounds}")
-            nxt = _round(state, phase, hot is not None).observe(
-                seen, F.count_if(F.col("changed")).alias("changes")
+            nxt = _round(state, phase, hot is not None, settle).observe(
+                seen, F.count_if(F.col("changed")).alias("changes"), F.count(F.lit(1)).alias("rows")
             )
             state = keep(nxt)
             rounds += 1
-            changes = seen.get["changes"]
+            observed = seen.get
+            changes = observed.get("changes", 0) or 0
+            rows = observed.get("rows", 0) or 0
             if changes == 0:
                 break
+    state = _union([*frozen, state])
 
     per_txn = state.groupBy("txn_id").agg(
         F.max("read_bad").alias("any_read_bad"),
