@@ -1,5 +1,8 @@
 """Expected results stated as SQL (DuckDB dialect) for the jobs in ``queries``.
 
+The counting COMMIT of a transaction is its first by (ts_ms, uid); rows tied on both
+are ordered by request id and then payload, nulls first, as the Spark jobs order them.
+
 Each constant is a self-contained query over views named after the tables
 (``requests``, ``accounts`` ...).  The validators are restated as a serial loop
 (a recursive CTE that judges one transaction per step and carries the last-write
@@ -326,7 +329,7 @@ ENVELOPE_TRANSACTIONS = """
 env AS (SELECT DISTINCT * FROM envelopes),
 counting AS (
   SELECT txn_id, min(ts_ms) AS commit_ms, arg_min(uid, (ts_ms, uid)) AS commit_uid,
-         arg_min(key_values, (ts_ms, uid)) AS commit_kv
+         arg_min_null(key_values, (ts_ms, uid, request_uid IS NOT NULL, coalesce(request_uid, ''), key_values)) AS commit_kv
   FROM env WHERE type = 'COMMIT' GROUP BY txn_id),
 read_entries AS (
   SELECT e.txn_id, unnest(e.key_values) AS kv FROM env e JOIN counting c ON e.txn_id = c.txn_id
@@ -399,7 +402,9 @@ def _request_log_verdicts(ttl_ms: int | None) -> str:
     return f"""
 WITH RECURSIVE {CLEAN_REQUESTS},
 counting AS (
-  SELECT txn_id, min(ts_ms) AS c, arg_min(uid, (ts_ms, uid)) AS cuid, arg_min(writes, (ts_ms, uid)) AS w
+  SELECT txn_id, min(ts_ms) AS c, arg_min(uid, (ts_ms, uid)) AS cuid,
+         arg_min_null(writes, (ts_ms, uid, request_uid IS NOT NULL, coalesce(request_uid, ''),
+                          writes IS NOT NULL, writes)) AS w
   FROM named WHERE type = 'COMMIT' GROUP BY txn_id),
 gathered AS (
   SELECT k.txn_id, k.c, k.cuid,
@@ -511,3 +516,55 @@ SELECT (SELECT count(*) FROM v) AS transfers,
        (SELECT count(*) FROM (SELECT unnest([source, target]) AS key FROM v UNION SELECT key FROM accounts))
          AS keys_total
 """
+
+
+def _with_state_before(select: str) -> str:
+    """The request-log serial loop, exposing for each judged transaction the last-write
+    map it met (``s_before``) next to its verdict."""
+    body = VALIDATE_REQUEST_LOG[: VALIDATE_REQUEST_LOG.rindex("SELECT CASE WHEN c.txn_id IS NULL")]
+    return (
+        body
+        + """, judged AS (
+  SELECT o.txn_id, o.c, o.rd, o.wk, p.s AS s_before, x.status, x.reason
+  FROM ordered o JOIN sim p ON p.n = o.n - 1 JOIN sim x ON x.n = o.n),
+read_keys AS (
+  SELECT j.txn_id, j.c, j.status, j.reason, j.wk, e.key, min(e.r) AS r, j.s_before[e.key] AS l
+  FROM judged j, unnest(j.rd) AS u(e) GROUP BY ALL)
+"""
+        + select
+    )
+
+
+WRITE_SKEW_REJECTIONS = _with_state_before(
+    """SELECT txn_id, c AS commit_ms, key, r AS read_ms, l AS last_write_ms FROM read_keys
+WHERE reason = 'stale_read' AND l IS NOT NULL AND l >= r
+  AND txn_id NOT IN (SELECT txn_id FROM read_keys
+                     WHERE reason = 'stale_read' AND l IS NOT NULL AND l >= r AND list_contains(wk, key))
+"""
+)
+
+CONFLICTS_BY_KEY = _with_state_before(
+    """, written AS (
+  SELECT j.txn_id, j.c, j.status, k.key, j.s_before[k.key] AS l
+  FROM judged j, unnest(j.wk) AS k(key)),
+per_access AS (
+  SELECT coalesce(r.txn_id, w.txn_id) AS txn_id, coalesce(r.key, w.key) AS key,
+         coalesce(r.status, w.status) AS status,
+         coalesce(r.l IS NOT NULL AND r.l >= r.r, false) AS read_fail,
+         coalesce(w.l IS NOT NULL AND w.l >= w.c, false) AS write_fail,
+         w.txn_id IS NOT NULL AS is_write
+  FROM read_keys r FULL OUTER JOIN written w ON r.txn_id = w.txn_id AND r.key = w.key),
+all_keys AS (
+  SELECT DISTINCT key FROM (
+    SELECT e.key FROM gathered g, unnest(g.rd) AS u(e)
+    UNION ALL SELECT k FROM gathered g, unnest(g.wk) AS u(k)
+    UNION ALL SELECT unnest(list_transform(writes, lambda w: w.key)) FROM clean
+      WHERE type = 'COMMIT' AND (txn_id IS NULL OR txn_id = '')))
+SELECT a.key,
+       count(p.txn_id) FILTER (WHERE p.status = 412 AND p.read_fail) AS stale_reads,
+       count(p.txn_id) FILTER (WHERE p.status = 412 AND p.write_fail AND NOT p.read_fail) AS write_conflicts,
+       count(p.txn_id) FILTER (WHERE p.status = 200 AND p.is_write) AS accepted_writes
+FROM all_keys a LEFT JOIN per_access p ON p.key = a.key
+GROUP BY a.key
+"""
+)
