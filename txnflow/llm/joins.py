@@ -10,8 +10,8 @@ def join_evenly(left: DataFrame, right: DataFrame, on: list[str], how: str = "in
     """Equi-join in which adaptive execution can split a hot key of ``left``.
 
     A side that was just aggregated by the join keys is already dealt out by them, and
-    Spark then joins it in place, where it can't split partitions.  One more key, derived
-    from the others, makes it deal both sides anew.
+    Spark then joins it in place, where it can't split partitions.  One more key, a copy
+    of the first, makes it deal both sides anew.
     """
-    key = F.xxhash64(*on)
+    key = F.col(on[0])
     return left.withColumn("_dealt", key).join(right.withColumn("_dealt", key), ["_dealt", *on], how).drop("_dealt")

@@ -164,9 +164,9 @@ def remove_repeated_passages(
     cut others.  Rows with equal ids never cut each other.  ``gram`` only sets how windows
     are grouped on the way, not the result.
     """
-    every = documents.select(
-        F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
-    )
+    # as an expression, the text looks alike in both joins below, so they share its shuffle
+    text = F.coalesce(text_column, F.lit("")).alias("text")
+    every = documents.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).cast("long").alias("id"), text)
     named = every.where(F.col("id").isNotNull())
 
     runs = named.mapInArrow(_find_runs(width, gram), "gram long, run long, row long, id long, start int, windows int")
