@@ -22,7 +22,7 @@ def _with_length(documents: DataFrame) -> DataFrame:
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model of the rated ones finds poor or toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality.keep_good(docs, quality.train(quality.rated_documents(docs, labels)))
+    return quality.keep_good(docs, quality.train(docs, quality.label_grades(labels)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from txnflow.llm.quality import fit, grade_texts, keep_good, rated_documents, terms, train
+from txnflow.llm.quality import fit, grade_texts, keep_good, label_grades, terms, train
 
 SCHEMA = "doc_id long, text string, grade int, at_least string"
 
@@ -22,7 +22,7 @@ def test_grades_of_new_texts(spark):
     rows = [(i, made_up(rng, g := rng.choice([0, 1, 2, 2, 2])), g, "x") for i in range(900)]
     rows += [(9001, None, 2, "x"), (9002, "no grade", None, "x"), (9003, "", 2, "x"), (None, "word1 awful !!", None, "x")]
     table = spark.createDataFrame(rows, SCHEMA)
-    model = train(table.where("doc_id < 700 or doc_id > 9000"))
+    model = train(table, table.select("doc_id", "grade").where("doc_id < 700 or doc_id > 9000"))
     assert (np.diff(model.thresholds) > 0).all() and (model.weights <= 0).all()
     got = {r.doc_id: r for r in grade_texts(table, model).collect()}
     new = [(got[i].expected_grade, g) for i, _, g, _ in rows[700:900]]
@@ -32,7 +32,7 @@ def test_grades_of_new_texts(spark):
     kept = keep_good(table, model)
     assert kept.columns == table.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.at_least[-1] >= 0.7}
-    assert train(table.limit(0)) is None and keep_good(table, None).count() == len(rows)
+    assert train(table, table.limit(0)) is None and keep_good(table, None).count() == len(rows)
     assert {r.expected_grade for r in grade_texts(table, None).collect()} == {None}
 
 
@@ -44,9 +44,10 @@ def test_fit_without_signal_gives_the_mean_grade():
 
 def test_labelled_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
-    rated = rated_documents(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
-    held_out = rated.where("doc_id % 4 = 1")
-    kept = {r.doc_id for r in keep_good(held_out, train(rated.where("doc_id % 4 <> 1"))).select("doc_id").collect()}
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    rated = label_grades(spark.read.parquet(f"{folder}/labels.parquet"))
+    held_out = documents.join(rated, "doc_id").where("doc_id % 4 = 1")
+    kept = {r.doc_id for r in keep_good(held_out, train(documents, rated.where("doc_id % 4 <> 1"))).select("doc_id").collect()}
     good = [r.doc_id in kept for r in held_out.where("grade = 2").select("doc_id").collect()]
     bad = [r.doc_id in kept for r in held_out.where("grade < 2").select("doc_id").collect()]
     assert np.mean(good) > 0.98 and np.mean(bad) < 0.35

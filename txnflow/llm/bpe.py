@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from txnflow.llm.arrays import slices
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 200_000
 _END = "\n"
 
 
@@ -55,7 +56,7 @@ class Merges:
         """Whether the text of both tokens, merged as one word, gives just these two tokens."""
         pair = left, right
         if (known := self.known.get(pair)) is None:
-            if len(self.known) > 1 << 20:
+            if len(self.known) >= CACHED_PAIRS:
                 self.known.clear()
             known = self.known[pair] = self._apart(left, right, len(self.rank))
         return known

@@ -174,7 +174,8 @@ def plan_mix(
         F.greatest(F.lit(0), F.col("nth") * block - F.col("from")).alias("start"),
         F.least("size", (F.col("nth") + 1) * block - F.col("from")).alias("end"),
     )
-    pieces = placed.join(parts, ["number", "block"]).select("shard", "place", "row", "start", "end")
+    # Spark takes the places for few, as they come from a short range, and would broadcast them
+    pieces = placed.join(parts.hint("merge"), ["number", "block"]).select("shard", "place", "row", "start", "end")
     return Mix(laid.select("row", "id", "source", "size", "source_size", "target"), pieces)
 
 

@@ -110,15 +110,19 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 1000, ridge: f
     return GradeModel(buckets, weights, thresholds)
 
 
-def train(rated: DataFrame, text_column: str = "text", grade_column: str = "grade", texts: int = TRAINING_TEXTS) -> GradeModel | None:
-    """Fit a model on at most ``texts`` rated texts, chosen by a hash of the text.
-
-    Whole texts are read in Spark; the driver gets the distinct term buckets of the chosen
-    ones.  Rows without a text or grade are left out; None if no row is left.
+def train(
+    documents: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_column: str = "text", grade_column: str = "grade", texts: int = TRAINING_TEXTS
+) -> GradeModel | None:
+    """Fit a model on at most ``texts`` rated documents, chosen by a hash of their id.
+
+    Only the chosen ratings, a bounded number, meet the documents, so no text is shuffled.
+    Whole texts are read in Spark; the driver gets their distinct term buckets.  Null ids,
+    texts and grades are left out; None if nothing is left.
     """
-    rows = rated.where(F.col(text_column).isNotNull() & F.col(grade_column).isNotNull())
-    rows = rows.select(F.col(grade_column).cast("int").alias("grade"), F.xxhash64(text_column).alias("hash"), F.col(text_column).alias("text"))
-    chosen = rows.groupBy(F.pmod("hash", F.lit(texts)).alias("slot")).agg(F.min("hash").alias("hash")).select("hash")
+    rated = ratings.select(F.xxhash64(id_column).alias("hash"), F.col(id_column).alias("id"), F.col(grade_column).cast("int").alias("grade"))
+    first = F.min(F.struct("hash", "id", "grade")).alias("first")
+    chosen = rated.dropna().groupBy(F.pmod("hash", F.lit(texts)).alias("slot")).agg(first).select("first.*")
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.col("text").isNotNull())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +132,7 @@ def train(rated: DataFrame, text_column: str = "text", grade_column: str = "grad
                 lists = np.split((held % BUCKETS).astype(np.int32), np.searchsorted(held // BUCKETS, np.arange(1, part.num_rows)))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([x.tobytes() for x in lists], pa.binary())], ["grade", "hash", "terms"])
 
-    picked = rows.join(F.broadcast(chosen), "hash").select("grade", "hash", "text").mapInArrow(find, "grade int, hash long, terms binary")
+    picked = rows.join(F.broadcast(chosen), "id").select("grade", "hash", "text").mapInArrow(find, "grade int, hash long, terms binary")
     found = {r.hash: r for r in picked.groupBy("hash").agg(F.min("grade").alias("grade"), F.min("terms").alias("terms")).collect()}
     if not found:
         return None
@@ -177,15 +181,14 @@ def keep_good(documents: DataFrame, model: GradeModel | None, text_column: str =
     return documents.mapInArrow(keep, documents.schema)
 
 
-def rated_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def label_grades(labels: DataFrame) -> DataFrame:
     """Grades from 0 to 2 for labelled documents: a point for good quality, a point for not being toxic."""
-    grade = (F.col("quality") + 1 - F.col("toxic")).alias("grade")
-    return documents.select("doc_id", "text").join(labels.select("doc_id", grade), "doc_id")
+    return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
 
 
 def document_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected grade of every document, the probability of the best grade, and whether to keep it."""
     documents = spark.read.parquet(f"{base_dir}/documents.parquet")
-    model = train(rated_documents(documents, spark.read.parquet(f"{base_dir}/labels.parquet")))
+    model = train(documents, label_grades(spark.read.parquet(f"{base_dir}/labels.parquet")))
     best = F.element_at("at_least", -1)
     return grade_texts(documents, model).select("doc_id", "expected_grade", best.alias("p_best"), F.coalesce(best >= KEEP_FROM, F.lit(True)).alias("keep"))
