@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
+from txnflow.functions.prefix import hot_key_chunks, with_chunks
 from txnflow.operators.validate import READ_TIME, VERSION, validate, validate_alone
 
 ABSENT = -9223372036854775808
@@ -133,9 +135,26 @@ def test_worst_case_chain_alternates(spark):
     rows = [(f"t{i:02d}", i + 1, [(str(i), ABSENT), (str(i + 1), ABSENT)], [str(i), str(i + 1)]) for i in range(40)]
     got, v = statuses(spark, rows)
     assert [s for s, _ in got] == [200 if i % 2 == 0 else 412 for i in range(40)]
-    assert v.rounds >= 20
-    shrunk, _ = statuses(spark, rows, shrink_min_rows=0)
-    assert shrunk == got
+    assert v.rounds < 10
+    sliced, _ = statuses(spark, rows, slice_rows=9)
+    assert sliced == got
+
+
+@pytest.mark.parametrize("mode", [VERSION, READ_TIME])
+def test_chain_of_two_thousand_links_on_one_key(spark, mode):
+    # each transaction reads shortly before the last one commits
+    rows = [(f"t{i:05d}", 10 * i + 10, [("pool", 10 * i - 5 * (i % 3 == 0) if i else 0)], ["pool", f"k{i % 7}"]) for i in range(2000)]
+    expected = serial(rows, mode)
+    got, v = statuses(spark, rows, mode=mode, slice_rows=1500, hot_key_rows=500, chunk_rows=100)
+    assert got == [expected[r[0]] for r in rows]
+    assert v.rounds < 20
+
+
+def test_hot_keys_split_evenly_despite_one_old_row(spark):
+    rows = spark.createDataFrame([("pool", 0)] + [("pool", 1_700_000_000_000 + i) for i in range(1000)] + [("cold", 5)], "key string, at bigint")
+    chunks = with_chunks(rows, "key", "at", hot_key_chunks(rows, "key", "at", 100, 50))
+    sizes = {r["_chunk"]: r["count"] for r in chunks.filter("_hot").groupBy("_chunk").count().collect()}
+    assert len(sizes) >= 18 and max(sizes.values()) <= 60
 
 
 def test_read_time_rule(spark):
@@ -190,7 +209,7 @@ def logs(draw, mode):
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=logs(VERSION))
 def test_matches_serial_loop_with_versions(spark, rows):
-    got, _ = statuses(spark, rows, mode=VERSION, shrink_min_rows=0)
+    got, _ = statuses(spark, rows, mode=VERSION, slice_rows=5)
     expected = serial(rows, VERSION)
     assert got == [expected[r[0]] for r in rows]
 
@@ -198,6 +217,6 @@ def test_matches_serial_loop_with_versions(spark, rows):
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=logs(READ_TIME))
 def test_matches_serial_loop_with_read_times(spark, rows):
-    got, _ = statuses(spark, rows, mode=READ_TIME, shrink_min_rows=0)
+    got, _ = statuses(spark, rows, mode=READ_TIME, slice_rows=5)
     expected = serial(rows, READ_TIME)
     assert got == [expected[r[0]] for r in rows]

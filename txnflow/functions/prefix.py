@@ -3,7 +3,7 @@
 A window partitioned by key puts all of a key's rows in one task.  When one key
 holds a large share of the rows (a settlement account touched by every tenth
 transfer, say) that task becomes the whole job.  ``running`` therefore splits keys
-with more than ``hot_key_rows`` rows into time chunks of about ``chunk_rows`` rows,
+with more than ``hot_key_rows`` rows into chunks of about ``chunk_rows`` rows in time order,
 computes the window inside each chunk, and adds the total of all earlier chunks,
 taken from a per-chunk aggregate that has one row per chunk.  Both aggregates used
 here (sum and max) combine across chunks exactly.
@@ -18,49 +18,45 @@ from txnflow.session import Materializer
 
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 250_000
-BROADCAST_LIMIT = 100_000
+BROADCAST_LIMIT = 10_000
+_STEPS = 1000
 
 
 def hot_key_chunks(
     df: DataFrame, key: str, time_col: str, hot_key_rows: int, chunk_rows: int
 ) -> DataFrame | None:
-    """Keys with more than ``hot_key_rows`` rows, with their first time and chunk width.
+    """Keys with more than ``hot_key_rows`` rows, with the times that cut them into chunks.
 
-    The result has at most ``rows / hot_key_rows`` rows and is checkpointed; its row
-    count is checked before it is offered for broadcast.  None when no key is hot.
+    The times are quantiles of the key's own rows, so chunks hold about ``chunk_rows`` rows
+    (a thousandth of the key's rows at least) however unevenly those lie in time.  The
+    result has at most ``rows / hot_key_rows`` rows and is checkpointed; its row count is
+    checked before it is offered for broadcast.  None when no key is hot.
     """
-    hot = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1"))
-        .filter(F.col("_n") > F.lit(hot_key_rows))
-        .select(
-            key,
-            "_t0",
-            F.greatest(
-                F.lit(1).cast("bigint"),
-                ((F.col("_t1") - F.col("_t0") + 1).cast("double") * F.lit(float(chunk_rows)) / F.col("_n")).cast("bigint"),
-            ).alias("_chunk_ms"),
-        )
-    )
-    hot = Materializer(df.sparkSession, "hot-keys")(hot)
+    keep = Materializer(df.sparkSession, "hot-keys")
+    hot = keep(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_key_rows))
     n_hot = hot.count()
     if n_hot == 0:
         return None
-    return F.broadcast(hot) if n_hot <= BROADCAST_LIMIT else hot
+    small = n_hot <= BROADCAST_LIMIT
+    hot = F.broadcast(hot) if small else hot
+    steps = F.percentile_approx(time_col, [i / _STEPS for i in range(1, _STEPS)], 10 * _STEPS)
+    cuts = df.join(hot, key).groupBy(key).agg(steps.alias("_at"), F.first("_n").alias("_n"))
+    step = f"least({_STEPS - 1}, greatest(1, cast({_STEPS}L * {chunk_rows} / _n as int)))"
+    cuts = cuts.select(key, F.expr(f"array_distinct(transform(sequence({step}, {_STEPS - 1}, {step}), i -> _at[i - 1]))").alias("_cuts"))
+    cuts = keep(cuts)
+    return F.broadcast(cuts) if small else cuts
 
 
 def with_chunks(df: DataFrame, key: str, time_col: str, hot: DataFrame | None) -> DataFrame:
     """Add ``_chunk`` (0 on ordinary keys) and ``_hot`` columns."""
     if hot is None:
         return df.withColumn("_chunk", F.lit(0).cast("bigint")).withColumn("_hot", F.lit(False))
+    before = F.size(F.filter("_cuts", lambda c: c < F.col(time_col)))
     return (
         df.join(hot, key, "left")
-        .withColumn("_hot", F.col("_chunk_ms").isNotNull())
-        .withColumn(
-            "_chunk",
-            F.coalesce(F.floor((F.col(time_col) - F.col("_t0")) / F.col("_chunk_ms")), F.lit(0)).cast("bigint"),
-        )
-        .drop("_t0", "_chunk_ms")
+        .withColumn("_hot", F.col("_cuts").isNotNull())
+        .withColumn("_chunk", F.when(F.col("_hot"), before).otherwise(0).cast("bigint"))
+        .drop("_cuts")
     )
 
 

@@ -28,8 +28,6 @@ from txnflow.functions.prefix import running
 from txnflow.operators.transfers import kept_transfers
 from txnflow.session import Materializer, ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def conflict_edges(kept: DataFrame) -> DataFrame:
     """Undirected edges (a, b), a > b, with the same components as the conflict graph."""
@@ -122,17 +120,13 @@ def _is_star_forest(e: DataFrame) -> bool:
     return forked == 0
 
 
-def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id of each vertex's connected component."""
     ensure_checkpoint_dir(vertices.sparkSession)
     keep = Materializer(vertices.sparkSession, "components")
     e = keep(edges)
-    rounds = 0
     while not _is_star_forest(e):
-        if rounds >= max_rounds:
-            raise RuntimeError(f"components did not converge in {rounds} rounds")
         e = keep(_small_star(_large_star(e)))
-        rounds += 1
     return vertices.join(e.select(F.col("a").alias("id"), F.col("b").alias("component")), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )

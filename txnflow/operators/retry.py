@@ -19,10 +19,8 @@ from txnflow.operators.transfers import kept_transfers, mint_retry_id, transfer_
 from txnflow.operators.validate import READ_TIME, validate
 from txnflow.session import Materializer, ensure_checkpoint_dir
 
-MAX_ROUNDS = 1000
 
-
-def retry_until_committed(transfers: DataFrame, accounts: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def retry_until_committed(transfers: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """One row per attempt: transfer_id (the original txn_id), attempt, txn_id,
     read_ms, commit_ms and status; the last attempt of every transfer has 200.
 
@@ -43,7 +41,7 @@ def retry_until_committed(transfers: DataFrame, accounts: DataFrame | None = Non
     )
     log: DataFrame | None = None
     accepted_writes: DataFrame | None = None
-    for _ in range(max_rounds):
+    while True:
         batch = keep(batch)
         if batch.limit(1).count() == 0:
             break
@@ -68,8 +66,6 @@ def retry_until_committed(transfers: DataFrame, accounts: DataFrame | None = Non
             (F.col("read_ms") + shift).alias("read_ms"),
             (F.col("commit_ms") + shift).alias("commit_ms"),
         )
-    else:
-        raise RuntimeError(f"transfers still rejected after {max_rounds} rounds")
     if log is None:
         return spark.createDataFrame(
             [], "transfer_id string, attempt int, txn_id string, read_ms bigint, commit_ms bigint, status int"

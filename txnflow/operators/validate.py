@@ -6,22 +6,23 @@ wrote key ``k``.  A transaction is accepted (200) when it read at least one key,
 each read passes against ``L`` and each written key has ``L(k)`` undefined or below
 its commit time; otherwise it is rejected (412) and changes nothing.
 
-A verdict depends only on earlier verdicts, so the serial result is the unique
-fixed point of "judge everybody against the writers currently assumed accepted".
-We start by assuming every transaction is accepted and re-judge all of them each
-round with a window over the key's earlier writers, until no verdict changes.
-Rounds alternately under- and over-estimate the accepted set, and the number of
-rounds is the length of the longest chain of dependent decisions, not the size
-of the log.  Because the estimates close in from both sides, a verdict that holds
-in two consecutive rounds is final; once every transaction on a key is final the
-key's rows are set aside, so later rounds only touch the keys still undecided.
-
-Each round is two exchanges: one by key (the running maximum of accepted commit
-times) and one by transaction (all of its keys must pass).  Keys that carry more
-than ``hot_key_rows`` accesses are split into time chunks so that no single task
-sorts a hot key; the running maximum of earlier chunks is carried in from a small
-per-chunk aggregate.  Every round is checkpointed to cut lineage, and only a count
-of changed rows reaches the driver, observed on the round's own job.
+Rounds settle most transactions in parallel.  For every access, two running maxima
+over the key's earlier writers bound ``L(k)``: from below by writers known to be
+accepted, from above by all that may still be.  Where both bounds give the same
+answer the access is judged, and so is a transaction once one access surely fails or
+all surely pass.  Settled transactions leave the working set: rejected ones move
+nothing, and accepted ones live on as the lower bound of the rows behind them.
+
+A chain of transactions that each depend on the one before settles one link a round.
+As soon as a round settles less than half of what was open, the rest is therefore
+judged in order: in slices of commit time of bounded size, each in one pass, with the
+last accepted write of each key carried into the next slice.  Chains may be of any
+length; a slice holds whole chains, but never a hot key's whole history.
+
+Each round is two exchanges: one by key and one by transaction.  Keys that carry more
+than ``hot_key_rows`` accesses are split into chunks of about ``chunk_rows`` rows, and
+the maxima of earlier chunks are carried in from a small aggregate.  Every round is
+checkpointed to cut lineage, and only counts reach the driver, observed on its own job.
 
 Read checks come in two forms:
 
@@ -30,33 +31,28 @@ Read checks come in two forms:
     or ``L(k) < read_ms`` (nothing accepted was written since it was read).
 ``version``
     each read carries the version it saw; it passes when ``L(k)`` is undefined or
-    equals that version exactly.  The iteration first runs with the horizon test
-    ``L(k) <= version``, whose errors do not travel along a key's history, then
-    switches to exact equality until nothing changes.
+    equals that version exactly.
 """
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from txnflow import schemas
-from txnflow.functions.prefix import hot_key_chunks, with_chunks
+from txnflow.functions.prefix import hot_key_chunks, running, with_chunks
 from txnflow.session import Materializer, ensure_checkpoint_dir
 
 READ_TIME = "read_time"
 VERSION = "version"
 
-DEFAULT_MAX_ROUNDS = 500
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 250_000
-DEFAULT_SHRINK_MIN_ROWS = 5_000_000
-
-
-class ValidationDidNotConverge(RuntimeError):
-    """Raised instead of returning verdicts that have not reached the fixed point."""
+DEFAULT_SLICE_ROWS = 500_000
 
 
 @dataclass
@@ -102,81 +98,143 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _read_bad(mode_now: str) -> Column:
-    L = F.col("last_write")
-    lo = F.col("read_at")
-    hi = F.col("read_at_max")
-    if mode_now == READ_TIME:
-        failing = L >= lo
-    elif mode_now == "horizon":
-        failing = L > lo
-    else:
-        failing = (lo != L) | (hi != L)
+def _read_bad(mode: str) -> Column:
+    L, lo, hi = F.col("last_write"), F.col("read_at"), F.col("read_at_max")
+    failing = L >= lo if mode == READ_TIME else (lo != L) | (hi != L)
     return F.col("is_read") & L.isNotNull() & failing
 
 
-def _round(state: DataFrame, mode_now: str, has_hot: bool, settle: bool) -> DataFrame:
-    accepted_write = F.when(F.col("is_write") & F.col("accepted"), F.col("commit_ms"))
-    by_key = (
-        Window.partitionBy("key", "chunk")
-        .orderBy("commit_ms", "txn_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    s = state.withColumn("_within", F.max(accepted_write).over(by_key))
+def _certain(mode: str) -> tuple[Column, Column]:
+    """Whether an access surely fails, and surely passes, when all that is known of
+    ``L(k)`` is ``low <= L(k) <= high``; a null ``low`` leaves ``L(k)`` possibly undefined,
+    a null ``high`` makes it so."""
+    low, high, lo, hi = F.col("low"), F.col("high"), F.col("read_at"), F.col("read_at_max")
+    if mode == READ_TIME:
+        read_fails, read_passes = low >= lo, high < lo
+    else:
+        read_fails = low.isNotNull() & ((lo != hi) | (lo < low) | (lo > high))
+        read_passes = (low == high) & (lo == high) & (hi == high)
+    never = high.isNull()
+    fails = (F.col("is_read") & read_fails) | (F.col("is_write") & (low >= F.col("commit_ms")))
+    passes = (~F.col("is_read") | never | read_passes) & (~F.col("is_write") | never | (high < F.col("commit_ms")))
+    return F.coalesce(fails, F.lit(False)), F.coalesce(passes, F.lit(False))
+
+
+def _round(state: DataFrame, mode: str, has_hot: bool) -> DataFrame:
+    """Judge what can be judged: ``verdict`` is null while it depends on open transactions."""
+    sure = F.max(F.when(F.col("is_write") & F.col("done"), F.col("commit_ms")))
+    maybe = F.max(F.when(F.col("is_write"), F.col("commit_ms")))
+    earlier = Window.partitionBy("key", "chunk").orderBy("commit_ms", "txn_id").rowsBetween(Window.unboundedPreceding, -1)
+    s = state.withColumn("_sure", sure.over(earlier)).withColumn("_maybe", maybe.over(earlier))
+    bounds = ["_sure"], ["_maybe"]
     if has_hot:
-        per_chunk = (
-            state.filter(F.col("is_hot"))
-            .groupBy("key", "chunk")
-            .agg(F.max(accepted_write).alias("_m"))
-            .withColumn(
-                "_carry",
-                F.max("_m").over(
-                    Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-            )
-            .drop("_m")
+        before = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+        chunks = state.filter("is_hot").groupBy("key", "chunk").agg(sure.alias("_s"), maybe.alias("_m"))
+        chunks = chunks.select("key", "chunk", F.max("_s").over(before).alias("_sure_before"), F.max("_m").over(before).alias("_maybe_before"))
+        s = s.join(chunks, ["key", "chunk"], "left")
+        bounds = ["_sure", "_sure_before"], ["_maybe", "_maybe_before"]
+    s = s.withColumn("high", F.greatest("low", *bounds[1], F.lit(None).cast("bigint")))
+    s = s.withColumn("low", F.greatest("low", *bounds[0], F.lit(None).cast("bigint")))
+    fails, passes = _certain(mode)
+    of_txn = Window.partitionBy("txn_id")
+    s = s.withColumn("_fails", F.max(fails).over(of_txn)).withColumn("_passes", F.min(passes).over(of_txn))
+    verdict = F.when(F.col("done"), F.lit(True)).when(F.col("_fails"), F.lit(False)).when(F.col("_passes"), F.lit(True))
+    return s.withColumn("verdict", verdict).select(*STATE_COLUMNS, "verdict")
+
+
+STATE_COLUMNS = ["txn_id", "commit_ms", "key", "chunk", "is_hot", "is_read", "is_write", "read_at", "read_at_max", "low", "done"]
+
+
+def _judge_in_order(mode: str):
+    """Judge a bounded stretch of commit time in one pass, transaction by transaction."""
+
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["commit_ms", "txn_id"], kind="stable")
+        last: dict[str, int] = {}
+        verdicts = []
+        for _, own in itertools.groupby(rows.itertuples(index=False), key=lambda r: r.txn_id):
+            own = list(own)
+            ok = own[0].done or all(_passes(r, last.get(r.key), mode) for r in own)
+            verdicts += [ok] * len(own)
+            if ok:
+                last.update({r.key: r.commit_ms for r in own if r.is_write})
+        return rows[["txn_id", "key", "commit_ms", "is_write", "done"]].assign(verdict=verdicts)
+
+    return judge
+
+
+def _passes(row, last: int | None, mode: str) -> bool:
+    known = [int(x) for x in (row.low, last) if x is not None and x == x]
+    if not known:
+        return True
+    latest = max(known)
+    if row.is_write and latest >= row.commit_ms:
+        return False
+    if not row.is_read:
+        return True
+    return latest < row.read_at if mode == READ_TIME else row.read_at == latest == row.read_at_max
+
+
+def _sweep(state: DataFrame, rows: int, mode: str, slice_rows: int, keep: Materializer) -> list[DataFrame]:
+    """Judge the rest in slices of commit time of about ``slice_rows`` accesses, one after
+    the other, carrying the last accepted write of each key into the next."""
+    parts = -(-rows // slice_rows)
+    cuts = [i / parts for i in range(1, parts)]
+    edges = sorted(set(state.approxQuantile("commit_ms", cuts, 0.2 / parts))) if cuts else []
+    decided, carry = [], None
+    for low, high in zip([None, *edges], [*edges, None]):
+        part = state
+        if low is not None:
+            part = part.filter(F.col("commit_ms") > int(low))
+        if high is not None:
+            part = part.filter(F.col("commit_ms") <= int(high))
+        if carry is not None:
+            part = part.join(carry, "key", "left").withColumn("low", F.greatest("low", "_carried"))
+        kind = state.schema["txn_id"].dataType.simpleString()
+        out = part.select("txn_id", "key", "commit_ms", "is_read", "is_write", "read_at", "read_at_max", "low", "done")
+        out = keep(out.groupBy().applyInPandas(_judge_in_order(mode), f"txn_id {kind}, key string, commit_ms bigint, is_write boolean, done boolean, verdict boolean"))
+        decided.append(out.filter("not done").select("txn_id", "verdict"))
+        if high is not None:
+            written = out.filter("is_write and verdict").select("key", F.col("commit_ms").alias("_carried"))
+            written = written if carry is None else written.unionByName(carry)
+            carry = keep(written.groupBy("key").agg(F.max("_carried").alias("_carried")))
+    return decided
+
+
+def _decide(accesses: DataFrame, mode: str, has_hot: bool, slice_rows: int, keep: Materializer) -> tuple[DataFrame, int]:
+    """``txn_id`` and ``accepted`` of every judged transaction, and the number of rounds."""
+    state = accesses.withColumn("low", F.col("initial_write")).withColumn("done", F.lit(False)).select(*STATE_COLUMNS)
+    decided, rounds, had = [], 0, None
+    while True:
+        seen = Observation(f"round-{rounds}")
+        judged = _round(state, mode, has_hot).observe(
+            seen,
+            F.count_if(F.col("verdict").isNull()).alias("open"),
+            F.count_if(F.col("verdict") | F.col("verdict").isNull()).alias("live"),
+            F.count(F.lit(1)).alias("rows"),
         )
-        s = s.join(per_chunk, ["key", "chunk"], "left")
-    else:
-        s = s.withColumn("_carry", F.lit(None).cast("bigint"))
-    s = s.withColumn("last_write", F.greatest("_within", "_carry", "initial_write"))
-    s = s.withColumn("read_bad", _read_bad(mode_now)).withColumn(
-        "write_bad",
-        F.col("is_write") & F.col("last_write").isNotNull() & (F.col("last_write") >= F.col("commit_ms")),
-    )
-    by_txn = Window.partitionBy("txn_id")
-    computed = ~F.max(F.col("read_bad") | F.col("write_bad")).over(by_txn)
-    s = s.withColumn("_ok", F.when(F.col("settled"), F.col("accepted")).otherwise(computed))
-    s = s.withColumn("changed", F.col("_ok") != F.col("accepted"))
-    if settle:
-        s = s.withColumn("settled", F.col("settled") | (F.col("_ok") == F.col("accepted")))
-    return s.drop("accepted", "_within", "_carry").withColumnRenamed("_ok", "accepted")
-
-
-STATE_COLUMNS = [
-    "txn_id",
-    "commit_ms",
-    "key",
-    "chunk",
-    "is_hot",
-    "is_read",
-    "is_write",
-    "read_at",
-    "read_at_max",
-    "initial_write",
-    "accepted",
-    "settled",
-]
+        judged = keep(judged)
+        rounds += 1
+        counts = seen.get
+        decided.append(judged.filter("not done and verdict is not null").select("txn_id", "verdict"))
+        # rejected rows move nothing any more; accepted ones count once more, then live on in ``low``
+        state = judged.filter("not done and coalesce(verdict, true)").withColumn("done", F.col("verdict").isNotNull()).drop("verdict")
+        if not counts["rows"] or not counts["open"]:
+            break
+        if had is not None and 2 * counts["open"] > had:
+            decided += _sweep(state, counts["live"], mode, slice_rows, keep)
+            break
+        had = counts["open"]
+    return _union(decided).groupBy("txn_id").agg(F.first("verdict").alias("accepted")), rounds
 
 
 def validate(
     transactions: DataFrame,
     mode: str = READ_TIME,
     initial_last_write: DataFrame | None = None,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    shrink_min_rows: int = DEFAULT_SHRINK_MIN_ROWS,
+    slice_rows: int = DEFAULT_SLICE_ROWS,
 ) -> Validation:
     """Judge transactions by the commit rule.
 
@@ -185,9 +243,7 @@ def validate(
     ``key``) and optionally ``forced_reason`` (a non-null reason rejects the
     transaction without judging it; it then moves nothing).  ``initial_last_write``
     (``key``, ``last_write``) seeds ``L`` from an earlier log; by default ``L``
-    starts undefined everywhere.  Settled keys are set aside while the working set
-    has more than ``shrink_min_rows`` rows; below that a round costs less than the
-    extra join that would shrink it.
+    starts undefined everywhere.
     """
     spark = transactions.sparkSession
     ensure_checkpoint_dir(spark)
@@ -208,50 +264,24 @@ def validate(
         acc = acc.join(seed, "key", "left")
     else:
         acc = acc.withColumn("initial_write", F.lit(None).cast("bigint"))
-
+    acc = keep(acc)
     hot = hot_key_chunks(acc, "key", "commit_ms", hot_key_rows, chunk_rows)
-    acc = (
-        with_chunks(acc, "key", "commit_ms", hot)
-        .withColumnRenamed("_chunk", "chunk")
-        .withColumnRenamed("_hot", "is_hot")
+    chunked = with_chunks(acc, "key", "commit_ms", hot).withColumnRenamed("_chunk", "chunk").withColumnRenamed("_hot", "is_hot")
+    decided, rounds = _decide(chunked, mode, hot is not None, slice_rows, keep)
+
+    # with all verdicts known, one more pass gives what each transaction met at its turn
+    state = running(
+        acc.join(decided, "txn_id"), "key", ["commit_ms", "txn_id"], "commit_ms",
+        F.when(F.col("is_write") & F.col("accepted"), F.col("commit_ms")), "_written", how="max", include_current=False,
+        hot_key_rows=hot_key_rows, chunk_rows=chunk_rows,
     )
+    state = state.withColumn("last_write", F.greatest("_written", "initial_write"))
     state = keep(
-        acc.withColumn("accepted", F.lit(True)).withColumn("settled", F.lit(False)).select(*STATE_COLUMNS)
+        state.withColumn("read_bad", F.coalesce(_read_bad(mode), F.lit(False))).withColumn(
+            "write_bad", F.coalesce(F.col("is_write") & (F.col("last_write") >= F.col("commit_ms")), F.lit(False))
+        )
     )
 
-    phases = [READ_TIME] if mode == READ_TIME else ["horizon", "equality"]
-    rounds = 0
-    frozen: list[DataFrame] = []
-    for phase in phases:
-        settle = phase != "equality"
-        if not settle:
-            # exact equality is not monotone: every row takes part again
-            state = keep(_union([*frozen, state]).withColumn("settled", F.lit(False)))
-            frozen = []
-        first = True
-        rows = 0
-        while True:
-            if rounds >= max_rounds:
-                raise ValidationDidNotConverge(f"no fixed point after {rounds} rounds")
-            if settle and not first and rows > shrink_min_rows:
-                # keys whose transactions are all settled are final: set them aside
-                open_keys = state.filter(~F.col("settled")).select("key").distinct()
-                frozen.append(state.join(open_keys, "key", "left_anti"))
-                state = state.join(open_keys, "key", "left_semi")
-            first = False
-            seen = Observation(f"round-{rounds}")
-            nxt = _round(state, phase, hot is not None, settle).observe(
-                seen, F.count_if(F.col("changed")).alias("changes"), F.count(F.lit(1)).alias("rows")
-            )
-            state = keep(nxt)
-            rounds += 1
-            observed = seen.get
-            changes = observed.get("changes", 0) or 0
-            rows = observed.get("rows", 0) or 0
-            if changes == 0:
-                break
-    state = _union([*frozen, state])
-
     per_txn = state.groupBy("txn_id").agg(
         F.max("read_bad").alias("any_read_bad"),
         F.max("write_bad").alias("any_write_bad"),
@@ -311,7 +341,7 @@ def validate_alone(
     acc = txns.select("txn_id", F.col("commit_ms"), F.inline("entries"))
     lw = last_write.groupBy("key").agg(F.max("last_write").alias("last_write"))
     acc = acc.join(lw, "key", "left")
-    acc = acc.withColumn("read_bad", _read_bad("equality" if mode == VERSION else READ_TIME)).withColumn(
+    acc = acc.withColumn("read_bad", _read_bad(mode)).withColumn(
         "write_bad",
         F.col("is_write") & F.col("last_write").isNotNull() & (F.col("last_write") >= F.col("commit_ms")),
     )
