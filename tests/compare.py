@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = (
-    "requests",
+    "requests", "busy_requests",
     "envelopes",
     "received_responses",
     "accounts",

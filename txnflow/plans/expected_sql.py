@@ -393,7 +393,7 @@ sim(n, s, txn_id, status, reason) AS (
 """
 
 
-def _request_log_verdicts(ttl_ms: int | None) -> str:
+def _request_log_verdicts(ttl_ms: int | None, lag_ms: int = 0) -> str:
     forced = (
         f"CASE WHEN g.first_read IS NOT NULL AND g.c - g.first_read > {ttl_ms} THEN 'expired' END"
         if ttl_ms is not None
@@ -418,7 +418,7 @@ gathered AS (
 ordered AS (
   SELECT row_number() OVER (ORDER BY g.c, g.txn_id) AS n, g.txn_id, g.c, g.rd, g.wk, {forced} AS forced
   FROM gathered g),
-{_serial_judge("ordered", "sim.s[e.key] < e.r", "map([]::VARCHAR[], []::BIGINT[])")}
+{_serial_judge("ordered", f"sim.s[e.key] < e.r - {lag_ms}", "map([]::VARCHAR[], []::BIGINT[])")}
 SELECT CASE WHEN c.txn_id IS NULL OR c.txn_id = '' THEN NULL ELSE c.txn_id END AS txn_id,
        c.uid, c.request_uid, c.ts_ms AS commit_ms,
        CASE WHEN c.txn_id IS NULL OR c.txn_id = '' THEN 412
@@ -432,6 +432,7 @@ WHERE c.type = 'COMMIT'
 
 VALIDATE_REQUEST_LOG = _request_log_verdicts(None)
 VALIDATE_WITH_TTL = _request_log_verdicts(3_600_000)
+VALIDATE_REQUEST_LOG_LAGGED = _request_log_verdicts(None, 100).replace("FROM requests", "FROM busy_requests")
 
 REJECTION_REASONS = f"""
 WITH v AS ({VALIDATE_REQUEST_LOG})

@@ -23,6 +23,7 @@ from txnflow.sources import tables
 # Defaults of the parameterised jobs.
 AS_OF_MS = 1772409600000 + 3 * 3_600_000  # three hours into the traffic
 TIMEOUT_MS = 20_000
+PUBLISH_LAG_MS = 100
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,6 +123,11 @@ def validate_with_ttl(spark: SparkSession, base_dir: str, ttl_ms: int = rl.DEFAU
     return _verdict_rows(_judged(spark, base_dir, ttl_ms=ttl_ms))
 
 
+def validate_request_log_lagged(spark: SparkSession, base_dir: str, lag_ms: int = PUBLISH_LAG_MS) -> DataFrame:
+    """Verdicts of a busy log when the store publishes writes ``lag_ms`` after their commit."""
+    return _verdict_rows(rl.judge_request_log(src.read_requests(spark, base_dir, "busy_requests"), lag_ms=lag_ms))
+
+
 def accepted_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return rl.accepted_commits(_judged(spark, base_dir))
 

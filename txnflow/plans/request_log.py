@@ -31,11 +31,11 @@ class LogVerdicts:
     assigned: DataFrame
 
 
-def _transactions(gathered: DataFrame, ttl_ms: int | None) -> DataFrame:
+def _transactions(gathered: DataFrame, ttl_ms: int | None, lag_ms: int = 0) -> DataFrame:
     txns = gathered.select(
         "txn_id",
         "commit_ms",
-        F.transform("reads", lambda r: F.struct(r["key"].alias("key"), r["read_ms"].alias("at"))).alias("reads"),
+        F.transform("reads", lambda r: F.struct(r["key"].alias("key"), (r["read_ms"] - lag_ms).alias("at"))).alias("reads"),
         "writes",
         (
             F.when(
@@ -49,19 +49,20 @@ def _transactions(gathered: DataFrame, ttl_ms: int | None) -> DataFrame:
     return txns
 
 
-def judge_request_log(clean: DataFrame, ttl_ms: int | None = None, **options) -> LogVerdicts:
+def judge_request_log(clean: DataFrame, ttl_ms: int | None = None, lag_ms: int = 0, **options) -> LogVerdicts:
     """Verdicts of every COMMIT row of a clean log, under backward validation by read time.
 
     The first COMMIT of a transaction (by ts_ms, uid) is judged; later ones are
     rejected as duplicates.  COMMITs that came without a transaction id have nothing
     read and are rejected with ``no_read``; their ``txn_id`` stays null.  With
     ``ttl_ms`` a transaction whose COMMIT comes more than that after its first READ
-    is expired: rejected whole, without moving the last-write index.
+    is expired: rejected whole, without moving the last-write index.  ``lag_ms`` is how late
+    the store publishes a write: a read only sees what was committed that long before it.
     """
     keep = Materializer(clean.sparkSession, "request-log")
     assigned = keep(assign_txn_ids(clean))
     gathered = keep(gather_transactions(assigned, with_first_read=ttl_ms is not None))
-    v = validate(_transactions(gathered, ttl_ms), mode=READ_TIME, **options)
+    v = validate(_transactions(gathered, ttl_ms, lag_ms), mode=READ_TIME, **options)
     judged = v.verdicts.join(
         gathered.select("txn_id", "commit_uid"), "txn_id"
     ).select("txn_id", F.col("commit_ms").alias("_c"), "commit_uid", F.col("status").alias("_s"), F.col("reason").alias("_r"))

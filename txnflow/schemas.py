@@ -117,6 +117,7 @@ ATTEMPTS = T.StructType(
 )
 
 TABLES = {
+    "busy_requests": REQUESTS,
     "requests": REQUESTS,
     "envelopes": ENVELOPES,
     "received_responses": RECEIVED_RESPONSES,

@@ -68,9 +68,9 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     return requests.groupBy(*schemas.REQUEST_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def read_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean request log of ``base_dir``: declared schema, valid rows, no copies."""
-    return clean_requests(read_raw_requests(spark, base_dir))
+def read_requests(spark: SparkSession, base_dir: str, name: str = "requests") -> DataFrame:
+    """The clean request log ``name`` of ``base_dir``: declared schema, valid rows, no copies."""
+    return clean_requests(read_raw_requests(spark, base_dir, name))
 
 
 def write_quarantine(requests: DataFrame, path: str) -> None:

@@ -49,5 +49,5 @@ def read_received_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "received_responses")
 
 
-def read_raw_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "requests")
+def read_raw_requests(spark: SparkSession, base_dir: str, name: str = "requests") -> DataFrame:
+    return read_table(spark, base_dir, name)
