@@ -207,6 +207,9 @@ def encode_texts(documents: DataFrame, path: str, id_column: str = "doc_id", tex
             for part in slices(batch, 1):
                 ids = [bpe.encode(t or "") for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
+        # the worker outlives this task; the tables stay for the next one, the words go
+        bpe.clear()
+        bpe.merges.known.clear()
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
