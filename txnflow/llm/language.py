@@ -73,14 +73,15 @@ class LanguageModel:
 
 
 def fit(rows: np.ndarray, languages: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Train on the presence rows of labelled texts; the first ``landmarks`` serve as landmarks."""
+    """Train on the presence rows of labelled texts, packed to bits; the first ``landmarks`` serve as landmarks."""
     names = sorted(set(languages))
-    rows = scaled(rows)
-    marks = rows[:landmarks]
+    marks = scaled(np.unpackbits(rows[:landmarks], axis=1))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * max(values.max(initial=0), 1e-12)
     to_map = vectors[:, good] / np.sqrt(values[good])
-    mapped = (rows @ marks.T) @ to_map
+    # unpacked a few at a time, as all rows together would take 30 times the memory
+    kernel = [scaled(np.unpackbits(rows[i : i + 256], axis=1)) @ marks.T for i in range(0, len(rows), 256)]
+    mapped = np.concatenate(kernel) @ to_map
     target = np.array([[1.0 if x == n else -1.0 for n in names] for x in languages])
     # each language weighs the same, however many texts it has
     weight = np.array([len(languages) / languages.count(n) for n in names])[[names.index(x) for x in languages]]
@@ -114,7 +115,7 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     if not found:
         return None
     order = sorted(found)
-    bits = np.unpackbits(np.frombuffer(b"".join(found[k] for k in order), np.uint8).reshape(len(order), -1), axis=1)
+    bits = np.frombuffer(b"".join(found[k] for k in order), np.uint8).reshape(len(order), -1)
     return fit(bits, [lang for _, lang in order])
 
 
