@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 import tempfile
@@ -67,10 +68,12 @@ def test_gather_stream_equals_batch_after_restart(spark, data_dir):
     folder, pieces = split_files(spark, base, "requests", schemas.REQUESTS, "ts_ms", parts=3)
     out = work_dir(spark, "t-gather")
     feed(folder, pieces[0], 0)
-    tx.gather_stream(spark, folder, out, flush=False)
+    tx.gather_stream(spark, folder, out)
     feed(folder, pieces[1], 1)
     feed(folder, pieces[2], 2)
-    tx.gather_stream(spark, folder, out)
+    run = tx.gather_stream(spark, folder, out, flush=True)
+    state = json.loads(run.progress[-1].json)["stateOperators"][0]
+    assert state["numRowsTotal"] <= 1, "only the heartbeat may stay in the state"
     same(tx.gathered_output(spark, out), queries.gather_transactions(spark, base))
 
 
@@ -81,9 +84,9 @@ def test_dataflow_stream_equals_batch_after_restart(spark, data_dir):
     out = work_dir(spark, "t-dataflow")
     feed(folder, pieces[0], 0)
     feed(folder, pieces[1], 1)
-    sp.process_request_stream(spark, folder, accounts, out, flush=False)
+    sp.process_request_stream(spark, folder, accounts, out)
     feed(folder, pieces[2], 2)
-    run = sp.process_request_stream(spark, folder, accounts, out)
+    run = sp.process_request_stream(spark, folder, accounts, out, flush=True)
     assert run.dropped_by_watermark == 0
     same(sp.verdicts_output(spark, out), queries.validate_request_log(spark, base))
     same(sp.store_output(spark, out, accounts), queries.process_request_log(spark, base))
@@ -93,14 +96,16 @@ def test_dataflow_stream_equals_batch_after_restart(spark, data_dir):
 def test_attempt_streams_equal_batch(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     folder, pieces = split_files(spark, base, "attempts", schemas.ATTEMPTS, "end_ms", parts=3)
-    for i, p in enumerate(pieces):
-        feed(folder, p, i)
-    out = work_dir(spark, "t-throughput")
+    out, latency = work_dir(spark, "t-throughput"), work_dir(spark, "t-latency")
+    feed(folder, pieces[0], 0)
     sa.throughput_stats_stream(spark, folder, out)
+    sa.latency_stats_stream(spark, folder, latency)
+    for i, p in enumerate(pieces[1:], start=1):
+        feed(folder, p, i)
+    assert sa.throughput_stats_stream(spark, folder, out, flush=True).dropped_by_watermark == 0
     same(sa.windows_output(spark, out, sa.THROUGHPUT_SCHEMA), queries.throughput_stats(spark, base))
-    out = work_dir(spark, "t-latency")
-    sa.latency_stats_stream(spark, folder, out)
-    got = {r.window_start: r for r in sa.windows_output(spark, out, sa.LATENCY_SCHEMA).collect()}
+    sa.latency_stats_stream(spark, folder, latency, flush=True)
+    got = {r.window_start: r for r in sa.windows_output(spark, latency, sa.LATENCY_SCHEMA).collect()}
     exp = {r.window_start: r for r in queries.latency_stats(spark, base).collect()}
     assert set(got) == set(exp)
     outcomes = queries.transfer_outcomes(spark, base).filter("committed").collect()

@@ -8,11 +8,11 @@ seeded rows are not in it, so ``last_write`` is null on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow import schemas
-from txnflow.functions.prefix import latest_before
+from txnflow.functions.prefix import latest_before, running
 
 # Candidate priority on equal versions: a logged write beats the snapshot row.
 SNAPSHOT = 0
@@ -27,8 +27,9 @@ def last_writes(applied: DataFrame) -> DataFrame:
 def audit_versions(applied: DataFrame) -> DataFrame:
     """Writes in log order (``seq``) whose version is not positive, or not above the
     greatest version of the key's earlier writes."""
-    w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    d = applied.distinct().withColumn("previous_max", F.max("version").over(w))
+    d = running(
+        applied.distinct(), "key", ["seq"], "seq", F.col("version"), "previous_max", how="max", include_current=False
+    )
     kind = F.when(F.col("version") <= 0, F.lit("non_positive")).when(
         F.col("previous_max").isNotNull() & (F.col("version") <= F.col("previous_max")), F.lit("not_increasing")
     )

@@ -103,6 +103,19 @@ def replay_transfer_log(
     return Replay(outcome=outcome, validation=v, kept=kept)
 
 
+def write_replay(replay: Replay, path: str) -> DataFrame:
+    """Write the verdicts to ``<path>/verdicts`` and what each account held after every
+    accepted transfer to ``<path>/balances``; returns the outcome as stored."""
+    spark = replay.outcome.sparkSession
+    replay.outcome.write.parquet(f"{path}/verdicts")
+    outcome = spark.read.parquet(f"{path}/verdicts")
+    accepted = replay.kept.join(outcome.filter(F.col("status") == schemas.STATUS_OK), "txn_id")
+    sides = [F.struct(F.col(s).alias("key"), F.col(f"{s}_after").alias("amount")) for s in ("source", "target")]
+    balances = accepted.select("txn_id", F.col("commit_ms").alias("version"), F.inline(F.array(*sides)))
+    balances.write.parquet(f"{path}/balances")
+    return outcome
+
+
 def settled_positions(transfers: DataFrame, amount: str = "amount") -> DataFrame:
     """key and the signed sum of all its transfer legs (map-side combined)."""
     return legs(kept_transfers(transfers), amount).groupBy("key").agg(F.sum("delta").alias("moved"))

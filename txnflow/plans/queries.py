@@ -38,6 +38,8 @@ def _accounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean request log; rows that can't be used are written aside with their reason."""
+    src.write_quarantine(tables.read_raw_requests(spark, base_dir), work_dir(spark, "quarantine"))
     return _clean(spark, base_dir)
 
 
@@ -238,7 +240,8 @@ def _replay(spark: SparkSession, base_dir: str) -> tr.Replay:
 
 
 def replay_transfer_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _replay(spark, base_dir).outcome
+    """Verdict of every transfer and the balances right after it, as written to storage."""
+    return tr.write_replay(_replay(spark, base_dir), work_dir(spark, "replay"))
 
 
 def transfer_writes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,7 +381,7 @@ def gather_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from txnflow.streaming import transactions as tx
 
     out = work_dir(spark, "gather_stream")
-    tx.gather_stream(spark, tables.table_path(base_dir, "requests"), out)
+    tx.gather_stream(spark, tables.table_path(base_dir, "requests"), out, flush=True)
     return tx.gathered_output(spark, out)
 
 
@@ -386,7 +389,7 @@ def throughput_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from txnflow.streaming import attempts as sa
 
     out = work_dir(spark, "throughput_stats_stream")
-    sa.throughput_stats_stream(spark, tables.table_path(base_dir, "attempts"), out)
+    sa.throughput_stats_stream(spark, tables.table_path(base_dir, "attempts"), out, flush=True)
     return sa.windows_output(spark, out, sa.THROUGHPUT_SCHEMA)
 
 
@@ -394,7 +397,7 @@ def latency_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from txnflow.streaming import attempts as sa
 
     out = work_dir(spark, "latency_stats_stream")
-    sa.latency_stats_stream(spark, tables.table_path(base_dir, "attempts"), out)
+    sa.latency_stats_stream(spark, tables.table_path(base_dir, "attempts"), out, flush=True)
     return sa.windows_output(spark, out, sa.LATENCY_SCHEMA)
 
 
@@ -403,5 +406,16 @@ def process_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     out = work_dir(spark, "process_request_stream")
     accounts = _accounts(spark, base_dir)
-    sp.process_request_stream(spark, tables.table_path(base_dir, "requests"), accounts, out)
+    sp.process_request_stream(spark, tables.table_path(base_dir, "requests"), accounts, out, flush=True)
     return sp.store_output(spark, out, accounts)
+
+
+def stream_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The verdicts that the request stream stored by the end of its input."""
+    from txnflow.streaming import pipeline as sp
+
+    out = work_dir(spark, "stream_verdicts")
+    sp.process_request_stream(
+        spark, tables.table_path(base_dir, "requests"), _accounts(spark, base_dir), out, flush=True
+    )
+    return sp.verdicts_output(spark, out)

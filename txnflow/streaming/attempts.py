@@ -15,7 +15,6 @@ streaming query that computes the window statistics with ``percentile_approx``.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow import schemas
-from txnflow.streaming.runner import HEARTBEAT_MS, StreamRun, file_stream, read_output, run, write_batch
+from txnflow.streaming.runner import HEARTBEAT_MS, StreamRun, file_stream, heartbeat_writer, read_output, run, write_batch
 
 DEFAULT_DELAY_MS = 150_000
 HEARTBEAT_ID = "\u0000heartbeat"
@@ -53,24 +52,20 @@ def throughput_windows(stream: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> D
     )
 
 
-def _heartbeat_writer(spark: SparkSession, folder: str, row: tuple, schema: T.StructType):
-    """Create the (empty) heartbeat folder the stream watches from its first batch,
-    and return the function that appends the single far-future row to it."""
-    if not os.path.isdir(folder):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
-
-    def write() -> None:
-        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
-
-    return write
-
-
 def throughput_stats_stream(
-    spark: SparkSession, source: str, out_dir: str, delay_ms: int = DEFAULT_DELAY_MS, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    delay_ms: int = DEFAULT_DELAY_MS,
+    max_files_per_trigger: int = 1,
+    flush: bool = False,
 ) -> StreamRun:
+    """Write closed windows of attempt rates to ``<out_dir>/windows``; a rerun with the same
+    ``out_dir`` goes on where the last one stopped.  ``flush`` closes the last windows, at
+    the end of all input."""
     base = out_dir.rstrip("/")
     beat = f"{base}/_heartbeat"
-    heartbeat = _heartbeat_writer(spark, beat, (HEARTBEAT_ID, 0, HEARTBEAT_MS, HEARTBEAT_MS, None), schemas.ATTEMPTS)
+    heartbeat = heartbeat_writer(spark, beat, (HEARTBEAT_ID, 0, HEARTBEAT_MS, HEARTBEAT_MS, None), schemas.ATTEMPTS)
 
     def build() -> DataFrame:
         s = file_stream(spark, source, schemas.ATTEMPTS, max_files_per_trigger)
@@ -81,7 +76,9 @@ def throughput_stats_stream(
         rows = batch.filter((F.col("committed_per_sec") > 0) | (F.col("rejected_per_sec") > 0))
         write_batch(rows, base, "windows", batch_id)
 
-    return run(spark, build, sink, f"{base}/_checkpoint", StreamRun(out_dir=base), heartbeat=heartbeat)
+    return run(
+        spark, build, sink, f"{base}/_checkpoint", StreamRun(out_dir=base), heartbeat=heartbeat if flush else None
+    )
 
 
 THROUGHPUT_SCHEMA = T.StructType(
@@ -175,14 +172,22 @@ def latency_windows(samples: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> Dat
 
 
 def latency_stats_stream(
-    spark: SparkSession, source: str, out_dir: str, delay_ms: int = DEFAULT_DELAY_MS, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    delay_ms: int = DEFAULT_DELAY_MS,
+    max_files_per_trigger: int = 1,
+    flush: bool = False,
 ) -> StreamRun:
     """Two checkpointed queries: attempts to latency samples (exactly-once file sink),
-    then samples to closed window statistics."""
+    then samples to closed window statistics.  A rerun with the same ``out_dir`` goes on
+    where the last one stopped; ``flush`` closes the last windows, at the end of all input."""
     base = out_dir.rstrip("/")
     beat = f"{base}/_heartbeat"
     samples_dir = f"{base}/samples"
-    heartbeat = _heartbeat_writer(spark, beat, (HEARTBEAT_ID, 1, HEARTBEAT_MS, HEARTBEAT_MS, None), schemas.ATTEMPTS)
+    samples_beat = f"{base}/_heartbeat_samples"
+    end_samples = heartbeat_writer(spark, samples_beat, (HEARTBEAT_ID, HEARTBEAT_MS, 0), SAMPLE_SCHEMA)
+    heartbeat = heartbeat_writer(spark, beat, (HEARTBEAT_ID, 1, HEARTBEAT_MS, HEARTBEAT_MS, None), schemas.ATTEMPTS)
 
     def run_samples() -> None:
         s = file_stream(spark, source, schemas.ATTEMPTS, max_files_per_trigger)
@@ -198,22 +203,22 @@ def latency_stats_stream(
         q.awaitTermination()
 
     run_samples()
-    heartbeat()
-    run_samples()
-    spark.createDataFrame([(HEARTBEAT_ID, HEARTBEAT_MS, 0)], SAMPLE_SCHEMA).write.mode("overwrite").parquet(
-        f"{base}/_heartbeat_samples"
-    )
+    if flush:
+        heartbeat()
+        run_samples()
 
     def build() -> DataFrame:
         s = spark.readStream.schema(SAMPLE_SCHEMA).parquet(samples_dir).unionByName(
-            spark.readStream.schema(SAMPLE_SCHEMA).parquet(f"{base}/_heartbeat_samples")
+            spark.readStream.schema(SAMPLE_SCHEMA).parquet(samples_beat)
         )
         return latency_windows(s, delay_ms)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.filter(F.col("window_start") < F.lit(HEARTBEAT_MS - 60_000)), base, "windows", batch_id)
 
-    return run(spark, build, sink, f"{base}/_checkpoint_windows", StreamRun(out_dir=base))
+    return run(
+        spark, build, sink, f"{base}/_checkpoint_windows", StreamRun(out_dir=base), heartbeat=end_samples if flush else None
+    )
 
 
 LATENCY_SCHEMA = T.StructType(

@@ -7,22 +7,22 @@ then, in this order:
 
 1. judges its transactions with the last-write index carried over from the
    accepted writes of all earlier batches, and writes ``verdicts``;
-2. writes its accepted writes to ``history`` (the carried store state);
-3. answers its READs from the snapshot plus ``history`` and its COMMITs with their
-   verdicts, and writes ``responses``.
+2. writes its accepted writes to ``history``, and the last one of each key to ``carried``;
+3. answers its READs from the snapshot, what was carried and its own writes, and its
+   COMMITs with their verdicts, and writes ``responses``.
 
 Every output goes to ``<table>/batch_id=<n>`` with mode ``overwrite`` and a batch
-only reads ``history`` of earlier batch ids, so a replayed batch recomputes and
+only reads what earlier batch ids wrote, so a replayed batch recomputes and
 replaces exactly what it wrote: nothing is lost or delivered twice.  The account
-store is the snapshot with ``history`` applied.  Reading the whole history each
-batch costs time proportional to it; a long-running deployment compacts it into
-a new snapshot with ``apply_history`` and starts a new history.
+store is the snapshot with ``history`` applied.
+
+Every ``COMPACT_EVERY`` batches, ``carried`` gets the last write of all keys anew, so a
+batch reads one such copy and a bounded number of small ones, however long the stream
+has run.  Only the ids in ``verdicts`` are looked through whole, for second COMMITs.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +42,8 @@ from txnflow.streaming.transactions import (
     released_stream,
 )
 
+COMPACT_EVERY = 32
+
 HISTORY = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -71,20 +73,38 @@ RESPONSES = T.StructType(
 )
 
 
-def _history_before(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
-    path = f"{base}/history"
-    if not os.path.isdir(path.replace("file:", "")):
+def _latest(history: DataFrame) -> DataFrame:
+    """The last accepted write of each key, in the columns of ``history``."""
+    last = F.max(F.struct("version", "amount", "txn_id")).alias("w")
+    return history.groupBy("key").agg(last).select("key", "w.amount", "w.version", "w.txn_id")
+
+
+def _carried_into(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
+    """The last accepted write of each key before a batch: what the last compaction and the
+    batches since then stored."""
+    if batch_id == 0:
         return spark.createDataFrame([], HISTORY)
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id).select(*HISTORY.fieldNames())
+    since = (batch_id - 1) // COMPACT_EVERY * COMPACT_EVERY
+    stored = [f"{base}/carried/batch_id={i}" for i in range(since, batch_id)]
+    return _latest(spark.read.schema(HISTORY).parquet(*stored))
+
+
+def _judged_before(spark: SparkSession, base: str, txns: DataFrame, batch_id: int) -> DataFrame:
+    """Ids of transactions that an earlier batch judged.  The gathering state forgets them
+    after a while, the stored verdicts don't."""
+    if batch_id == 0:
+        return txns.select("txn_id").limit(0)
+    verdicts = spark.read.parquet(f"{base}/verdicts").filter(F.col("batch_id") < batch_id)
+    return verdicts.select("txn_id").join(txns.select("txn_id"), "txn_id").distinct()
 
 
 def _batch(spark: SparkSession, base: str, accounts: DataFrame, batch: DataFrame, batch_id: int) -> None:
     batch = batch.persist()
-    earlier = _history_before(spark, base, batch_id)
-    last_write = earlier.groupBy("key").agg(F.max("version").alias("last_write"))
+    earlier = _carried_into(spark, base, batch_id).persist()
+    last_write = earlier.select("key", F.col("version").alias("last_write"))
     txns = parse_transactions(batch).persist()
     v = validate(
-        txns.select(
+        txns.join(_judged_before(spark, base, txns, batch_id), "txn_id", "left_anti").select(
             "txn_id",
             "commit_ms",
             F.transform("reads", lambda r: F.struct(r["key"].alias("key"), r["read_ms"].alias("at"))).alias("reads"),
@@ -95,9 +115,10 @@ def _batch(spark: SparkSession, base: str, accounts: DataFrame, batch: DataFrame
     )
     verdicts = v.verdicts.select("txn_id", F.col("status").alias("_s"), F.col("reason").alias("_r"))
     commit_rows = txns.select("txn_id", "minted", "commit_ms", "commit_uid", F.inline("commits")).join(
-        verdicts, "txn_id"
+        verdicts, "txn_id", "left"
     )
-    counting = (F.col("ts_ms") == F.col("commit_ms")) & (F.col("uid") == F.col("commit_uid"))
+    # a transaction without a verdict here got it in an earlier batch, so its COMMIT is a second one
+    counting = F.col("_s").isNotNull() & (F.col("ts_ms") == F.col("commit_ms")) & (F.col("uid") == F.col("commit_uid"))
     judged = commit_rows.select(
         F.when(~F.col("minted"), F.col("txn_id")).alias("txn_id"),
         "uid",
@@ -129,6 +150,9 @@ def _batch(spark: SparkSession, base: str, accounts: DataFrame, batch: DataFrame
         "key", F.col("value").alias("amount"), F.col("commit_ms").alias("version"), "txn_id"
     )
     write_batch(history, base, "history", batch_id)
+    written = spark.read.schema(HISTORY).parquet(f"{base}/history/batch_id={batch_id}")
+    known = earlier.unionByName(written)
+    write_batch(_latest(known if batch_id % COMPACT_EVERY == 0 else written), base, "carried", batch_id)
     # 3. responses
     reads = batch.filter((F.col("kind") == "read") & non_empty("request_uid")).select(
         "txn_id",
@@ -138,8 +162,8 @@ def _batch(spark: SparkSession, base: str, accounts: DataFrame, batch: DataFrame
         F.from_json("payload", "array<string>").alias("read_keys"),
         F.sha2(F.to_json(F.struct("txn_id", "uid", "request_uid", "endpoint", "ts_ms", "payload")), 256).alias("_rid"),
     )
-    known = spark.read.parquet(f"{base}/history").filter(F.col("batch_id") <= batch_id)
-    per_read = answer_reads(reads, known.select(*HISTORY.fieldNames()), accounts)
+    # reads lie behind all writes of earlier batches, so of those the last per key is enough
+    per_read = answer_reads(reads, known, accounts)
     read_resp = reads.join(per_read, "_rid", "left").select(
         "endpoint",
         "request_uid",
@@ -158,9 +182,8 @@ def _batch(spark: SparkSession, base: str, accounts: DataFrame, batch: DataFrame
         F.coalesce(F.col("writes"), F.array().cast(WRITES_TYPE)).alias("key_values"),
     )
     write_batch(read_resp.unionByName(commit_resp), base, "responses", batch_id)
-    all_commits.unpersist()
-    txns.unpersist()
-    batch.unpersist()
+    for held in (all_commits, txns, earlier, batch):
+        held.unpersist()
 
 
 def process_request_stream(
@@ -170,10 +193,12 @@ def process_request_stream(
     out_dir: str,
     delay_ms: int = DEFAULT_DELAY_MS,
     max_files_per_trigger: int = 1,
-    flush: bool = True,
+    flush: bool = False,
 ) -> StreamRun:
     """Run the dataflow over the request stream of ``source`` starting from ``accounts``;
-    outputs ``verdicts``, ``history`` and ``responses`` below ``out_dir``."""
+    outputs ``verdicts``, ``history`` and ``responses`` below ``out_dir``.  A rerun with the
+    same ``out_dir`` goes on where the last one stopped.  ``flush`` decides the last
+    commits, at the end of all input."""
     base = out_dir.rstrip("/")
     beat = f"{base}/_heartbeat"
     heartbeat = _heartbeat(spark, beat)

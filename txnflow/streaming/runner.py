@@ -10,7 +10,9 @@ checkpoint: no row is lost or written twice.
 Spark's watermark only moves with data, so the last windows and transactions of
 a finite input stay buffered.  ``run`` can add a heartbeat: after the input has
 been consumed, it writes one far-future row into a folder the stream also reads,
-which moves the watermark past everything and releases what is left.
+which moves the watermark past everything and releases what is left.  Everything that
+comes later is then late, so this is for the end of all input only; a stream that goes
+on later runs without it.
 """
 
 from __future__ import annotations
@@ -67,6 +69,17 @@ def read_output(spark: SparkSession, out_dir: str, table: str, schema: StructTyp
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def heartbeat_writer(spark: SparkSession, folder: str, row: tuple, schema: StructType) -> Callable[[], None]:
+    """Create the folder of heartbeats, which a stream watches from its first batch, unless
+    it exists, and return the function that adds the far-future row to it."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+
+    def write() -> None:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
+
+    return write
+
+
 def _as_dict(p) -> dict:
     if isinstance(p, dict):
         return p

@@ -12,9 +12,12 @@ moves it releases:
 * rows that arrive for an already released transaction: later READs
   (``late_read``) and later COMMITs (``late_commit``, rejected as duplicates).
 
-Exact repeats are dropped inside the state.  A released transaction keeps a
-tombstone for ``retention_ms`` so that late copies are still recognised; a
-transaction that never commits is forgotten ``abandon_ms`` after its last row.
+Exact repeats are dropped inside the state.  Once released, a transaction's requests
+leave the state, as Spark drops copies behind the watermark by itself.  A small marker
+stays until the watermark is twice the delay past the transaction's last request; one
+that never commits is forgotten ``abandon_ms`` after it.  A COMMIT that comes after
+the marker has gone makes a transaction of its own, which readers of the output
+recognise by its id.
 
 Because the watermark releases transactions in commit-time order, every
 micro-batch holds a contiguous slice of commit time.  Judging each slice with the
@@ -34,10 +37,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow import schemas
-from txnflow.functions.columns import endpoint, non_empty
+from txnflow.functions.columns import endpoint
 from txnflow.operators.requests import assign_txn_ids, reduce_gathered
 from txnflow.sources.requests import invalid_reason
-from txnflow.streaming.runner import HEARTBEAT_MS, StreamRun, file_stream, read_output, run, write_batch
+from txnflow.streaming.runner import HEARTBEAT_MS, StreamRun, file_stream, heartbeat_writer, read_output, run, write_batch
 
 DEFAULT_DELAY_MS = 120_000
 DEFAULT_ABANDON_MS = 24 * 3_600_000
@@ -58,7 +61,7 @@ RELEASED = T.StructType(
 STATE = T.StructType(
     [
         T.StructField("rows", T.StringType()),
-        T.StructField("released_reads", T.StringType()),
+        T.StructField("reads_until", T.LongType()),
         T.StructField("released", T.BooleanType()),
         T.StructField("minted", T.BooleanType()),
         T.StructField("last_ts", T.LongType()),
@@ -73,11 +76,10 @@ def _gather_handler(delay_ms: int, abandon_ms: int):
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         txn_id = key[0]
         if state.exists:
-            rows_json, released_json, released, minted, last_ts = state.get
+            rows_json, reads_until, released, minted, last_ts = state.get
             rows = [tuple(r) for r in json.loads(rows_json)]
-            released_reads = set(json.loads(released_json))
         else:
-            rows, released_reads, released, minted, last_ts = [], set(), False, False, None
+            rows, reads_until, released, minted, last_ts = [], None, False, False, None
         seen = set(rows)
         wm = state.getCurrentWatermarkMs()
         out: list[dict] = []
@@ -102,12 +104,12 @@ def _gather_handler(delay_ms: int, abandon_ms: int):
                         out.append(_released("late_read", txn_id, minted, row))
                     elif released and row[0] == schemas.COMMIT:
                         out.append(_released("late_commit", txn_id, minted, row))
-        # release READs the watermark has passed, singly
+        # release READs the watermark has passed since the last call, singly
         for row in rows:
-            if row[0] == schemas.READ and row[4] < wm and _row_id(row) not in released_reads:
+            if row[0] == schemas.READ and row[4] < wm and (reads_until is None or row[4] >= reads_until):
                 out.append(_released("read", txn_id, minted, row))
-                released_reads.add(_row_id(row))
-        commits = sorted((r for r in rows if r[0] == schemas.COMMIT), key=lambda r: (r[4], r[1]))
+        reads_until = wm
+        commits = sorted((r for r in rows if r[0] == schemas.COMMIT), key=lambda r: (r[4], r[1] is not None, r[1] or 0))
         if not released and commits and commits[0][4] < wm:
             out.append(
                 {
@@ -123,33 +125,24 @@ def _gather_handler(delay_ms: int, abandon_ms: int):
                 }
             )
             released = True
-        pending = [r[4] for r in rows if r[0] == schemas.READ and _row_id(r) not in released_reads]
+        pending = [r[4] for r in rows if r[0] == schemas.READ and r[4] >= wm]
         if not released and commits:
             pending.append(commits[0][4])
-        if released or minted:
-            horizon = max(last_ts or wm, wm) + retention_ms
-        else:
-            horizon = max(last_ts or wm, wm) + abandon_ms
-        if pending:
-            state.setTimeoutTimestamp(max(min(pending), wm))
-        elif state.hasTimedOut and wm > horizon - 1:
+        if released:
+            rows = [r for r in rows if r[4] >= wm]
+        # fixed by the requests themselves, so that the watermark gets there
+        expires = last_ts + (retention_ms if released or minted else abandon_ms)
+        if not pending and expires < wm:
             state.remove()
-            if out:
-                yield pd.DataFrame(out, columns=[f.name for f in RELEASED.fields])
-            return
         else:
-            state.setTimeoutTimestamp(max(horizon, wm + 1))
-        state.update((json.dumps([list(r) for r in rows]), json.dumps(sorted(released_reads)), released, minted, last_ts))
+            state.update((json.dumps([list(r) for r in rows]), reads_until, released, minted, last_ts))
+            state.setTimeoutTimestamp(max(min(pending, default=expires), wm))
         if out:
             yield pd.DataFrame(out, columns=[f.name for f in RELEASED.fields])
 
     return handle
 
 
-def _row_id(row: tuple) -> str:
-    return json.dumps(list(row))
-
-
 def _released(kind: str, txn_id: str, minted: bool, row: tuple) -> dict:
     return {
         "kind": kind,
@@ -241,16 +234,8 @@ GATHERED = T.StructType(
 
 
 def _heartbeat(spark: SparkSession, folder: str):
-    import os
-
-    if not os.path.isdir(folder):
-        spark.createDataFrame([], schemas.REQUESTS).write.mode("overwrite").parquet(folder)
     row = (0, None, "heartbeat", 0, None, schemas.UNKNOWN, None, None, HEARTBEAT_MS)
-
-    def write() -> None:
-        spark.createDataFrame([row], schemas.REQUESTS).coalesce(1).write.mode("append").parquet(folder)
-
-    return write
+    return heartbeat_writer(spark, folder, row, schemas.REQUESTS)
 
 
 def _source(spark: SparkSession, source: str, beat: str, max_files_per_trigger: int) -> DataFrame:
@@ -265,11 +250,12 @@ def gather_stream(
     out_dir: str,
     delay_ms: int = DEFAULT_DELAY_MS,
     max_files_per_trigger: int = 1,
-    flush: bool = True,
+    flush: bool = False,
 ) -> StreamRun:
     """Gather transactions from the request stream into ``<out_dir>/transactions``;
     READs go on singly to ``<out_dir>/reads``; rows for released transactions to
-    ``<out_dir>/late``."""
+    ``<out_dir>/late``.  ``flush`` releases what is still held: only for the end of all
+    input, as later requests would count as late."""
     base = out_dir.rstrip("/")
     beat = f"{base}/_heartbeat"
     heartbeat = _heartbeat(spark, beat)
@@ -291,8 +277,11 @@ def gather_stream(
 
 def gathered_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """The transactions a gather stream released, with READs that came after their
-    release added to ``late_reads``."""
+    release added to ``late_reads``.  Of a transaction released again, because a second
+    COMMIT came long after the first, the first release counts."""
     txns = read_output(spark, out_dir, "transactions", GATHERED)
+    first = F.min_by(F.struct(*GATHERED.fieldNames()), F.struct("commit_ms", "commit_uid"))
+    txns = txns.groupBy(F.col("txn_id").alias("_id")).agg(first.alias("first")).select("first.*")
     late = (
         read_output(spark, out_dir, "late", RELEASED.fields and T.StructType(RELEASED.fields[:-1]))
         .filter(F.col("kind") == "late_read")
@@ -303,7 +292,3 @@ def gathered_output(spark: SparkSession, out_dir: str) -> DataFrame:
         *[c for c in GATHERED.fieldNames() if c != "late_reads"],
         (F.col("late_reads") + F.coalesce("_late", F.lit(0))).alias("late_reads"),
     )
-
-
-def is_request_id(col: str = "request_uid"):
-    return non_empty(col)
