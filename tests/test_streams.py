@@ -93,6 +93,25 @@ def test_dataflow_stream_equals_batch_after_restart(spark, data_dir):
     same(sp.responses_output(spark, out), queries.build_responses(spark, base))
 
 
+def test_second_commit_long_after_the_first_is_a_duplicate(spark):
+    # requests made up for the test
+    minute = 60_000
+    requests = [
+        (1, "a", "h", 1, "t1", "READ", ["k"], None, 10 * minute),
+        (2, "b", "h", 1, "t1", "COMMIT", None, [("k", 1.0)], 11 * minute),
+        (3, "c", "h", 1, "t2", "COMMIT", None, [("j", 1.0)], 200 * minute),
+        (4, "d", "h", 1, "t1", "COMMIT", None, [("k", 2.0)], 210 * minute),
+    ]
+    folder, out = tempfile.mkdtemp(prefix="second-commit-", dir="/tmp"), work_dir(spark, "t-second-commit")
+    accounts = spark.createDataFrame([("k", 5.0, 1)], "key string, amount double, version long")
+    for i, rows in enumerate([requests[:2], requests[2:3], requests[3:]]):
+        feed(folder, spark.createDataFrame(rows, schemas.REQUESTS), i)
+        sp.process_request_stream(spark, folder, accounts, out, flush=i == 2)
+    got = {(r.request_uid, r.status, r.reason) for r in sp.verdicts_output(spark, out).collect()}
+    assert got == {("b", 200, None), ("c", 412, "no_read"), ("d", 412, "duplicate_commit")}
+    assert {r.key: r.amount for r in sp.store_output(spark, out, accounts).collect()} == {"k": 1.0}
+
+
 def test_attempt_streams_equal_batch(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     folder, pieces = split_files(spark, base, "attempts", schemas.ATTEMPTS, "end_ms", parts=3)
