@@ -36,6 +36,21 @@ def test_grades_of_new_texts(spark):
     assert {r.expected_grade for r in grade_texts(table, None).collect()} == {None}
 
 
+def test_repetition_lowers_the_grade(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        words = [f"word{rng.randrange(300)}" for _ in range(rng.randrange(20, 100))]
+        if i % 6 == 0:  # one word, again and again
+            words[3:3] = [rng.choice(words)] * rng.randrange(12, 60)
+        elif i % 6 == 1:  # one line, again and again
+            words += (words[:7] + ["\n"]) * rng.randrange(12, 60)
+        rows.append((i, " ".join(words), 0 if i % 6 < 2 else 1, None))
+    table = spark.createDataFrame(rows, SCHEMA)
+    kept = keep_good(table.where("doc_id >= 400"), train(table, table.select("doc_id", "grade").where("doc_id < 400")))
+    assert {r.doc_id for r in kept.collect()} == {i for i, _, grade, _ in rows if i >= 400 and grade}
+
+
 def test_fit_without_signal_gives_the_mean_grade():
     model = fit([np.array([1, 2])] * 30, np.array([0, 1, 2] * 10))
     assert np.allclose(model.above(pa.array(["x"])), [[2 / 3, 1 / 3]], atol=0.02)
@@ -50,4 +65,4 @@ def test_labelled_documents(spark, data_dir):
     kept = {r.doc_id for r in keep_good(held_out, train(documents, rated.where("doc_id % 4 <> 1"))).select("doc_id").collect()}
     good = [r.doc_id in kept for r in held_out.where("grade = 2").select("doc_id").collect()]
     bad = [r.doc_id in kept for r in held_out.where("grade < 2").select("doc_id").collect()]
-    assert np.mean(good) > 0.98 and np.mean(bad) < 0.35
+    assert np.mean(good) > 0.98 and np.mean(bad) < 0.1

@@ -1,7 +1,8 @@
 """Grade documents by ordinal regression on rated examples.
 
 Ratings are ordered grades.  A text has one score, the sum of the weights of the terms it
-holds, shared by all grades; ordered thresholds cut the scores into grades:
+holds, shared by all grades.  How much a text repeats itself is expressed in such terms too.
+Ordered thresholds cut the scores into grades:
 ``P(grade > k) = sigmoid(score - threshold[k])``.  This gives an expected grade and, for
 selection, the probability of a grade of at least so much.
 """
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm.arrays import Rolling, mix, slices, text_bytes
+from txnflow.llm.arrays import Rolling, find_words, mix, slices, text_bytes
 
 BUCKETS = 1 << 20
 TRAINING_TEXTS = 8000
@@ -28,12 +29,15 @@ _LOWER[65:91] += 32
 _CLASS = np.full(256, 3, np.uint8)
 _CLASS[[32, *range(9, 14)]], _CLASS[48:58], _CLASS[65:91], _CLASS[97:123], _CLASS[128:] = 0, 2, 1, 1, 1
 _CAPITALS = 1
+_RUNS = np.array([3, 4, 6, 8, 12, 16, 32, 64])
+_SHARES = np.arange(1, 10) / 10
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Text and hash bucket of every term: runs of letters, of digits or of other signs.
 
-    Letters count in lower case; a run that starts with two capitals adds a term of its own.
+    Letters count in lower case; a run that starts with two capitals adds a term of its own,
+    and so does each degree of repetition.
     """
     data, offsets = text_bytes(texts)
     if not len(data):
@@ -50,7 +54,34 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text = np.searchsorted(offsets, start, side="right") - 1
     capital = (data >= 65) & (data < 91)
     loud = capital[start] & (end - start > 1) & capital[np.minimum(start + 1, len(data) - 1)]
-    return np.append(text, text[loud]), np.append(buckets, np.full(loud.sum(), _CAPITALS))
+    again, bands = _repetition(texts)
+    return np.concatenate([text, text[loud], again]), np.concatenate([buckets, np.full(loud.sum(), _CAPITALS), bands])
+
+
+def _repetition(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text and bucket of the terms for repetition.
+
+    There is one for every bound that the longest run of one word reaches, and one for every
+    bound that the share of word pairs that stood in the text before reaches.  Pairs also
+    show repeated lines, and unlike single words they seldom recur just because a text is long.
+    """
+    found = find_words(texts, lower=True)
+    text, words = found.text_of(), found.hashes()
+    if not len(text):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    linked = text[1:] == text[:-1]
+    head = np.flatnonzero(np.append(True, ~linked | (words[1:] != words[:-1])))
+    longest = np.zeros(len(texts), np.int64)
+    np.maximum.at(longest, text[head], np.diff(np.append(head, len(text))))
+    of = text[1:][linked]
+    pairs = mix(words[:-1][linked] * np.uint64(3) + words[1:][linked]) + mix(of.astype(np.uint64))
+    count = np.bincount(of, minlength=len(texts))
+    new = np.bincount(of[np.unique(pairs, return_index=True)[1]], minlength=len(texts))
+    share = 1 - new / np.maximum(count, 1)
+    share[count == 0] = 0
+    reached = np.column_stack([longest[:, None] >= _RUNS, share[:, None] >= _SHARES])
+    again, band = np.nonzero(reached)
+    return again, band + _CAPITALS + 1
 
 
 @dataclass
