@@ -57,7 +57,7 @@ def test_short_stretches_give_the_best_path():
         return sum(scores[start + i, y] for i, y in enumerate(path)) + sum(tagger.step[x, y] for x, y in itertools.pairwise(path))
 
     for a, b in itertools.pairwise(words.first):
-        paths = itertools.product(range(5), repeat=b - a)
+        paths = itertools.product(range(len(tagger.step)), repeat=b - a)
         assert tuple(labels[a:b]) == max(((value(a, p), p) for p in paths))[1]
 
 
@@ -80,6 +80,21 @@ def test_added_spans_and_masks(spark):
     assert find_personal_data(table.limit(0)).collect() == []
 
 
+def test_values_of_one_kind_side_by_side(spark):
+    one, two = "4539578763621486", "4111111111111111"
+    apart = [" ".join(c[i : i + 4] for i in range(0, 16, 4)) for c in (one, two)]
+    rows = [
+        (f"Paid with {one} {two} today.", "Paid with [CARD] [CARD] today."),
+        (f"{one} {two} {one}", "[CARD] [CARD] [CARD]"),
+        (f"Paid with {apart[0]} {apart[1]} today.", "Paid with [CARD] [CARD] today."),
+        ("Call (415) 555-0134 (212) 555-0187 now", "Call [PHONE] [PHONE] now"),
+        ("Call 415-555-0134 212-555-0187 now", "Call [PHONE] [PHONE] now"),
+    ]
+    table = spark.createDataFrame(rows, "text string, wanted string")
+    for r in mask_personal_data(table).collect():
+        assert r.text == r.wanted
+
+
 def test_examples_carry_their_labels():
     for text, spans in labelled_examples(1):
         assert all(text[a:b].strip() == text[a:b] != "" for _, a, b in spans)

@@ -120,6 +120,10 @@ def _neighbours(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
 class Tagger:
     """Weights of a linear-chain conditional random field; label 0 is "nothing".
 
+    Each of the ``KINDS`` has two labels: ``1 + i`` for the first word of a value, and
+    ``1 + len(KINDS) + i`` for the words that continue it.  So values of one kind can stand
+    side by side.
+
     ``known`` are the shapes seen in training, sorted.  ``own``, ``before`` and ``after`` weigh
     the shape of a word and of its neighbours, with a last row for unknown shapes.
     """
@@ -146,10 +150,7 @@ class Tagger:
         if not len(labels):
             return labels
         scores = self.emissions(words)
-        # the most that neighbours can add to a label, compared with "nothing" at its place
-        gain = (self.step - self.step[:, :1]).max(axis=0) + (self.step - self.step[:1]).max(axis=1)
-        open_ = (scores[:, 1:] + gain[1:] >= scores[:, :1]).any(axis=1)
-        places = np.flatnonzero(open_)
+        places = self._open(scores, words)
         if not len(places):
             return labels
         text = words.text_of()[places]
@@ -162,6 +163,32 @@ class Tagger:
             labels[at[:, None] + np.arange(size)] = self._viterbi(scores, at, int(size), at == words.first[text[new][length == size]], at + size == ends[length == size])
         return labels
 
+    def _open(self, scores: np.ndarray, words: Words) -> np.ndarray:
+        """Places of the words that may carry a label in a best path.
+
+        Those are the words where some label, with the most that its neighbours can add to it,
+        scores as much as "nothing".  A neighbour that is not among them is "nothing" itself
+        and adds less, so the rest is looked through again until it hardly shrinks.
+        """
+        before, after = self.step - self.step[:, :1], (self.step - self.step[:1]).T
+        most = [np.maximum(x.max(axis=0), 0)[1:, None] for x in (before, after)]
+        least = [x[0, 1:, None] for x in (before, after)]
+        may = np.zeros(len(scores), bool)
+        for label, gain in enumerate((most[0] + most[1])[:, 0], 1):
+            may |= scores[:, label] + gain >= scores[:, 0]
+        places = np.flatnonzero(may)
+        lead = np.ascontiguousarray((scores[places, 1:] - scores[places, :1]).T)
+        edge = np.zeros(len(scores) + 1, bool)
+        edge[words.first] = True
+        size = len(scores) + 1
+        while len(places) < 0.9 * size:
+            size = len(places)
+            joined = np.append(np.append(False, np.diff(places) == 1), False)
+            left, right = joined[:-1] | edge[places], joined[1:] | edge[places + 1]
+            may = (lead + np.where(left, most[0], least[0]) + np.where(right, most[1], least[1]) >= 0).any(axis=0)
+            places, lead = places[may], lead[:, may]
+        return places
+
     def _viterbi(self, scores: np.ndarray, at: np.ndarray, size: int, opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
         """Best paths of equally long stretches that stand between words labelled 0 or at a text's edge."""
         best = scores[at] + np.where(opens[:, None], 0, self.step[0])
@@ -186,16 +213,18 @@ def fit_tagger(texts: list[str], spans: list[list[tuple[str, int, int]]], rounds
     """Fit the chain to labelled texts by gradient ascent on their likelihood.
 
     ``spans`` gives kind, start and end (code points) of the values in each text; words that
-    overlap one get its label.
+    overlap one get its labels.
     """
     words = find_words(pa.array(texts, pa.string()))
-    n, k = len(words.start), len(KINDS) + 1
+    n, k = len(words.start), 2 * len(KINDS) + 1
     text, gold = words.text_of(), np.zeros(n, np.int64)
     base = np.append(0, np.cumsum([len(t.encode()) for t in texts]))
     for i, (t, own) in enumerate(zip(texts, spans)):
         for kind, a, b in own:
             a, b = base[i] + len(t[:a].encode()), base[i] + len(t[:b].encode())
-            gold[(text == i) & (words.start < b) & (words.end > a)] = KINDS.index(kind) + 1
+            inside = np.flatnonzero((text == i) & (words.start < b) & (words.end > a))
+            gold[inside] = 1 + len(KINDS) + KINDS.index(kind)
+            gold[inside[:1]] = 1 + KINDS.index(kind)
     hashes, coarse = shapes(words)
     known = np.unique(hashes)
     at = [np.where(np.isin(h, known), np.searchsorted(known, h), len(known)) for h in (hashes, *_neighbours(hashes, words.first))]
@@ -252,6 +281,8 @@ Send it to {email} today.|Contact: {email}|{email} and {email} both bounced,|The
 {card} {phone} is what the note said|Host {ip} is down|Requests came from {ip}, then from {ip}.|ping {ip} {number} times
 Order {number} shipped in {number} boxes.|Version {number} of the file has {number} lines|Das Buch kostet {number} Euro, sagt er.
 In {number} the town had {number} houses.|Le prix est de {number} francs|Chapter {number}: the long road|key = "{number}" and nothing else
+{card} {card} are both mine|Use {card} {card} {card} in turn|Old and new card: {card} {card}|{phone} {phone} reach the same desk
+Ring {phone} {phone} or {phone}|Both lines, {phone} {phone}|From {ip} {ip} and {ip}|Ask {email} {email} about it
 the rest of this line has no value in it at all, as most lines|And so it went on, day after day; nobody called.
 SHOUTING!! NOTHING!! HERE!!|one | two | three | four|token*** other$$$ more%%% and&&& some###|"Quoted words," said the man (quietly).
 """.strip()
@@ -290,26 +321,60 @@ def labelled_examples(repeats: int = 12, seed: int = 1) -> list[tuple[str, list[
 # --- the operator ------------------------------------------------------------------------
 
 
+def _stripped(value: str) -> tuple[int, str]:
+    """A value without the punctuation around it, and how much was cut off before it."""
+    bare = value.lstrip("\"'<[{,;:")
+    return len(value) - len(bare), bare.rstrip("\"'>]},;:.!?")
+
+
+def _cut_cards(words: list[str]) -> list[int] | None:
+    """Where to cut words so that each piece is a valid card number, in as few pieces as can be.
+
+    Gives the first word of each piece, or None if no cut uses up all words.  Groups of four
+    digits look alike, so the chain can't tell where the next number begins; check digits do.
+    """
+    cuts: list[list[int] | None] = [[]]
+    for end in range(1, len(words) + 1):
+        ways = [(cuts[i], i) for i in range(max(0, end - 19), end) if cuts[i] is not None and valid("card", _stripped(" ".join(words[i:end]))[1])]
+        cuts.append(min(([*before, i] for before, i in ways), key=len, default=None))
+    return cuts[-1]
+
+
 def tagged_spans(words: Words, labels: np.ndarray, texts: list[str]) -> list[list[tuple[int, str, int]]]:
-    """Neighbouring words of one label as one span each, without the punctuation around them."""
+    """The valid values among the labelled words, without the punctuation around them.
+
+    A value begins at a word with a first-word label, and wherever the kind changes.
+    """
     out: list[list[tuple[int, str, int]]] = [[] for _ in texts]
     places = np.flatnonzero(labels)
     if not len(places):
         return out
-    text, label = words.text_of()[places], labels[places]
+    text, label = words.text_of()[places], (labels[places] - 1) % len(KINDS)
     new = np.append(True, (np.diff(places) > 1) | (np.diff(text) > 0) | (np.diff(label) != 0))
-    heads = np.flatnonzero(new)
-    tails = np.append(heads[1:], len(places)) - 1
+    first = new | (labels[places] <= len(KINDS))
+    runs = np.append(np.flatnonzero(new), len(places))
     starts = np.append(0, np.cumsum([len(t.encode()) for t in texts]))
     data = words.data.tobytes()
-    for head, tail in zip(heads, tails):
-        i, kind = int(text[head]), KINDS[label[head] - 1]
-        a, b = int(words.start[places[head]]), int(words.end[places[tail]])
-        value = data[a:b].decode()
-        start = len(data[starts[i] : a].decode()) + len(value) - len(value.lstrip("\"'<[{,;:"))
-        value = value.lstrip("\"'<[{,;:").rstrip("\"'>]},;:.!?")
-        if valid(kind, value):
-            out[i].append((start, kind, start + len(value)))
+    for head, tail in zip(runs[:-1], runs[1:]):
+        i, kind = int(text[head]), KINDS[label[head]]
+
+        def values(heads: list[int]) -> list[tuple[int, str]]:
+            """Byte offset and text of the values that begin at these words of the run."""
+            found = []
+            for a, b in zip(heads, [*heads[1:], tail - head]):
+                at = int(words.start[places[head + a]])
+                before, value = _stripped(data[at : words.end[places[head + b - 1]]].decode())
+                found.append((at + before, value))
+            return found
+
+        found = values(np.flatnonzero(first[head:tail]).tolist())
+        if kind == "card" and not all(valid(kind, v) for _, v in found):
+            cut = _cut_cards([data[words.start[p] : words.end[p]].decode() for p in places[head:tail]])
+            found = values(cut) if cut else found
+        for at, value in found:
+            if valid(kind, value):
+                start = len(data[starts[i] : at].decode())
+                out[i].append((start, kind, start + len(value)))
     return out
 
 
