@@ -31,7 +31,7 @@ def test_grades_of_new_texts(spark):
     assert got[None].expected_grade < 1 < got[9001].expected_grade
     kept = keep_good(table, model)
     assert kept.columns == table.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.at_least[-1] >= 0.7}
+    assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.at_least[-1] >= 0.7 * model.faultless}
     assert train(table, table.limit(0)) is None and keep_good(table, None).count() == len(rows)
     assert {r.expected_grade for r in grade_texts(table, None).collect()} == {None}
 
@@ -51,6 +51,31 @@ def test_repetition_lowers_the_grade(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, grade, _ in rows if i >= 400 and grade}
 
 
+def test_few_ratings(spark):
+    rng = random.Random(7)
+    clean = [" ".join(f"word{rng.randrange(300)}" for _ in range(30)) for _ in range(60)]
+    rows = [(i, t if i % 2 else f"{t} awful", 1 if i % 2 else 0, None) for i, t in enumerate(clean)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    for rated in (14, 30):
+        model = train(table, table.select("doc_id", "grade").where(f"doc_id < {rated}"))
+        kept = {r.doc_id for r in keep_good(table.where("doc_id >= 30"), model).collect()}
+        assert kept == set(range(31, 60, 2))
+    # half of the grades are the best, and nothing tells which
+    model = fit([np.array([1, 2])] * 30, np.array([0, 1] * 15))
+    assert keep_good(table, model).count() == len(rows)
+
+
+def test_few_labelled_documents(spark, data_dir):
+    small, large = f"{data_dir}/sf0.001", f"{data_dir}/sf0.1"
+    model = train(spark.read.parquet(f"{small}/documents.parquet"), label_grades(spark.read.parquet(f"{small}/labels.parquet")))
+    labels = spark.read.parquet(f"{large}/labels.parquet")
+    rated = spark.read.parquet(f"{large}/documents.parquet").join(label_grades(labels), "doc_id")
+    kept = [r.grade for r in keep_good(rated, model).select("grade").collect()]
+    grades = [r.grade for r in rated.select("grade").collect()]
+    assert kept.count(2) > 0.98 * grades.count(2)
+    assert len(kept) - kept.count(2) < 0.5 * (len(grades) - grades.count(2))
+
+
 def test_fit_without_signal_gives_the_mean_grade():
     model = fit([np.array([1, 2])] * 30, np.array([0, 1, 2] * 10))
     assert np.allclose(model.above(pa.array(["x"])), [[2 / 3, 1 / 3]], atol=0.02)

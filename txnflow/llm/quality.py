@@ -21,8 +21,6 @@ from txnflow.llm.arrays import Rolling, find_words, mix, slices, text_bytes
 
 BUCKETS = 1 << 20
 TRAINING_TEXTS = 8000
-LEAST_TEXTS = 8
-LEAST_EFFECT = 4.5
 KEEP_FROM = 0.7
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -92,6 +90,11 @@ class GradeModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
+    @property
+    def faultless(self) -> float:
+        """The probability of the best grade for a text without any fault, the highest there is."""
+        return float(1 / (1 + np.exp(np.clip(self.thresholds[-1], -50, 50))))
+
     def above(self, texts: pa.Array) -> np.ndarray:
         """For every text and threshold, the probability that its grade lies above it."""
         text, bucket = terms(texts)
@@ -102,22 +105,23 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 1000, ridge: float = 1e-4) -> GradeModel:
+def fit(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 1000, ridge: float = 0.3) -> GradeModel:
     """Fit weights and thresholds to texts, given as their distinct term buckets, and grades from 0 up.
 
-    Only terms whose texts differ in mean grade from the rest by more than chance get a
-    weight: by ``LEAST_EFFECT`` standard errors, over ``LEAST_TEXTS`` texts or more.
+    A ridge penalty shrinks the weights, the more the weaker a term's effect is: by how many
+    standard errors its texts' mean grade falls below that of all.  Terms of texts no worse
+    than the mean can't count against a text, and get no weight.
     """
     size = np.array([len(r) for r in rows])
     text, bucket = np.repeat(np.arange(len(rows)), size), np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
     buckets, at, count = np.unique(bucket, return_inverse=True, return_counts=True)
-    moved = np.bincount(at, (grades - grades.mean())[text], len(buckets)) if len(at) else np.zeros(0)
-    effect = np.abs(moved) / (max(grades.std(), 1e-9) * np.sqrt(count))
-    often = (count >= LEAST_TEXTS) & (effect >= LEAST_EFFECT)
-    place = np.cumsum(often) - 1
-    text, at, buckets = text[often[at]], place[at[often[at]]], buckets[often]
-    if not len(buckets):
-        buckets = np.zeros(1, np.int64)
+    fallen = np.bincount(at, (grades.mean() - grades)[text], len(buckets)) if len(at) else np.zeros(0)
+    effect = fallen / (max(grades.std(), 1e-9) * np.sqrt(count))
+    worse = effect > 1e-6
+    place = np.cumsum(worse) - 1
+    text, at, buckets, effect = text[worse[at]], place[at[worse[at]]], buckets[worse], effect[worse]
+    chance = np.sqrt(2 * np.log(len(count) + 1))  # about the strongest effect among as many terms without any
+    penalty = ridge / len(rows) * (1 + (chance / effect) ** 6)
     top = int(grades.max(initial=1))
     above = grades[:, None] > np.arange(top)
     share = np.clip(above.mean(axis=0), 0.01, 0.99)
@@ -131,14 +135,18 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 1000, ridge: f
         own = np.take_along_axis(full, grades[:, None], 1)[:, 0] - np.take_along_axis(full, grades[:, None] + 1, 1)[:, 0]
         slope = full * (1 - full)
         low, high = (np.take_along_axis(slope, grades[:, None] + i, 1)[:, 0] / np.maximum(own, 1e-9) for i in (0, 1))
-        step = np.bincount(at, (low - high)[text], len(buckets)) / len(rows) - ridge * weights
+        step = np.bincount(at, (low - high)[text], len(buckets)) / len(rows)
         step_t = (np.bincount(grades, -low, top + 1)[1:] + np.bincount(grades, high, top + 1)[:-1]) / len(rows)
-        square += step**2
+        square += (step - penalty * weights) ** 2
         square_t += step_t**2
         # terms only count against a text, so a long text can't make up for its faults
-        weights = np.minimum(weights + 0.3 * step / np.sqrt(square), 0)
+        rate = 0.3 / np.sqrt(square)
+        weights = np.minimum((weights + rate * step) / (1 + rate * penalty), 0)
         thresholds = np.maximum.accumulate(thresholds + 0.3 * step_t / np.sqrt(square_t))
-    return GradeModel(buckets, weights, thresholds)
+    held = weights < 0
+    if not held.any():
+        return GradeModel(np.zeros(1, np.int64), np.zeros(1), thresholds)
+    return GradeModel(buckets[held], weights[held], thresholds)
 
 
 def train(
@@ -197,9 +205,10 @@ def grade_texts(documents: DataFrame, model: GradeModel | None, id_column: str =
 
 
 def keep_good(documents: DataFrame, model: GradeModel | None, text_column: str = "text", least: float = KEEP_FROM) -> DataFrame:
-    """The documents whose probability of the best grade is ``least`` or more, all columns as they are.
+    """The documents that may well have the best grade, all columns as they are.
 
-    Without a model all stay.
+    Their probability of it is at least ``least`` times that of a text without faults, so such
+    texts stay however rare the best grade is among the rated ones.  Without a model all stay.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
     column = documents.columns.index(text_column)
@@ -207,7 +216,7 @@ def keep_good(documents: DataFrame, model: GradeModel | None, text_column: str =
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, column):
-                yield part if sent.value is None else part.filter(pa.array(sent.value.above(part.column(column))[:, -1] >= least))
+                yield part if sent.value is None else part.filter(pa.array(sent.value.above(part.column(column))[:, -1] >= least * sent.value.faultless))
 
     return documents.mapInArrow(keep, documents.schema)
 
@@ -222,4 +231,5 @@ def document_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{base_dir}/documents.parquet")
     model = train(documents, label_grades(spark.read.parquet(f"{base_dir}/labels.parquet")))
     best = F.element_at("at_least", -1)
-    return grade_texts(documents, model).select("doc_id", "expected_grade", best.alias("p_best"), F.coalesce(best >= KEEP_FROM, F.lit(True)).alias("keep"))
+    keep = best >= KEEP_FROM * model.faultless if model else F.lit(True)
+    return grade_texts(documents, model).select("doc_id", "expected_grade", best.alias("p_best"), keep.alias("keep"))
