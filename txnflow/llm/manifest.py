@@ -149,7 +149,8 @@ def merkle_manifest(leaves: DataFrame) -> DataFrame:
     own = F.struct(*leaves.columns).alias("own")
     # a name that is never null, and keeps the order of names
     name = F.coalesce(F.concat(F.lit("="), "part"), F.lit("")).alias("part")
-    ranked = rank_by_id(leaves.select(name, "id", "leaf", own))
+    # kept, so that texts are read and hashed once only
+    ranked = rank_by_id(leaves.select(name, "id", "leaf", own).checkpoint())
     rounds, subroots = _build(ranked.select("part", "slot", "size", F.col("leaf").alias("node"), F.col("own").alias("row")))
     # one row for each part, so one task can number them
     place = (F.row_number().over(Window.orderBy("part")) - 1).cast("long").alias("slot")

@@ -257,7 +257,8 @@ def read_token_files(files: DataFrame, path: str) -> DataFrame:
                     a = b
             pa.default_memory_pool().release_unused()
 
-    return files.repartition("file").mapInArrow(read, "doc_id long, start long, ids binary")
+    tasks = max(1, min(files.count(), 4 * int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return files.repartition(tasks).mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def written_documents(spark: SparkSession, base_dir: str) -> DataFrame:
