@@ -150,6 +150,13 @@ def test_chain_of_two_thousand_links_on_one_key(spark, mode):
     assert v.rounds < 20
 
 
+def test_chain_over_many_slices_takes_few_rounds(spark):
+    rows = [(f"t{i:05d}", 10 * i + 10, [("pool", 10 * i - 5 if i else 0)], ["pool"]) for i in range(1000)]
+    got, v = statuses(spark, rows, mode=READ_TIME, slice_rows=20)
+    assert [s for s, _ in got] == [200 if i % 2 == 0 else 412 for i in range(1000)]
+    assert v.rounds < 12
+
+
 def test_hot_keys_split_evenly_despite_one_old_row(spark):
     rows = spark.createDataFrame([("pool", 0)] + [("pool", 1_700_000_000_000 + i) for i in range(1000)] + [("cold", 5)], "key string, at bigint")
     chunks = with_chunks(rows, "key", "at", hot_key_chunks(rows, "key", "at", 100, 50))

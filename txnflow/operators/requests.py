@@ -76,24 +76,14 @@ def route_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def split_routes(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The requests that need a read lookup, and all others."""
-    return requests.filter(F.col("read_keys").isNotNull()), requests.filter(F.col("read_keys").isNull())
-
-
-def _first_commit() -> Column:
-    """The earliest COMMIT of a group by (ts_ms, uid), with its payload."""
-    return F.min(
-        F.when(
-            F.col("type") == schemas.COMMIT,
-            F.struct(
-                F.col("ts_ms").alias("ts_ms"),
-                F.col("uid").alias("uid"),
-                F.col("request_uid").alias("request_uid"),
-                F.col("writes").alias("writes"),
-            ),
-        )
-    )
+def counting_commit(commits: str) -> Column:
+    """The COMMIT that counts, of a sorted array of structs ``ts_ms``, ``uid``, ``request_uid``
+    and ``writes``: the earliest by (ts_ms, uid).  Rows tied for it count as one COMMIT, which
+    writes what all of them write."""
+    first = F.get(commits, F.lit(0))
+    tied = F.filter(commits, lambda c: (c["ts_ms"] == first["ts_ms"]) & c["uid"].eqNullSafe(first["uid"]))
+    writes = F.flatten(F.transform(tied, lambda c: F.coalesce(c["writes"], F.array())))
+    return F.struct(*[first[f].alias(f) for f in ("ts_ms", "uid", "request_uid")], writes.alias("writes"))
 
 
 def gather_transactions(requests: DataFrame, with_first_read: bool = False) -> DataFrame:
@@ -105,7 +95,9 @@ def gather_transactions(requests: DataFrame, with_first_read: bool = False) -> D
     its COMMITs and reduced inside the arrays.
     """
     grouped = requests.groupBy("txn_id").agg(
-        _first_commit().alias("c"),
+        F.array_sort(
+            F.collect_list(F.when(F.col("type") == schemas.COMMIT, F.struct("ts_ms", "uid", "request_uid", "writes")))
+        ).alias("commits"),
         F.collect_list(
             F.when(
                 F.col("type") == schemas.READ,
@@ -113,8 +105,8 @@ def gather_transactions(requests: DataFrame, with_first_read: bool = False) -> D
             )
         ).alias("read_rows"),
     )
-    out = reduce_gathered(grouped.filter(F.col("c").isNotNull()), with_first_read)
-    return out
+    committed = grouped.filter(F.size("commits") > 0).withColumn("c", counting_commit("commits"))
+    return reduce_gathered(committed, with_first_read)
 
 
 def reduce_gathered(grouped: DataFrame, with_first_read: bool = False) -> DataFrame:

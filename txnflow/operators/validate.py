@@ -1,4 +1,4 @@
-"""Backward optimistic validation of committed transactions, without a serial stage.
+"""Backward optimistic validation of committed transactions, judged in parallel.
 
 The commit rule judges transactions one at a time in ``(commit_ms, txn_id)`` order.
 Let ``L(k)`` be the commit time of the last *accepted* earlier transaction that
@@ -14,10 +14,13 @@ all surely pass.  Settled transactions leave the working set: rejected ones move
 nothing, and accepted ones live on as the lower bound of the rows behind them.
 
 A chain of transactions that each depend on the one before settles one link a round.
-As soon as a round settles less than half of what was open, the rest is therefore
-judged in order: in slices of commit time of bounded size, each in one pass, with the
-last accepted write of each key carried into the next slice.  Chains may be of any
-length; a slice holds whole chains, but never a hot key's whole history.
+As soon as a round settles less than half of what was open, the rest is therefore cut
+into slices of commit time, all judged at the same time.  Inside a slice, transactions
+are judged one after the other.  Across slices, each starts from the last accepted
+writes that earlier ones are thought to leave behind, and only slices for which those
+turn out to be others are judged again.  Verdicts soon stop depending on what was far
+before them, so a few repeats are enough.  The first slice that is judged again is
+always right afterwards, so the repeats end even for a chain without any gap.
 
 Each round is two exchanges: one by key and one by transaction.  Keys that carry more
 than ``hot_key_rows`` accesses are split into chunks of about ``chunk_rows`` rows, and
@@ -52,7 +55,8 @@ VERSION = "version"
 
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 250_000
-DEFAULT_SLICE_ROWS = 500_000
+DEFAULT_SLICE_ROWS = 20_000
+JOINED_SLICES = 32
 
 
 @dataclass
@@ -146,7 +150,8 @@ STATE_COLUMNS = ["txn_id", "commit_ms", "key", "chunk", "is_hot", "is_read", "is
 
 
 def _judge_in_order(mode: str):
-    """Judge a bounded stretch of commit time in one pass, transaction by transaction."""
+    """Judge one slice of commit time, transaction by transaction.  ``low`` is the last write
+    of each key from before the slice."""
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["commit_ms", "txn_id"], kind="stable")
@@ -158,7 +163,7 @@ def _judge_in_order(mode: str):
             verdicts += [ok] * len(own)
             if ok:
                 last.update({r.key: r.commit_ms for r in own if r.is_write})
-        return rows[["txn_id", "key", "commit_ms", "is_write", "done"]].assign(verdict=verdicts)
+        return rows[["slice", "txn_id", "key", "commit_ms", "is_write", "done"]].assign(verdict=verdicts)
 
     return judge
 
@@ -175,30 +180,43 @@ def _passes(row, last: int | None, mode: str) -> bool:
     return latest < row.read_at if mode == READ_TIME else row.read_at == latest == row.read_at_max
 
 
-def _sweep(state: DataFrame, rows: int, mode: str, slice_rows: int, keep: Materializer) -> list[DataFrame]:
-    """Judge the rest in slices of commit time of about ``slice_rows`` accesses, one after
-    the other, carrying the last accepted write of each key into the next."""
-    parts = -(-rows // slice_rows)
-    cuts = [i / parts for i in range(1, parts)]
-    edges = sorted(set(state.approxQuantile("commit_ms", cuts, 0.2 / parts))) if cuts else []
-    decided, carry = [], None
-    for low, high in zip([None, *edges], [*edges, None]):
-        part = state
-        if low is not None:
-            part = part.filter(F.col("commit_ms") > int(low))
-        if high is not None:
-            part = part.filter(F.col("commit_ms") <= int(high))
-        if carry is not None:
-            part = part.join(carry, "key", "left").withColumn("low", F.greatest("low", "_carried"))
-        kind = state.schema["txn_id"].dataType.simpleString()
-        out = part.select("txn_id", "key", "commit_ms", "is_read", "is_write", "read_at", "read_at_max", "low", "done")
-        out = keep(out.groupBy().applyInPandas(_judge_in_order(mode), f"txn_id {kind}, key string, commit_ms bigint, is_write boolean, done boolean, verdict boolean"))
-        decided.append(out.filter("not done").select("txn_id", "verdict"))
-        if high is not None:
-            written = out.filter("is_write and verdict").select("key", F.col("commit_ms").alias("_carried"))
-            written = written if carry is None else written.unionByName(carry)
-            carry = keep(written.groupBy("key").agg(F.max("_carried").alias("_carried")))
-    return decided
+def _judge_slices(state: DataFrame, rows: int, mode: str, slice_rows: int, keep: Materializer) -> tuple[DataFrame, int]:
+    """Judge the rest in slices of commit time of about ``slice_rows`` accesses, all at once, and
+    repeat those whose incoming last writes changed.  Returns the verdicts and the repeats.
+
+    With each repeat, two neighbouring slices become one, up to ``JOINED_SLICES``, so a decision
+    that travels far crosses few borders."""
+    kind = state.schema["txn_id"].dataType.simpleString()
+    result = f"slice int, txn_id {kind}, key string, commit_ms bigint, is_write boolean, done boolean, verdict boolean"
+    # a range partition is a slice; equal commit times stay together
+    sliced = keep(state.repartitionByRange(-(-rows // slice_rows), "commit_ms").withColumn("slice", F.spark_partition_id()))
+    judged = sliced.select("slice", "txn_id", "key", "commit_ms", "is_write", "done", F.col("done").alias("verdict"))
+    width, assumed, repeats = 1, None, 0
+
+    def stretch() -> Column:
+        return F.floor(F.col("slice") / width).alias("stretch")
+
+    def incoming() -> DataFrame:
+        left = judged.groupBy(stretch(), "key").agg(F.max(F.when(F.col("is_write") & F.col("verdict"), F.col("commit_ms"))).alias("left"))
+        earlier = Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+        return keep(left.select("stretch", "key", F.max("left").over(earlier).alias("incoming")))
+
+    while True:
+        found = incoming()
+        again, others = sliced, None
+        if assumed is not None:
+            both = found.join(assumed.withColumnRenamed("incoming", "was"), ["stretch", "key"])
+            changed = [r.stretch for r in both.where(~F.col("incoming").eqNullSafe(F.col("was"))).select("stretch").distinct().collect()]
+            if not changed:
+                return judged.where("not done").select("txn_id", "verdict"), repeats
+            if width < JOINED_SLICES:
+                width, changed = 2 * width, sorted({c // 2 for c in changed})
+                found = incoming()
+            again, others = sliced.where(stretch().isin(changed)), judged.where(~stretch().isin(changed))
+        again = again.withColumn("stretch", stretch()).join(found, ["stretch", "key"]).withColumn("low", F.greatest("low", "incoming"))
+        now = again.drop("incoming", "chunk", "is_hot").groupBy("stretch").applyInPandas(_judge_in_order(mode), result)
+        judged = keep(now if others is None else others.unionByName(now))
+        assumed, repeats = found, repeats + 1
 
 
 def _decide(accesses: DataFrame, mode: str, has_hot: bool, slice_rows: int, keep: Materializer) -> tuple[DataFrame, int]:
@@ -222,7 +240,9 @@ def _decide(accesses: DataFrame, mode: str, has_hot: bool, slice_rows: int, keep
         if not counts["rows"] or not counts["open"]:
             break
         if had is not None and 2 * counts["open"] > had:
-            decided += _sweep(state, counts["live"], mode, slice_rows, keep)
+            rest, repeats = _judge_slices(state, counts["live"], mode, slice_rows, keep)
+            decided.append(rest)
+            rounds += repeats
             break
         had = counts["open"]
     return _union(decided).groupBy("txn_id").agg(F.first("verdict").alias("accepted")), rounds

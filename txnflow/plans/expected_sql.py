@@ -1,7 +1,7 @@
 """Expected results stated as SQL (DuckDB dialect) for the jobs in ``queries``.
 
-The counting COMMIT of a transaction is its first by (ts_ms, uid); rows tied on both
-are ordered by request id and then payload, nulls first, as the Spark jobs order them.
+The counting COMMIT of a transaction is its first by (ts_ms, uid); rows of the request log that
+are tied on both count as one that writes the keys of all.
 
 Each constant is a self-contained query over views named after the tables
 (``requests``, ``accounts`` ...).  The validators are restated as a serial loop
@@ -402,10 +402,9 @@ def _request_log_verdicts(ttl_ms: int | None, lag_ms: int = 0) -> str:
     return f"""
 WITH RECURSIVE {CLEAN_REQUESTS},
 counting AS (
-  SELECT txn_id, min(ts_ms) AS c, arg_min(uid, (ts_ms, uid)) AS cuid,
-         arg_min_null(writes, (ts_ms, uid, request_uid IS NOT NULL, coalesce(request_uid, ''),
-                          writes IS NOT NULL, writes)) AS w
-  FROM named WHERE type = 'COMMIT' GROUP BY txn_id),
+  SELECT txn_id, any_value(ts_ms) AS c, any_value(uid) AS cuid, flatten(list(coalesce(writes, []))) AS w
+  FROM (SELECT *, rank() OVER (PARTITION BY txn_id ORDER BY ts_ms, uid) AS place FROM named WHERE type = 'COMMIT')
+  WHERE place = 1 GROUP BY txn_id),
 gathered AS (
   SELECT k.txn_id, k.c, k.cuid,
          coalesce(flatten(list(list_transform(n.read_keys, lambda x: {{'key': x, 'r': n.ts_ms}}))

@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -79,9 +80,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
 class Materializer:
     """Cuts lineage with a reliable checkpoint below ``spark.checkpoint.dir``.
 
-    The plan is persisted first, so the checkpoint writes the computed rows instead
-    of computing them a second time, and the cached copy is dropped once the
-    checkpoint holds them.  A checkpointed copy survives the loss of executors.
+    A checkpointed copy survives the loss of executors.  Spark deletes it once nothing refers to
+    it any more, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -90,7 +90,4 @@ class Materializer:
         ensure_checkpoint_dir(spark)
 
     def __call__(self, df):
-        cached = df.persist()
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
+        return df.checkpoint()
