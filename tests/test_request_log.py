@@ -5,6 +5,9 @@ from __future__ import annotations
 from txnflow import schemas
 from txnflow.operators.requests import assign_txn_ids, gather_transactions
 from txnflow.plans import request_log as rl
+from txnflow.plans.undo import undo_client_commits
+from txnflow.sources import tables
+from txnflow.sources.requests import read_requests
 
 H = ("h", 1)
 
@@ -40,3 +43,49 @@ def test_tied_first_commits_write_the_keys_of_all(spark):
         "c1": (200, None), "c2": (200, None), "c3": (412, "stale_read"), "c4": (412, "stale_read"), "c5": (412, "duplicate_commit"),
     }
     assert {(r.key, r.amount) for r in rl.history_of(lv).collect()} == {("a", 3.0), ("b", 2.0)}
+
+
+def test_responses_lie_by_endpoint_and_a_rerun_replaces_them(spark, tmp_path):
+    kv = "array<struct<key:string,value:double>>"
+    schema = f"endpoint string, request_uid string, txn_id string, status int, key_values {kv}"
+    rows = [("a:1", f"r{i}", "t", 0, []) for i in range(50)] + [("b:2", "x", "t", 200, [("k", 1.0)])]
+    for repeat in (rows, rows[:50], rows):
+        counts = rl.write_responses(spark.createDataFrame(repeat, schema), str(tmp_path)).collect()
+        assert {r.endpoint: r.responses for r in counts} == {"a:1": 50} | ({"b:2": 1} if len(repeat) > 50 else {})
+    (folder,) = tmp_path.glob("endpoint=b*")
+    assert [tuple(r) for r in spark.read.schema(schema).parquet(str(folder)).select("request_uid", "status").collect()] == [("x", 200)]
+
+
+def undone(log, bad):
+    """The rule taken literally.  log: (txn, reads, writes, client) of accepted transactions in order."""
+    last, out = {}, {}
+    for txn, reads, writes, client in log:
+        out[txn] = client == bad or any(out.get(last.get(k), False) for k in reads)
+        last.update(dict.fromkeys(writes, txn))
+    return {t for t, mark in out.items() if mark}
+
+
+def test_undo_follows_what_was_read(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    accounts, bad = tables.read_accounts(spark, base), "gw.ledger.example:7443"
+    lv = rl.judge_request_log(read_requests(spark, base))
+    got = undo_client_commits(lv, accounts, bad, slice_rows=60)
+    clients = {(r.txn_id, r.uid, r.ts_ms): f"{r.response_host}:{r.response_port}" for r in lv.assigned.where("type = 'COMMIT'").collect()}
+    accepted = {r.txn_id for r in rl.accepted_commits(lv).collect()}
+    txns = sorted((r for r in lv.gathered.collect() if r.txn_id in accepted), key=lambda r: (r.commit_ms, r.txn_id))
+    log = [(r.txn_id, [k.key for k in r.reads], [w.key for w in r.writes], clients[r.txn_id, r.commit_uid, r.commit_ms]) for r in txns]
+    gone = undone(log, bad)
+    assert {r.txn_id for r in got.transactions.collect()} == gone
+    assert len([t for t in log if t[3] == bad]) < len(gone) < len(log)
+    seeded = {r.key: (r.amount, r.version) for r in accounts.collect()}
+    store, sound, writers, count = dict(seeded), dict(seeded), {}, {}
+    for r in txns:
+        for w in r.writes:
+            store[w.key], writers[w.key] = (w.value, r.commit_ms), r.txn_id
+            count[w.key] = count.get(w.key, 0) + (r.txn_id in gone)
+            if r.txn_id not in gone:
+                sound[w.key] = (w.value, r.commit_ms)
+    expected = {(k, *store[k], *sound.get(k, (None, None)), count[k]) for k, t in writers.items() if t in gone}
+    assert {tuple(r) for r in got.keys.collect()} == expected
+    assert {r.key: (r.amount, r.version) for r in got.accounts.collect()} == sound
+    assert undo_client_commits(lv, accounts, "nobody:1").keys.collect() == []

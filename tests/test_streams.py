@@ -7,14 +7,18 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from txnflow import schemas
 from txnflow.plans import queries
+from txnflow.plans import request_log as rl
+from txnflow.sources import requests as sources
 from txnflow.sources import tables
 from txnflow.streaming import attempts as sa
 from txnflow.streaming import pipeline as sp
 from txnflow.streaming import requests as sr
+from txnflow.streaming import responses as sr2
 from txnflow.streaming import transactions as tx
 from txnflow.session import work_dir
 
@@ -74,6 +78,8 @@ def test_gather_stream_equals_batch_after_restart(spark, data_dir):
     run = tx.gather_stream(spark, folder, out, flush=True)
     state = json.loads(run.progress[-1].json)["stateOperators"][0]
     assert state["numRowsTotal"] <= 1, "only the heartbeat may stay in the state"
+    late = spark.read.parquet(f"{out}/late_rows").agg(F.count("*"), F.sum("dropped_by_watermark")).first()
+    assert tuple(late) == (2, 0)
     same(tx.gathered_output(spark, out), queries.gather_transactions(spark, base))
 
 
@@ -112,6 +118,66 @@ def test_second_commit_long_after_the_first_is_a_duplicate(spark):
     assert {r.key: r.amount for r in sp.store_output(spark, out, accounts).collect()} == {"k": 1.0}
 
 
+def test_commit_long_after_its_reads(spark):
+    # requests made up for the test: t1 commits 30 hours after its READ, t3 soon after
+    hour = 3_600_000
+    requests = [
+        (1, "a", "h", 1, "t1", "READ", ["k"], None, hour),
+        (2, "b", "h", 1, "t2", "READ", ["j"], None, 20 * hour),
+        (3, "c", "h", 1, "t3", "READ", ["k"], None, 30 * hour),
+        (4, "d", "h", 1, "t1", "COMMIT", None, [("k", 1.0)], 31 * hour),
+        (5, "e", "h", 1, "t3", "COMMIT", None, [("k", 2.0)], 31 * hour + 1),
+    ]
+    clean = spark.createDataFrame(requests, schemas.REQUESTS)
+    for ttl in (None, 2 * hour):
+        folder, out = tempfile.mkdtemp(prefix="long-open-", dir="/tmp"), work_dir(spark, "t-long-open")
+        for i, rows in enumerate([requests[:2], requests[2:3], requests[3:]]):
+            feed(folder, spark.createDataFrame(rows, schemas.REQUESTS), i)
+            sp.process_request_stream(spark, folder, None, out, flush=i == 2, ttl_ms=ttl)
+        got = {(r.request_uid, r.status, r.reason) for r in sp.verdicts_output(spark, out).collect()}
+        assert got == {(r.request_uid, r.status, r.reason) for r in rl.judge_request_log(clean, ttl_ms=ttl).rows.collect()}
+        expired = {r.txn_id for r in spark.read.parquet(f"{out}/expired").collect()} if ttl else set()
+        assert expired == ({"t1", "t2"} if ttl == 2 * hour else set())
+        assert ("d", 412, "expired") in got if ttl == 2 * hour else ("d", 200, None) in got
+
+
+def test_stream_with_ttl_equals_batch_after_restart(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    folder, pieces = split_files(spark, base, "busy_requests", schemas.REQUESTS, "ts_ms", parts=4)
+    for ttl in (3_600_000, 5_000):
+        out = work_dir(spark, "t-ttl")
+        for i, part in enumerate([pieces[:2], pieces[2:]]):
+            if ttl == 3_600_000:
+                for j, piece in enumerate(part):
+                    feed(folder, piece, 2 * i + j)
+            sp.process_request_stream(spark, folder, None, out, flush=i == 1, ttl_ms=ttl)
+        clean = sources.read_requests(spark, base, "busy_requests")
+        same(sp.verdicts_output(spark, out), rl.judge_request_log(clean, ttl_ms=ttl).rows.drop("assigned_txn_id"))
+
+
+@pytest.mark.parametrize("first", ["requests", "received_responses"])
+def test_matched_streams_equal_batch(spark, data_dir, first):
+    base = f"{data_dir}/odd"
+    tables_ = {"requests": (schemas.REQUESTS, "ts_ms"), "received_responses": (schemas.RECEIVED_RESPONSES, "arrival_ms")}
+    cut = {name: split_files(spark, base, name, *how, parts=3) for name, how in tables_.items()}
+    out = work_dir(spark, "t-matches")
+    folders = [cut[name][0] for name in tables_]
+    # one stream runs ahead of the other, which has an empty file first
+    (other,) = set(tables_) - {first}
+    feed(cut[other][0], cut[other][1][0].limit(0), 9)
+    for i, piece in enumerate(cut[first][1][:2]):
+        feed(cut[first][0], piece, i)
+    assert sr2.match_responses_stream(spark, *folders, out).dropped_by_watermark == 0
+    for i, piece in enumerate(cut[other][1]):
+        feed(cut[other][0], piece, i)
+    sr2.match_responses_stream(spark, *folders, out)
+    feed(cut[first][0], cut[first][1][2], 2)
+    run = sr2.match_responses_stream(spark, *folders, out, flush=True)
+    assert run.dropped_by_watermark == 0
+    assert json.loads(run.progress[-1].json)["stateOperators"][0]["numRowsTotal"] <= 1
+    same(sr2.matches_output(spark, out), queries.match_responses(spark, base))
+
+
 def test_attempt_streams_equal_batch(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     folder, pieces = split_files(spark, base, "attempts", schemas.ATTEMPTS, "end_ms", parts=3)

@@ -54,6 +54,25 @@ def match_responses(requests: DataFrame, received: DataFrame, timeout_ms: int =
     )
 
 
+def audit_client_verdicts(verdicts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Verdicts that the client was told wrongly, or not at all.
+
+    ``verdicts`` has one row per COMMIT, ``matches`` is the result of ``match_responses``.  A
+    ``false_accept`` was told 200 but is rejected, a ``false_reject`` the other way round, and an
+    ``unconfirmed`` commit took effect without the client hearing of it, so it will be repeated.
+    """
+    told = matches.select("request_uid", F.col("sent_ms").alias("commit_ms"), F.col("status").alias("told"))
+    rows = verdicts.filter(non_empty("request_uid")).join(told, ["request_uid", "commit_ms"], "left")
+    ok = F.col("status") == schemas.STATUS_OK
+    finding = (
+        F.when(~ok & (F.col("told") == schemas.STATUS_OK), "false_accept")
+        .when(ok & F.col("told").isNull(), "unconfirmed")
+        .when(ok & (F.col("told") != schemas.STATUS_OK), "false_reject")
+    )
+    rows = rows.withColumn("finding", finding).filter(F.col("finding").isNotNull())
+    return rows.select("txn_id", "uid", "request_uid", "commit_ms", "status", "reason", "told", "finding")
+
+
 def orphan_responses(requests: DataFrame, received: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS) -> DataFrame:
     """Received rows that matched no request, as ``unknown``, ``repeat`` or ``late``."""
     matches = match_responses(requests, received, timeout_ms)

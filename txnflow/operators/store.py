@@ -17,6 +17,7 @@ from txnflow.functions.prefix import latest_before, running
 # Candidate priority on equal versions: a logged write beats the snapshot row.
 SNAPSHOT = 0
 LOGGED = 1
+DEFAULT_KEEP_MS = 3_600_000
 
 
 def last_writes(applied: DataFrame) -> DataFrame:
@@ -40,6 +41,45 @@ def audit_versions(applied: DataFrame) -> DataFrame:
     )
 
 
+def compact_write_log(applied: DataFrame, keep_ms: int = DEFAULT_KEEP_MS) -> DataFrame:
+    """Drop writes that nobody can see who reads at ``keep_ms`` before the last version or later.
+
+    Kept are all writes after that horizon and, of each key, the one it holds at the horizon:
+    the greatest version, and of equal ones the greatest ``seq``.  Exact repeats count once.
+    Balances from the horizon on, and the last-write index, are those of the full log.
+    """
+    newest = applied.agg(F.max("version")).first()[0]
+    if newest is None:
+        return applied
+    horizon = newest - keep_ms
+    names = applied.columns
+    seen = F.max(F.struct("version", "seq", *[c for c in names if c not in ("version", "seq", "key")])).alias("w")
+    held = applied.filter(F.col("version") <= horizon).groupBy("key").agg(seen).select("key", "w.*").select(*names)
+    return applied.filter(F.col("version") > horizon).distinct().unionByName(held)
+
+
+def trace_total_drift(accounts: DataFrame, applied: DataFrame, tolerance: float = 1e-4, **options) -> DataFrame:
+    """Transactions of the write log that changed the total of all balances.
+
+    Writes reach the store in order of ``seq``, and take effect unless the store holds a later
+    version of the key.  ``total_after`` is the total of all balances right after a transaction's
+    last write.  ``options`` are those of ``running``, which cuts the log into chunks for the total.
+    """
+    writes = applied.distinct()
+    held = F.struct("version", "seq", "amount")
+    # a seeded row is as good as a write before all others
+    first = accounts.select(F.lit(schemas.ABSENT).alias("seq"), "key", "amount", "version", F.lit(None).cast("string").alias("txn_id"))
+    log = running(writes.unionByName(first), "key", ["seq"], "seq", held, "before", how="max", include_current=False, **options)
+    effect = F.col("before").isNull() | (F.col("version") >= F.col("before.version"))
+    change = F.when(effect, F.col("amount") - F.coalesce("before.amount", F.lit(0.0))).otherwise(0.0)
+    log = log.select("seq", "txn_id", change.alias("change"), F.lit("all").alias("log"))
+    total = running(log, "log", ["seq"], "seq", F.col("change"), "total", **options)
+    per_txn = total.filter(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.sum("change").alias("net_change"), F.max_by("total", "seq").alias("total_after")
+    )
+    return per_txn.filter(F.abs("net_change") > tolerance)
+
+
 def _candidates(accounts: DataFrame, applied: DataFrame) -> DataFrame:
     snap = accounts.select(
         "key",

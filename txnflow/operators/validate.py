@@ -14,13 +14,8 @@ all surely pass.  Settled transactions leave the working set: rejected ones move
 nothing, and accepted ones live on as the lower bound of the rows behind them.
 
 A chain of transactions that each depend on the one before settles one link a round.
-As soon as a round settles less than half of what was open, the rest is therefore cut
-into slices of commit time, all judged at the same time.  Inside a slice, transactions
-are judged one after the other.  Across slices, each starts from the last accepted
-writes that earlier ones are thought to leave behind, and only slices for which those
-turn out to be others are judged again.  Verdicts soon stop depending on what was far
-before them, so a few repeats are enough.  The first slice that is judged again is
-always right afterwards, so the repeats end even for a chain without any gap.
+As soon as a round settles less than half of what was open, the rest is therefore judged
+in slices of commit time, all at once, as ``txnflow.functions.slices`` describes.
 
 Each round is two exchanges: one by key and one by transaction.  Keys that carry more
 than ``hot_key_rows`` accesses are split into chunks of about ``chunk_rows`` rows, and
@@ -48,6 +43,7 @@ from pyspark.sql import functions as F
 
 from txnflow import schemas
 from txnflow.functions.prefix import hot_key_chunks, running, with_chunks
+from txnflow.functions.slices import judge_in_slices
 from txnflow.session import Materializer, ensure_checkpoint_dir
 
 READ_TIME = "read_time"
@@ -56,7 +52,6 @@ VERSION = "version"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 250_000
 DEFAULT_SLICE_ROWS = 20_000
-JOINED_SLICES = 32
 
 
 @dataclass
@@ -150,8 +145,7 @@ STATE_COLUMNS = ["txn_id", "commit_ms", "key", "chunk", "is_hot", "is_read", "is
 
 
 def _judge_in_order(mode: str):
-    """Judge one slice of commit time, transaction by transaction.  ``low`` is the last write
-    of each key from before the slice."""
+    """Judge one slice of commit time, transaction by transaction."""
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["commit_ms", "txn_id"], kind="stable")
@@ -169,7 +163,7 @@ def _judge_in_order(mode: str):
 
 
 def _passes(row, last: int | None, mode: str) -> bool:
-    known = [int(x) for x in (row.low, last) if x is not None and x == x]
+    known = [int(x) for x in (row.low, row.incoming, last) if x is not None and x == x]
     if not known:
         return True
     latest = max(known)
@@ -181,42 +175,13 @@ def _passes(row, last: int | None, mode: str) -> bool:
 
 
 def _judge_slices(state: DataFrame, rows: int, mode: str, slice_rows: int, keep: Materializer) -> tuple[DataFrame, int]:
-    """Judge the rest in slices of commit time of about ``slice_rows`` accesses, all at once, and
-    repeat those whose incoming last writes changed.  Returns the verdicts and the repeats.
-
-    With each repeat, two neighbouring slices become one, up to ``JOINED_SLICES``, so a decision
-    that travels far crosses few borders."""
+    """Judge the rest in slices.  Returns the new verdicts and how often slices were repeated."""
     kind = state.schema["txn_id"].dataType.simpleString()
     result = f"slice int, txn_id {kind}, key string, commit_ms bigint, is_write boolean, done boolean, verdict boolean"
-    # a range partition is a slice; equal commit times stay together
-    sliced = keep(state.repartitionByRange(-(-rows // slice_rows), "commit_ms").withColumn("slice", F.spark_partition_id()))
-    judged = sliced.select("slice", "txn_id", "key", "commit_ms", "is_write", "done", F.col("done").alias("verdict"))
-    width, assumed, repeats = 1, None, 0
-
-    def stretch() -> Column:
-        return F.floor(F.col("slice") / width).alias("stretch")
-
-    def incoming() -> DataFrame:
-        left = judged.groupBy(stretch(), "key").agg(F.max(F.when(F.col("is_write") & F.col("verdict"), F.col("commit_ms"))).alias("left"))
-        earlier = Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-        return keep(left.select("stretch", "key", F.max("left").over(earlier).alias("incoming")))
-
-    while True:
-        found = incoming()
-        again, others = sliced, None
-        if assumed is not None:
-            both = found.join(assumed.withColumnRenamed("incoming", "was"), ["stretch", "key"])
-            changed = [r.stretch for r in both.where(~F.col("incoming").eqNullSafe(F.col("was"))).select("stretch").distinct().collect()]
-            if not changed:
-                return judged.where("not done").select("txn_id", "verdict"), repeats
-            if width < JOINED_SLICES:
-                width, changed = 2 * width, sorted({c // 2 for c in changed})
-                found = incoming()
-            again, others = sliced.where(stretch().isin(changed)), judged.where(~stretch().isin(changed))
-        again = again.withColumn("stretch", stretch()).join(found, ["stretch", "key"]).withColumn("low", F.greatest("low", "incoming"))
-        now = again.drop("incoming", "chunk", "is_hot").groupBy("stretch").applyInPandas(_judge_in_order(mode), result)
-        judged = keep(now if others is None else others.unionByName(now))
-        assumed, repeats = found, repeats + 1
+    left = F.max(F.when(F.col("is_write") & F.col("verdict"), F.col("commit_ms")))
+    state = state.drop("chunk", "is_hot")
+    judged, repeats = judge_in_slices(state, rows, slice_rows, _judge_in_order(mode), result, left, {"verdict": F.col("done")}, keep)
+    return judged.where("not done").select("txn_id", "verdict"), repeats
 
 
 def _decide(accesses: DataFrame, mode: str, has_hot: bool, slice_rows: int, keep: Materializer) -> tuple[DataFrame, int]:

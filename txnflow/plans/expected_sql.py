@@ -159,6 +159,29 @@ SELECT key, arg_max(amount, (version, prio, seq)) AS amount, max(version) AS ver
 FROM candidates WHERE version <= 1772420400000 GROUP BY key
 """
 
+COMPACT_WRITE_LOG = """
+WITH d AS (SELECT DISTINCT * FROM applied_writes),
+h AS (SELECT max(version) - 3600000 AS horizon FROM d),
+r AS (SELECT d.*, row_number() OVER (PARTITION BY key, version > horizon ORDER BY version DESC, seq DESC) AS place, version > horizon AS recent
+      FROM d, h)
+SELECT seq, key, amount, version, txn_id FROM r WHERE recent OR place = 1
+"""
+
+TRACE_TOTAL_DRIFT = """
+WITH d AS (SELECT DISTINCT * FROM applied_writes),
+log AS (
+  SELECT seq, key, amount, version, txn_id FROM d
+  UNION ALL SELECT -1, key, amount, version, NULL FROM accounts),
+x AS (
+  SELECT *, max({'v': version, 's': seq, 'a': amount})
+              OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS b
+  FROM log),
+c AS (SELECT seq, txn_id, CASE WHEN b IS NULL THEN amount WHEN version >= b.v THEN amount - b.a ELSE 0.0 END AS change FROM x),
+t AS (SELECT *, sum(change) OVER (ORDER BY seq RANGE UNBOUNDED PRECEDING) AS total FROM c)
+SELECT txn_id, min(seq) AS first_seq, max(seq) AS last_seq, sum(change) AS net_change, arg_max(total, seq) AS total_after
+FROM t WHERE txn_id IS NOT NULL GROUP BY txn_id HAVING abs(sum(change)) > 1e-4
+"""
+
 CONSISTENCY_AUDIT = """
 SELECT coalesce(sum(amount), 0.0) AS total_amount, count(*) AS row_count,
        abs(coalesce(sum(amount), 0.0) - 0.0) <= 1e-4 AS balanced
@@ -431,8 +454,18 @@ WHERE c.type = 'COMMIT'
 
 VALIDATE_REQUEST_LOG = _request_log_verdicts(None)
 VALIDATE_WITH_TTL = _request_log_verdicts(3_600_000)
+VALIDATE_STREAM_WITH_TTL = VALIDATE_WITH_TTL.replace("FROM requests", "FROM busy_requests")
 VALIDATE_REQUEST_LOG_LAGGED = _request_log_verdicts(None, 100).replace("FROM requests", "FROM busy_requests")
 
+AUDIT_CLIENT_VERDICTS = f"""
+WITH v AS ({VALIDATE_REQUEST_LOG}), m AS ({MATCH_RESPONSES}),
+x AS (SELECT v.*, m.status AS told FROM v LEFT JOIN m ON m.request_uid = v.request_uid AND m.sent_ms = v.commit_ms
+      WHERE v.request_uid <> ''),
+f AS (SELECT *, CASE WHEN status = 412 AND told = 200 THEN 'false_accept' WHEN status = 200 AND told IS NULL THEN 'unconfirmed'
+                     WHEN status = 200 AND told <> 200 THEN 'false_reject' END AS finding FROM x)
+SELECT * FROM f WHERE finding IS NOT NULL
+"""
+
 REJECTION_REASONS = f"""
 WITH v AS ({VALIDATE_REQUEST_LOG})
 SELECT status, coalesce(reason, 'accepted') AS reason, count(*) AS commits,

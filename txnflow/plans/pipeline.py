@@ -29,7 +29,7 @@ class RunOutputs:
 def process_requests(raw_requests: DataFrame, accounts: DataFrame, out_dir: str) -> RunOutputs:
     """Validate the log's commits, apply accepted writes to ``accounts`` and answer
     requests; write ``quarantine``, ``verdicts``, ``accounts`` and ``responses``
-    (clustered by endpoint) below ``out_dir``."""
+    (a folder per endpoint) below ``out_dir``."""
     spark = raw_requests.sparkSession
     base = out_dir.rstrip("/")
     src.write_quarantine(raw_requests, f"{base}/quarantine")
@@ -42,7 +42,7 @@ def process_requests(raw_requests: DataFrame, accounts: DataFrame, out_dir: str)
     return RunOutputs(
         verdicts=verdicts,
         accounts=spark.read.parquet(f"{base}/accounts"),
-        responses=spark.read.parquet(f"{base}/responses"),
+        responses=spark.read.schema(responses.schema).parquet(f"{base}/responses"),
         quarantine=spark.read.parquet(f"{base}/quarantine"),
     )
 

@@ -24,6 +24,7 @@ from txnflow.sources import tables
 AS_OF_MS = 1772409600000 + 3 * 3_600_000  # three hours into the traffic
 TIMEOUT_MS = 20_000
 PUBLISH_LAG_MS = 100
+FAULTY_CLIENT = "gw.ledger.example:7443"
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,10 +164,24 @@ def build_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return rl.build_responses(lv, rl.merged_requests(lv, _accounts(spark, base_dir)))
 
 
-def write_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+def write_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number of responses written for each endpoint, below ``out_dir`` or a new folder."""
     lv = _judged(spark, base_dir)
     responses = rl.build_responses(lv, rl.merged_requests(lv, _accounts(spark, base_dir)))
-    return rl.write_responses(responses, work_dir(spark, "responses"))
+    return rl.write_responses(responses, out_dir or work_dir(spark, "responses"))
+
+
+def undo_client_commits(spark: SparkSession, base_dir: str, endpoint: str = FAULTY_CLIENT) -> DataFrame:
+    """Accounts that go back to an earlier balance when the commits of one client are undone.
+
+    The undone transactions and the restored account store are written to storage."""
+    from txnflow.plans.undo import undo_client_commits as undo
+
+    found = undo(_judged(spark, base_dir), _accounts(spark, base_dir), endpoint)
+    out = work_dir(spark, "undo_client_commits")
+    found.transactions.write.parquet(f"{out}/undone")
+    found.accounts.write.parquet(f"{out}/accounts")
+    return found.keys
 
 
 def process_request_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,6 +208,18 @@ def apply_write_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def compact_write_log(spark: SparkSession, base_dir: str, keep_ms: int = store.DEFAULT_KEEP_MS) -> DataFrame:
+    """The store's write log without writes that no read of the last hour can see."""
+    out = work_dir(spark, "compact_write_log")
+    store.compact_write_log(tables.read_applied_writes(spark, base_dir), keep_ms).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def trace_total_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions that changed the total of all balances, which transfers never do."""
+    return store.trace_total_drift(tables.read_table(spark, base_dir, "accounts"), tables.read_applied_writes(spark, base_dir))
+
+
 def account_balances_asof(spark: SparkSession, base_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:
     return store.account_balances_asof(
         tables.read_table(spark, base_dir, "accounts"), tables.read_applied_writes(spark, base_dir), as_of_ms
@@ -346,6 +373,13 @@ def match_responses(spark: SparkSession, base_dir: str, timeout_ms: int = TIMEOU
     return match(_clean(spark, base_dir), tables.read_received_responses(spark, base_dir), timeout_ms)
 
 
+def audit_client_verdicts(spark: SparkSession, base_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """COMMITs whose client was told something else than the commit rule decides, or nothing."""
+    from txnflow.operators.responses import audit_client_verdicts as audit
+
+    return audit(validate_request_log(spark, base_dir), match_responses(spark, base_dir, timeout_ms))
+
+
 def orphan_responses(spark: SparkSession, base_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     from txnflow.operators.responses import orphan_responses as orphans
 
@@ -410,6 +444,36 @@ def process_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return sp.store_output(spark, out, accounts)
 
 
+def stream_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The responses that the request stream stored by the end of its input."""
+    from txnflow.streaming import pipeline as sp
+
+    out = work_dir(spark, "stream_responses")
+    sp.process_request_stream(
+        spark, tables.table_path(base_dir, "requests"), _accounts(spark, base_dir), out, flush=True
+    )
+    return sp.responses_output(spark, out)
+
+
+def validate_stream_with_ttl(spark: SparkSession, base_dir: str, ttl_ms: int = rl.DEFAULT_TTL_MS) -> DataFrame:
+    """Verdicts of a busy request stream that gives up transactions left open for ``ttl_ms``."""
+    from txnflow.streaming import pipeline as sp
+
+    out = work_dir(spark, "validate_stream_with_ttl")
+    sp.process_request_stream(spark, tables.table_path(base_dir, "busy_requests"), None, out, flush=True, ttl_ms=ttl_ms)
+    return sp.verdicts_output(spark, out)
+
+
+def match_responses_stream(spark: SparkSession, base_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """Requests and responses, read as streams and paired as ``match_responses`` does."""
+    from txnflow.streaming import responses as rs
+
+    out = work_dir(spark, "match_responses_stream")
+    sources = [tables.table_path(base_dir, name) for name in ("requests", "received_responses")]
+    rs.match_responses_stream(spark, *sources, out, timeout_ms=timeout_ms, flush=True)
+    return rs.matches_output(spark, out)
+
+
 def stream_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The verdicts that the request stream stored by the end of its input."""
     from txnflow.streaming import pipeline as sp

@@ -287,9 +287,10 @@ def build_responses(lv: LogVerdicts, merged: DataFrame) -> DataFrame:
 
 
 def write_responses(responses: DataFrame, path: str) -> DataFrame:
-    """Write responses clustered by endpoint (one exchange on ``endpoint``, each
-    endpoint's rows together in one file), replacing what a previous run wrote; returns
-    the count per endpoint."""
-    responses.repartition("endpoint").sortWithinPartitions("endpoint").write.mode("overwrite").parquet(path)
-    written = responses.sparkSession.read.parquet(path)
+    """Write responses in one folder per endpoint, replacing what a previous run wrote; returns
+    the count per endpoint.
+
+    Adaptive execution splits an endpoint with very many responses over several files."""
+    responses.hint("rebalance", "endpoint").write.mode("overwrite").partitionBy("endpoint").parquet(path)
+    written = responses.sparkSession.read.schema(responses.schema).parquet(path)
     return written.groupBy("endpoint").agg(F.count(F.lit(1)).alias("responses"))

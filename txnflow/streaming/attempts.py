@@ -119,7 +119,8 @@ def _sample_transfer(
         done = False
     watermark = state.getCurrentWatermarkMs()
     if state.hasTimedOut:
-        if done:
+        # decided, or without a success and any further attempt for a day
+        if done or ok_end is None:
             state.remove()
             return
     else:

@@ -18,7 +18,8 @@ store is the snapshot with ``history`` applied.
 
 Every ``COMPACT_EVERY`` batches, ``carried`` gets the last write of all keys anew, so a
 batch reads one such copy and a bounded number of small ones, however long the stream
-has run.  Only the ids in ``verdicts`` are looked through whole, for second COMMITs.
+has run.  Only the ids in ``verdicts`` are looked through whole, for second COMMITs, and
+those in ``expired``, for COMMITs of transactions that were given up.
 """
 
 from __future__ import annotations
@@ -98,17 +99,35 @@ def _judged_before(spark: SparkSession, base: str, txns: DataFrame, batch_id: in
     return verdicts.select("txn_id").join(txns.select("txn_id"), "txn_id").distinct()
 
 
-def _batch(spark: SparkSession, base: str, accounts: DataFrame, batch: DataFrame, batch_id: int) -> None:
+def _with_expiry(spark: SparkSession, base: str, txns: DataFrame, ttl_ms: int, batch_id: int) -> DataFrame:
+    """Set ``forced_reason`` on transactions whose COMMIT came more than ``ttl_ms`` after their
+    first READ.  Of those that an earlier batch gave up, only the id is left."""
+    late = F.col("commit_ms") - F.col("first_read_ms") > ttl_ms
+    if batch_id:
+        given_up = spark.read.parquet(f"{base}/expired").filter(F.col("batch_id") < batch_id)
+        given_up = given_up.select("txn_id").join(txns.select("txn_id"), "txn_id").distinct().withColumn("_given_up", F.lit(True))
+        txns, late = txns.join(given_up, "txn_id", "left"), late | F.col("_given_up")
+    return txns.withColumn("forced_reason", F.when(late, F.lit(schemas.EXPIRED)))
+
+
+def _batch(spark: SparkSession, base: str, accounts: DataFrame | None, batch: DataFrame, batch_id: int, ttl_ms: int | None = None) -> None:
     batch = batch.persist()
     earlier = _carried_into(spark, base, batch_id).persist()
     last_write = earlier.select("key", F.col("version").alias("last_write"))
-    txns = parse_transactions(batch).persist()
+    txns = parse_transactions(batch, with_first_read=True)
+    if ttl_ms is None:
+        txns = txns.withColumn("forced_reason", F.lit(None).cast("string"))
+    else:
+        txns = _with_expiry(spark, base, txns, ttl_ms, batch_id)
+        write_batch(batch.filter(F.col("kind") == "expired").select("txn_id", F.col("ts_ms").alias("first_read_ms")), base, "expired", batch_id)
+    txns = txns.persist()
     v = validate(
         txns.join(_judged_before(spark, base, txns, batch_id), "txn_id", "left_anti").select(
             "txn_id",
             "commit_ms",
             F.transform("reads", lambda r: F.struct(r["key"].alias("key"), r["read_ms"].alias("at"))).alias("reads"),
             "writes",
+            "forced_reason",
         ),
         mode=READ_TIME,
         initial_last_write=last_write,
@@ -154,6 +173,14 @@ def _batch(spark: SparkSession, base: str, accounts: DataFrame, batch: DataFrame
     known = earlier.unionByName(written)
     write_batch(_latest(known if batch_id % COMPACT_EVERY == 0 else written), base, "carried", batch_id)
     # 3. responses
+    if accounts is not None:
+        _respond(base, accounts, batch, known, all_commits, batch_id)
+    for held in (all_commits, txns, earlier, batch):
+        held.unpersist()
+
+
+def _respond(base: str, accounts: DataFrame, batch: DataFrame, known: DataFrame, all_commits: DataFrame, batch_id: int) -> None:
+    """Answer the READs of a batch from the writes ``known`` so far, and its COMMITs."""
     reads = batch.filter((F.col("kind") == "read") & non_empty("request_uid")).select(
         "txn_id",
         "request_uid",
@@ -182,33 +209,36 @@ def _batch(spark: SparkSession, base: str, accounts: DataFrame, batch: DataFrame
         F.coalesce(F.col("writes"), F.array().cast(WRITES_TYPE)).alias("key_values"),
     )
     write_batch(read_resp.unionByName(commit_resp), base, "responses", batch_id)
-    for held in (all_commits, txns, earlier, batch):
-        held.unpersist()
 
 
 def process_request_stream(
     spark: SparkSession,
     source: str,
-    accounts: DataFrame,
+    accounts: DataFrame | None,
     out_dir: str,
     delay_ms: int = DEFAULT_DELAY_MS,
     max_files_per_trigger: int = 1,
     flush: bool = False,
+    ttl_ms: int | None = None,
 ) -> StreamRun:
     """Run the dataflow over the request stream of ``source`` starting from ``accounts``;
     outputs ``verdicts``, ``history`` and ``responses`` below ``out_dir``.  A rerun with the
     same ``out_dir`` goes on where the last one stopped.  ``flush`` decides the last
-    commits, at the end of all input."""
+    commits, at the end of all input.
+
+    With ``ttl_ms``, a transaction whose COMMIT comes more than that after its first READ is
+    rejected as expired.  Without ``accounts`` there are no responses."""
     base = out_dir.rstrip("/")
     beat = f"{base}/_heartbeat"
     heartbeat = _heartbeat(spark, beat)
-    accounts = accounts.select("key", "amount", "version")
+    if accounts is not None:
+        accounts = accounts.select("key", "amount", "version")
 
     def build() -> DataFrame:
-        return released_stream(_source(spark, source, beat, max_files_per_trigger), delay_ms)
+        return released_stream(_source(spark, source, beat, max_files_per_trigger), delay_ms, ttl_ms)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _batch(spark, base, accounts, batch, batch_id)
+        _batch(spark, base, accounts, batch, batch_id, ttl_ms)
 
     return run(
         spark, build, sink, f"{base}/_checkpoint", StreamRun(out_dir=base), heartbeat=heartbeat if flush else None

@@ -13,12 +13,14 @@ been consumed, it writes one far-future row into a folder the stream also reads,
 which moves the watermark past everything and releases what is left.  Everything that
 comes later is then late, so this is for the end of all input only; a stream that goes
 on later runs without it.
+
+Every run adds a row to ``<out_dir>/late_rows``: how many batches it had, and how many rows
+came behind the watermark and were dropped.
 """
 
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -38,19 +40,19 @@ class StreamRun:
     progress: list = field(default_factory=list)
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a glob that
     matches only it (file streams list a folder or a pattern, not a plain file)."""
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if "://" in path or not os.path.isfile(local):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not where.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(where):
         return path
-    folder, name = os.path.split(path)
+    folder, name = path.rsplit("/", 1)
     return f"{folder}/[{name[0]}]{name[1:]}"
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
     """A Parquet file stream with a declared schema and bounded intake per trigger."""
-    path = stream_path(path)
+    path = stream_path(spark, path)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -123,4 +125,6 @@ def run(
         heartbeat()
         once()
     run_state.dropped_by_watermark = _dropped(run_state.progress)
+    counts = spark.createDataFrame([(run_state.batches, run_state.dropped_by_watermark)], "batches long, dropped_by_watermark long")
+    counts.coalesce(1).write.mode("append").parquet(f"{run_state.out_dir}/late_rows")
     return run_state

@@ -14,10 +14,13 @@ moves it releases:
 
 Exact repeats are dropped inside the state.  Once released, a transaction's requests
 leave the state, as Spark drops copies behind the watermark by itself.  A small marker
-stays until the watermark is twice the delay past the transaction's last request; one
-that never commits is forgotten ``abandon_ms`` after it.  A COMMIT that comes after
-the marker has gone makes a transaction of its own, which readers of the output
-recognise by its id.
+stays until the watermark is twice the delay past the transaction's last request.  A COMMIT
+that comes after the marker has gone makes a transaction of its own, which readers of the
+output recognise by its id.
+
+A transaction without a COMMIT is held as long as it takes.  Only with a ``ttl_ms`` does it
+expire that long after its first READ: its reads leave the state, and an ``expired`` row
+keeps its id, so that a COMMIT is known to be too late however long afterwards it comes.
 
 Because the watermark releases transactions in commit-time order, every
 micro-batch holds a contiguous slice of commit time.  Judging each slice with the
@@ -38,12 +41,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow import schemas
 from txnflow.functions.columns import endpoint
-from txnflow.operators.requests import assign_txn_ids, reduce_gathered
+from txnflow.operators.requests import assign_txn_ids, counting_commit, reduce_gathered
 from txnflow.sources.requests import invalid_reason
 from txnflow.streaming.runner import HEARTBEAT_MS, StreamRun, file_stream, heartbeat_writer, read_output, run, write_batch
 
 DEFAULT_DELAY_MS = 120_000
-DEFAULT_ABANDON_MS = 24 * 3_600_000
 
 RELEASED = T.StructType(
     [
@@ -70,8 +72,9 @@ STATE = T.StructType(
 ROW_FIELDS = ("type", "uid", "request_uid", "endpoint", "ts_ms", "payload")
 
 
-def _gather_handler(delay_ms: int, abandon_ms: int):
+def _gather_handler(delay_ms: int, ttl_ms: int | None):
     retention_ms = 2 * delay_ms
+    end_of_input = HEARTBEAT_MS - delay_ms - 1
 
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         txn_id = key[0]
@@ -131,8 +134,17 @@ def _gather_handler(delay_ms: int, abandon_ms: int):
         if released:
             rows = [r for r in rows if r[4] >= wm]
         # fixed by the requests themselves, so that the watermark gets there
-        expires = last_ts + (retention_ms if released or minted else abandon_ms)
+        reads = [r for r in rows if r[0] == schemas.READ]
+        open_ = not released and not minted
+        if not open_:
+            expires = last_ts + retention_ms
+        elif ttl_ms is not None and reads:
+            expires = min(r[4] for r in reads) + ttl_ms
+        else:
+            expires = end_of_input
         if not pending and expires < wm:
+            if open_ and reads and wm <= end_of_input:
+                out.append(_released("expired", txn_id, minted, min(reads, key=lambda r: r[4])))
             state.remove()
         else:
             state.update((json.dumps([list(r) for r in rows]), reads_until, released, minted, last_ts))
@@ -157,9 +169,7 @@ def _released(kind: str, txn_id: str, minted: bool, row: tuple) -> dict:
     }
 
 
-def released_stream(
-    stream: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, abandon_ms: int = DEFAULT_ABANDON_MS
-) -> DataFrame:
+def released_stream(stream: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ttl_ms: int | None = None) -> DataFrame:
     """Valid requests of a stream, with ids assigned, through the per-transaction state."""
     valid = stream.select(*schemas.REQUEST_COLUMNS)
     valid = valid.filter(invalid_reason(valid).isNull())
@@ -178,7 +188,7 @@ def released_stream(
         F.timestamp_millis("ts_ms").alias("event_time"),
     ).withWatermark("event_time", f"{delay_ms} milliseconds")
     return rows.groupBy("txn_id").applyInPandasWithState(
-        _gather_handler(delay_ms, abandon_ms), RELEASED, STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _gather_handler(delay_ms, ttl_ms), RELEASED, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -186,7 +196,7 @@ ROWS_TYPE = "array<array<string>>"
 WRITES_TYPE = "array<struct<key:string,value:double>>"
 
 
-def parse_transactions(released: DataFrame) -> DataFrame:
+def parse_transactions(released: DataFrame, with_first_read: bool = False) -> DataFrame:
     """The released transactions as rows of the batch ``gather_transactions`` shape,
     plus their COMMIT rows (``commits``) for the verdict of every COMMIT."""
     txns = released.filter(F.col("kind") == "txn").withColumn("_rows", F.from_json("rows", ROWS_TYPE))
@@ -197,26 +207,15 @@ def parse_transactions(released: DataFrame) -> DataFrame:
     commit_rows = F.transform(
         F.filter("_rows", lambda r: r[0] == F.lit(schemas.COMMIT)),
         lambda r: F.struct(
+            r[4].cast("bigint").alias("ts_ms"),
             r[1].cast("bigint").alias("uid"),
             r[2].alias("request_uid"),
-            r[3].alias("endpoint"),
-            r[4].cast("bigint").alias("ts_ms"),
             F.from_json(r[5], WRITES_TYPE).alias("writes"),
+            r[3].alias("endpoint"),
         ),
     )
-    grouped = txns.select(
-        "txn_id",
-        "minted",
-        F.struct(
-            F.col("ts_ms").alias("ts_ms"),
-            F.col("uid").alias("uid"),
-            F.col("request_uid").alias("request_uid"),
-            F.from_json("payload", WRITES_TYPE).alias("writes"),
-        ).alias("c"),
-        read_rows.alias("read_rows"),
-        commit_rows.alias("commits"),
-    )
-    gathered = reduce_gathered(grouped)
+    grouped = txns.select("txn_id", "minted", read_rows.alias("read_rows"), F.array_sort(commit_rows).alias("commits"))
+    gathered = reduce_gathered(grouped.withColumn("c", counting_commit("commits")), with_first_read)
     return gathered.join(grouped.select("txn_id", "minted", "commits"), "txn_id")
 
 
