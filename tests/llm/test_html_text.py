@@ -18,6 +18,7 @@ PAGES = {
     "</p></div>stray<td>cell": "stray\ncell",
     "plain  text\nonly": "plain text only",
     "": "",
+    "<ul><li><p>a</p><pre>b\n\n c\n</pre><li> <li><br><li><ul><li>in<br>two</ul></ul>": "- a\n\n  b\n\n   c\n- - in\n    two",
     "<blockquote>q<p>r</blockquote>s": "  q\n\n  r\n\ns",
 }
 
@@ -29,7 +30,9 @@ def test_layout(html):
 
 def test_deep_pages_end():
     assert page_text("<b><div>" * 20_000 + "x") == "x"
-    assert page_text("<ul><li>" * 300 + "x").endswith("x")
+    assert page_text("<ul><li>" * 20_000 + "x") == "- " * 20_000 + "x"
+    text = page_text("".join(f"<ul><li>w{i} <blockquote>q" for i in range(20_000)))
+    assert len(text) < 100 * 40_000 and all(f"w{i}" in text for i in range(0, 20_000, 997))
 
 
 def test_all_visible_words_stay(spark, data_dir):

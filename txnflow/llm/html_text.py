@@ -40,23 +40,34 @@ CLOSES = {
 }
 IN_HEAD = set("base link meta title style script template noscript".split())
 WIDEST = 40
+MOST_INDENT = 80
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _LINE = re.compile(r"(?<=\n)(?=[^\n])")
 _STYLE = re.compile(r"(display|visibility)\s*:\s*([a-z-]+)", re.I)
 
 
+@dataclass
+class Part:
+    """Finished content that hangs from a mark: what follows its first line is indented under it.
+
+    The indent is only added when the text is put together, so deep nesting costs no copies."""
+
+    mark: str
+    items: list[str | int | Part]
+
+
 class Flow:
-    """Text under construction: pieces of text, and numbers for line breaks due between them."""
+    """Text under construction: pieces of text, marked parts, and numbers for line breaks due between them."""
 
     def __init__(self) -> None:
-        self.items: list[str | int] = []
+        self.items: list[str | int | Part] = []
         self.rows: list[list[tuple[str, int]]] = []
 
     def text(self, text: str, kept: bool) -> None:
         if not kept:
             text = _SPACE.sub(" ", text)
             last = self.items[-1] if self.items else 1
-            if text[:1] == " " and (isinstance(last, int) or last[-1] in " \n"):
+            if text[:1] == " " and (isinstance(last, int) or isinstance(last, str) and last[-1] in " \n"):
                 text = text[1:]
         if text:
             self.items.append(text)
@@ -67,13 +78,41 @@ class Flow:
         elif self.items:
             self.items.append(breaks)
 
+    def marked(self, mark: str) -> Part | None:
+        """The content as a part, or None if there is none."""
+        items = self.items
+        while items and (isinstance(items[-1], int) or isinstance(items[-1], str) and not items[-1].rstrip(" \n")):
+            items.pop()
+        if items and isinstance(items[-1], str):
+            items[-1] = items[-1].rstrip(" \n")
+        first = next((i for i, x in enumerate(items) if isinstance(x, Part) or isinstance(x, str) and x.strip("\n")), len(items))
+        items = items[first:]
+        if items and isinstance(items[0], str):
+            items[0] = items[0].lstrip("\n")
+        return Part(mark, items) if items else None
+
     def finish(self) -> str:
         out: list[str] = []
-        for item in self.items:
-            if isinstance(item, int):
+        new_line = False
+        around = [(iter(self.items), 0)]
+        while around:
+            items, indent = around[-1]
+            item = next(items, None)
+            if item is None:
+                around.pop()
+            elif isinstance(item, int):
                 out[-1] = out[-1].rstrip(" ")
-                item = "\n" * item
-            out.append(item)
+                out.append("\n" * item)
+                new_line = True
+            else:
+                pad = " " * min(indent, MOST_INDENT)
+                text = item.mark if isinstance(item, Part) else item
+                if new_line and text[0] != "\n":
+                    out.append(pad)
+                out.append(_LINE.sub(pad, text))
+                new_line = text[-1] == "\n"
+                if isinstance(item, Part):
+                    around.append((iter(item.items), indent + len(item.mark)))
         return "".join(out).strip("\n").rstrip(" ")
 
 
@@ -191,22 +230,21 @@ class Page(HTMLParser):
             return
         if not element.shown:
             return
-        text = element.flow.finish()
+        if element.tag in ("li", "blockquote"):
+            mark = "  " if element.tag == "blockquote" else "- "
+            around = next((e for e in reversed(self.stack) if e.tag in ("ul", "ol")), None) if element.tag == "li" else None
+            if around and around.number is not None:
+                mark = f"{around.number}. "
+                around.number += 1
+            text = element.flow.marked(mark)
+        else:
+            text = element.flow.finish()
         if element.tag in CELLS and (table := self._table()):
             table.flow.rows = table.flow.rows or [[]]
             table.flow.rows[-1].append((text, element.wide))
             return
         if element.tag == "table":
             text = "\n".join(x for x in (text, lay_out_table(element.flow.rows)) if x)
-        elif element.tag == "li":
-            around = next((e for e in reversed(self.stack) if e.tag in ("ul", "ol")), None)
-            mark = "- "
-            if around and around.number is not None:
-                mark = f"{around.number}. "
-                around.number += 1
-            text = text and mark + _LINE.sub(" " * len(mark), text)
-        elif element.tag == "blockquote":
-            text = text and "  " + _LINE.sub("  ", text)
         if text:
             parent.flow.space(1 + (element.tag in SPACED))
             parent.flow.items.append(text)
@@ -246,7 +284,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", html_column: str
     """The visible text of every page: its id and ``text``.
 
     Blocks stand on lines of their own, paragraphs and the like with an empty line between;
-    list items are marked and indented, table cells aligned in columns.  What scripts,
+    list items are marked and indented, by ``MOST_INDENT`` at most; table cells are aligned in columns.  What scripts,
     styles, the head, closed details or hidden elements hold is left out.  A null or empty
     page gives an empty text, and text without any tag is returned with its white space
     joined.

@@ -333,11 +333,20 @@ def _cut_cards(words: list[str]) -> list[int] | None:
     Gives the first word of each piece, or None if no cut uses up all words.  Groups of four
     digits look alike, so the chain can't tell where the next number begins; check digits do.
     """
-    cuts: list[list[int] | None] = [[]]
+    fewest: list[int | None] = [0]
+    begin = [0]
     for end in range(1, len(words) + 1):
-        ways = [(cuts[i], i) for i in range(max(0, end - 19), end) if cuts[i] is not None and valid("card", _stripped(" ".join(words[i:end]))[1])]
-        cuts.append(min(([*before, i] for before, i in ways), key=len, default=None))
-    return cuts[-1]
+        ways = [(fewest[i] + 1, i) for i in range(max(0, end - 19), end) if fewest[i] is not None and valid("card", _stripped(" ".join(words[i:end]))[1])]
+        pieces, first = min(ways, default=(None, 0))
+        fewest.append(pieces)
+        begin.append(first)
+    if fewest[-1] is None:
+        return None
+    cuts, at = [], len(words)
+    while at:
+        at = begin[at]
+        cuts.append(at)
+    return cuts[::-1]
 
 
 def tagged_spans(words: Words, labels: np.ndarray, texts: list[str]) -> list[list[tuple[int, str, int]]]:
