@@ -49,8 +49,10 @@ def stream_requests(
         return deduplicated(file_stream(spark, source, schemas.REQUESTS, max_files_per_trigger), delay_ms)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         write_batch(batch.filter(F.col("reason").isNull()).drop("reason"), base, "clean", batch_id)
         write_batch(batch.filter(F.col("reason").isNotNull()).drop("event_time"), base, "quarantine", batch_id)
+        batch.unpersist()
 
     return run(spark, build, sink, f"{base}/_checkpoint", StreamRun(out_dir=base))
 
