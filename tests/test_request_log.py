@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from txnflow import schemas
 from txnflow.operators.requests import assign_txn_ids, gather_transactions
+from txnflow.operators.transfers import replay_transfer_log, requeue_rejected
+from txnflow.plans import queries
 from txnflow.plans import request_log as rl
 from txnflow.plans.undo import undo_client_commits
 from txnflow.sources import tables
@@ -89,3 +93,42 @@ def test_undo_follows_what_was_read(spark, data_dir):
     assert {tuple(r) for r in got.keys.collect()} == expected
     assert {r.key: (r.amount, r.version) for r in got.accounts.collect()} == sound
     assert undo_client_commits(lv, accounts, "nobody:1").keys.collect() == []
+
+
+@pytest.mark.parametrize("lag", [0, 1_800_000, 10**12])
+def test_reads_see_the_store_of_their_time(spark, data_dir, lag):
+    base = f"{data_dir}/odd"
+    written = {}
+    for r in tables.read_table(spark, base, "accounts").collect():
+        written.setdefault(r.key, []).append((r.version, 0, 0, r.amount))
+    for r in tables.read_applied_writes(spark, base).collect():
+        written.setdefault(r.key, []).append((r.version, 1, r.seq, r.amount))
+    got = queries.resolve_reads_asof(spark, base, lag_ms=lag).collect()
+    assert len(got) == queries.normalize_requests(spark, base).where("not is_write").count() > 100
+    for r in got:
+        seen = [w for w in written.get(r.key, []) if w[0] < r.ts_ms - lag]
+        version, _, _, amount = max(seen, default=(schemas.ABSENT, 0, 0, 0.0))
+        assert (r.version, r.amount) == (version, amount)
+
+
+def test_merged_requests_and_account_changes(spark):
+    accounts = spark.createDataFrame([("a", 5.0, 1), ("c", 7.0, 2)], "key string, amount double, version long")
+    log = [*TIED, (8, "r5", "t5", ["c", "a", "new"], 50), (9, "r6", "t6", ["b"], 20)]
+    lv = rl.judge_request_log(requests(spark, log))
+    merged = {r.request_uid: [tuple(e) for e in r.key_values] for r in rl.merge_requests(lv, accounts).collect()}
+    assert len(merged) == len(log)
+    assert merged["r1"] == [("a", 5.0, 1), ("b", 0.0, schemas.ABSENT)] and merged["c2"] == [("b", 2.0, 0), ("a", 3.0, 0)]
+    assert merged["r5"] == [("c", 7.0, 2), ("a", 3.0, 20), ("new", 0.0, schemas.ABSENT)]
+    assert merged["r6"] == [("b", 0.0, schemas.ABSENT)], "a read sees only what was committed before it"
+    changes = {tuple(r) for r in rl.account_changes(lv, accounts).collect()}
+    assert changes == {("a", 5.0, 3.0, 1, 20, 20), ("b", None, 2.0, 1, 20, 20)}
+
+
+def test_rejected_transfers_start_afresh(spark):
+    rows = [("t1", "a", "b", 1.0, 0, 10), ("t2", "a", "c", 2.0, 5, 20), ("t3", "a", "b", 3.0, 11, 30), ("t4", "d", "b", 4.0, 12, 31)]
+    transfers = spark.createDataFrame(rows + rows[1:2], schemas.TRANSFERS)
+    accounts = spark.createDataFrame([("a", 9.0, 1, None)], "key string, amount double, version long, last_write long")
+    got = [requeue_rejected(replay_transfer_log(transfers, accounts)).collect() for _ in range(2)]
+    assert {(r.txn_id, r.source, r.target, r.amount) for r in got[0]} == {("t2", "a", "c", 2.0), ("t4", "d", "b", 4.0)}
+    assert len({r.new_txn_id for r in got[0]} - {r[0] for r in rows}) == len(got[0]) == 2
+    assert sorted(got[0]) == sorted(got[1])
