@@ -79,24 +79,41 @@ def running(
     (chunks are cut on it).  ``include_current=False`` stops one row short.  For
     ``how="sum"`` an empty prefix gives 0; for ``max`` and ``min`` it gives null.
     """
+    hot = hot_key_chunks(df, key, time_col, hot_key_rows, chunk_rows)
+    return running_in_chunks(df, hot, [key], order_by, time_col, value, out, how, include_current)
+
+
+def running_in_chunks(
+    df: DataFrame,
+    hot: DataFrame | None,
+    keys: list[str],
+    order_by: list[str | Column],
+    time_col: str,
+    value: Column,
+    out: str,
+    how: str = "sum",
+    include_current: bool = True,
+) -> DataFrame:
+    """``running`` with chunks that ``hot_key_chunks`` found before, for repeated passes over the
+    same keys.  The first of ``keys`` is the one that was cut; more of them divide its rows further.
+    """
     agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     end = Window.currentRow if include_current else -1
-    hot = hot_key_chunks(df, key, time_col, hot_key_rows, chunk_rows)
-    d = with_chunks(df, key, time_col, hot).withColumn("_v", value)
-    within = Window.partitionBy(key, "_chunk").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
+    d = with_chunks(df, keys[0], time_col, hot).withColumn("_v", value)
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
     d = d.withColumn("_within", agg("_v").over(within))
     if hot is not None:
         per_chunk = (
             d.filter(F.col("_hot"))
-            .groupBy(key, "_chunk")
+            .groupBy(*keys, "_chunk")
             .agg(agg("_v").alias("_m"))
             .withColumn(
                 "_carry",
-                agg("_m").over(Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)),
+                agg("_m").over(Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)),
             )
             .drop("_m")
         )
-        d = d.join(per_chunk, [key, "_chunk"], "left")
+        d = d.join(per_chunk, [*keys, "_chunk"], "left")
     else:
         d = d.withColumn("_carry", F.lit(None).cast(d.schema["_v"].dataType))
     if how == "sum":

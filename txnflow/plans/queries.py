@@ -259,6 +259,10 @@ def check_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     return env.check_writes(tables.read_envelopes(spark, base_dir), lw)
 
 
+def audit_isolation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return env.audit_isolation(tables.read_envelopes(spark, base_dir), tables.read_received_responses(spark, base_dir))
+
+
 # -- transfers -------------------------------------------------------------
 
 
