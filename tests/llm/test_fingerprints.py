@@ -1,11 +1,12 @@
 """Fingerprints of edited texts, and the block tables against all pairs."""
 
+import hashlib
 import random
 
 import numpy as np
 import pyarrow as pa
 
-from txnflow.llm.fingerprints import fingerprint_edits, simhash, with_next_text, within_radius
+from txnflow.llm.fingerprints import count_within_radius, edited_fingerprints, fingerprint_edits, simhash, with_next_text, within_radius
 
 SCHEMA = "doc_id long, text string, part string"
 
@@ -27,6 +28,32 @@ def test_search_finds_all_pairs_within_the_radius(spark):
         assert got == {p for p in pairs if p[2] <= radius}
 
 
+def test_counts_equal_those_of_all_pairs(spark):
+    rng = random.Random(9)
+    centre = rng.getrandbits(64)
+    near = [centre ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for _ in range(300)]
+    values = [*near, *near[:50], *(rng.getrandbits(64) for _ in range(100)), 0, 1, (1 << 64) - 1]
+    signed = np.array(values, np.uint64).view(np.int64).tolist()
+    table = spark.createDataFrame([(v,) for v in [*signed, None]], "fingerprint long")
+    for radius, free, tile in ((3, 1, 4096), (3, 2, 20), (2, 1, 50)):
+        want = {a: sum(0 < ((a ^ b) & (1 << 64) - 1).bit_count() <= radius for b in set(signed)) for a in set(signed)}
+        got = {r.fingerprint: r.near for r in count_within_radius(table, radius, free, tile).collect()}
+        assert got == {a: n for a, n in want.items() if n}
+
+
+def test_table_of_documents(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(300))
+    rows = [(1, text), (2, text), (3, text + " end"), (4, None), (5, "something else entirely"), (6, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in edited_fingerprints(spark, str(tmp_path)).collect()}
+    bits = [int(got[i].fingerprint, 16) for i in range(1, 7)]
+    for i, own in enumerate(bits, 1):
+        assert got[i].n_near == sum(0 < (own ^ b).bit_count() <= 3 for b in set(bits))
+    assert got[1].fingerprint == got[2].fingerprint and got[4].fingerprint == got[6].fingerprint == "0" * 16
+    edited = text[: len(text) - len(text) // 4] + text[: len(text) // 4]
+    assert got[1].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+
+
 def test_each_document_meets_its_successor(spark):
     rng = random.Random(4)
     words = ["alpha", "beta", "gamma", "délta", "epsilon", "ζeta", "eta"]

@@ -21,8 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.llm.arrays import Rolling, find_words, mix, slices
+from txnflow.llm.joins import join_evenly
+from txnflow.session import ensure_checkpoint_dir
 
 TERM_WORDS = 2
+TILE = 4096
+_STEP = 256
 
 
 def simhash(texts: pa.Array, width: int = TERM_WORDS) -> np.ndarray:
@@ -56,6 +60,22 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(0.0, 1 - np.bitwise_count(a ^ b) / 32)
 
 
+def _in_tables(rows: DataFrame, radius: int, free: int) -> DataFrame:
+    """The distinct fingerprints in ``rows``, each once in every ``table``, with its ``key`` there."""
+    blocks = radius + free
+    tables = []
+    for chosen in itertools.combinations(_block_masks(blocks), free):
+        signed = int(np.uint64(sum(chosen)).view(np.int64))
+        tables.append(F.struct(F.lit(len(tables)).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(signed).cast("long")).alias("key")))
+    rows = rows.select("fingerprint").where("fingerprint is not null").distinct()
+    return rows.select("fingerprint", F.explode(F.array(*tables)).alias("at")).select("fingerprint", "at.table", "at.key")
+
+
+def _block_masks(blocks: int) -> list[int]:
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    return [(1 << after) - (1 << at) for at, after in itertools.pairwise(edges)]
+
+
 def within_radius(queries: DataFrame, table: DataFrame, radius: int = 3, free: int = 2) -> DataFrame:
     """All pairs of a query and a fingerprint that differ in at most ``radius`` bits.
 
@@ -63,23 +83,66 @@ def within_radius(queries: DataFrame, table: DataFrame, radius: int = 3, free: i
     Returns ``query``, ``fingerprint`` and ``bits``.  More ``free`` blocks mean longer keys,
     so smaller buckets, but more tables.
     """
-    blocks = radius + free
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-
-    def keyed(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct()
-        tables = []
-        for chosen in itertools.combinations(range(blocks), free):
-            mask = sum(((1 << edges[i + 1]) - 1) ^ ((1 << edges[i]) - 1) for i in chosen)
-            signed = mask - (1 << 64) if mask >> 63 else mask
-            tables.append(F.struct(F.lit(len(tables)).alias("table"), F.col(name).bitwiseAND(F.lit(signed).cast("long")).alias("key")))
-        return rows.select(name, F.explode(F.array(*tables)).alias("at")).select(name, "at.table", "at.key")
-
     bits = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint"))).alias("bits")
-    pairs = keyed(queries, "query").join(keyed(table, "fingerprint"), ["table", "key"])
+    asked = _in_tables(queries, radius, free).withColumnRenamed("fingerprint", "query")
+    pairs = asked.join(_in_tables(table, radius, free), ["table", "key"])
     return pairs.select("query", "fingerprint", bits).where(F.col("bits") <= radius).distinct()
 
 
+def _count_close(radius: int, free: int):
+    """Count, for two tiles of one bucket or for one with itself, what is near each fingerprint.
+
+    A pair may share buckets of several tables.  It counts in the first of them only, the one
+    for the first ``free`` blocks in which the two agree.
+    """
+    masks = _block_masks(radius + free)
+    tables = list(itertools.combinations(range(len(masks)), free))
+
+    def count(left: np.ndarray, right: np.ndarray, table: int) -> np.ndarray:
+        chosen = tables[table]
+        earlier = [np.uint64(masks[i]) for i in range(chosen[-1]) if i not in chosen]
+        near = np.zeros(len(left), np.int64)
+        for at in range(0, len(left), _STEP):
+            apart = left[at : at + _STEP, None] ^ right[None, :]
+            close = (np.bitwise_count(apart) <= radius) & (apart != 0)
+            for mask in earlier:
+                close &= (apart & mask) != 0
+            near[at : at + _STEP] = close.sum(axis=1)
+        return near
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for table, left, right in zip(*(batch.column(i) for i in range(3))):
+                own = left.values.to_numpy()
+                near = count(own.view(np.uint64), right.values.to_numpy().view(np.uint64), table.as_py())
+                found.append(own[near > 0])
+                counts.append(near[near > 0])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(counts))], ["fingerprint", "near"])
+
+    return run
+
+
+def count_within_radius(fingerprints: DataFrame, radius: int = 3, free: int = 1, tile: int = TILE) -> DataFrame:
+    """How many other fingerprints differ from each in at most ``radius`` bits.
+
+    Takes a long column ``fingerprint``, in which repeats count once and nulls don't; returns it
+    with ``near``, for those that have any.  Pairs are counted where they are found and never
+    become rows.  Buckets of more than ``tile`` fingerprints are cut into tiles, which meet each
+    other in different tasks.
+    """
+    keyed = _in_tables(fingerprints, radius, free)
+    sizes = keyed.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1")
+    parts = F.ceil(F.col("n") / tile)
+    dealt = join_evenly(keyed, sizes, ["key", "table"]).withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
+    tiles = dealt.groupBy("table", "key", "parts", "part").agg(F.collect_list("fingerprint").alias("tile")).checkpoint()
+    alone = tiles.where("parts = 1").select("table", F.col("tile").alias("left"), F.col("tile").alias("right"))
+    cut = tiles.where("parts > 1").select("table", "key", "tile")
+    met = cut.withColumnRenamed("tile", "left").join(cut.withColumnRenamed("tile", "right"), ["table", "key"]).select("table", "left", "right")
+    met = met.repartition(F.xxhash64("left", "right"))
+    return alone.union(met).mapInArrow(_count_close(radius, free), "fingerprint long, near long").groupBy("fingerprint").agg(F.sum("near").alias("near"))
+
+
 def with_next_text(documents: DataFrame, id_column: str, text_column: str, parts: int | None = None) -> DataFrame:
     """Deal documents into id ranges, each closed by a copy of the document that follows it.
 
@@ -152,7 +215,13 @@ def fingerprint_edits(documents: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text, and how like they are."""
+    """Fingerprints of every document and of its edited text, how like they are, and how many
+    other fingerprints in the corpus are within three bits of the document's (``n_near``)."""
+    ensure_checkpoint_dir(spark)
     rows = fingerprint_edits(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    rows = rows.withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited").checkpoint()
+    near = count_within_radius(rows).withColumnRenamed("fingerprint", "found")
+    rows = rows.join(near, F.col("fingerprint") == F.col("found"), "left")
     digits = [F.lower(F.lpad(F.hex(c), 16, "0")).alias(c) for c in ("fingerprint", "edited_fingerprint")]
-    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *digits, "near_edited", "near_next")
+    n_near = F.coalesce("near", F.lit(0).cast("long")).alias("n_near")
+    return rows.select("doc_id", "n_chars", "edited_sha256", *digits, "near_edited", "near_next", n_near)

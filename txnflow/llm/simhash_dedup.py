@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.llm.components import connected_components, spanning_links
+from txnflow.llm.joins import join_evenly
 from txnflow.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -145,9 +146,9 @@ def near_duplicate_groups(
     named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     named = named.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")).checkpoint()
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = named.join(least, "component").select(F.col("fingerprint").alias("key"), "component_id")
+    labels = join_evenly(named, least, ["component"]).select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    joined = prints.join(labels, F.col("fingerprint") == F.col("key"))
+    joined = join_evenly(prints, labels, ["fingerprint"])
     return joined.select(F.col("id").alias(id_column), digits, "component_id")
 
 
