@@ -3,14 +3,17 @@
 Event time is ``end_ms``.  Exact repeats are dropped within the watermark delay.
 Windows are Spark's sliding event-time windows (30 s every 5 s, epoch-aligned),
 aggregated in append mode: a window is written once, when the watermark passes
-its end.
+its end.  Rows are first aggregated in panes of 5 s, and closed panes are put
+together to windows, so no row is copied into the six windows that hold it and
+the state has one entry per pane, not per window and row.
 
 Latency needs each transfer's first attempt and its first success, which arrive
 as separate rows; a small per-transfer state (``applyInPandasWithState``) holds a
 transfer's attempts until the watermark passes its first success, emits one
 latency sample and keeps a tombstone so that later rows of the transfer are
 ignored.  The samples go through an exactly-once file sink into a second
-streaming query that computes the window statistics with ``percentile_approx``.
+streaming query.  There, a pane holds sums and a KLL quantile sketch, and both
+merge into those of a window.
 """
 
 from __future__ import annotations
@@ -18,18 +21,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow import schemas
+from txnflow.operators.metrics import QUANTILES, sample_deviation
 from txnflow.streaming.runner import HEARTBEAT_MS, StreamRun, file_stream, heartbeat_writer, read_output, run, write_batch
 
 DEFAULT_DELAY_MS = 150_000
 HEARTBEAT_ID = "\u0000heartbeat"
 RATE_DIVISOR = 30.0
-QUANTILE_ACCURACY = 10_000
+PANE, WINDOW = "5 seconds", "30 seconds"
+# ranks are off by about 0.1% of a window's samples
+SKETCH_SIZE = 4096
 
 
 def _timed(stream: DataFrame, delay_ms: int) -> DataFrame:
@@ -38,13 +44,18 @@ def _timed(stream: DataFrame, delay_ms: int) -> DataFrame:
     return t.withWatermark("event_time", f"{delay_ms} milliseconds").dropDuplicates([*cols, "event_time"])
 
 
+def _windows_of(panes: DataFrame) -> GroupedData:
+    """Closed panes, grouped by the sliding windows that they are part of."""
+    return panes.groupBy(F.window(F.window_time("window"), WINDOW, PANE))
+
+
 def throughput_windows(stream: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
     """Committed and rejected attempts per second in each closed sliding window."""
-    d = _timed(stream, delay_ms)
-    agg = d.groupBy(F.window("event_time", "30 seconds", "5 seconds")).agg(
+    panes = _timed(stream, delay_ms).groupBy(F.window("event_time", PANE)).agg(
         F.count_if(F.col("status") == schemas.STATUS_OK).alias("_ok"),
         F.count_if(F.col("status") == schemas.STATUS_REJECTED).alias("_rej"),
     )
+    agg = _windows_of(panes).agg(F.sum("_ok").alias("_ok"), F.sum("_rej").alias("_rej"))
     return agg.select(
         F.unix_millis(F.col("window.start")).alias("window_start"),
         (F.col("_ok") / F.lit(RATE_DIVISOR)).alias("committed_per_sec"),
@@ -153,22 +164,27 @@ def latency_samples(stream: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> Data
 
 
 def latency_windows(samples: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """Window statistics of latency samples; quantiles by ``percentile_approx``."""
+    """Window statistics of latency samples; each quantile is a sample of about its rank."""
     s = samples.withColumn("event_time", F.timestamp_millis("t")).withWatermark("event_time", f"{delay_ms} milliseconds")
-    agg = s.groupBy(F.window("event_time", "30 seconds", "5 seconds")).agg(
-        F.count(F.lit(1)).alias("transfers"),
-        F.avg("latency_ms").alias("latency_mean"),
-        F.stddev_samp("latency_ms").alias("_sd"),
-        F.percentile_approx("latency_ms", [0.5, 0.99, 0.999], QUANTILE_ACCURACY).alias("_q"),
+    x = F.col("latency_ms").cast("decimal(19,0)")
+    panes = s.groupBy(F.window("event_time", PANE)).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(x).alias("_s"),
+        F.sum(x * x).alias("_ss"),
+        F.kll_sketch_agg_bigint("latency_ms", SKETCH_SIZE).alias("_sketch"),
+    )
+    agg = _windows_of(panes).agg(
+        F.sum("_n").alias("transfers"),
+        F.sum("_s").cast("decimal(19,0)").alias("_s"),
+        F.sum("_ss").alias("_ss"),
+        F.kll_merge_agg_bigint("_sketch", SKETCH_SIZE).alias("_sketch"),
     )
     return agg.select(
         F.unix_millis(F.col("window.start")).alias("window_start"),
         "transfers",
-        "latency_mean",
-        F.when(F.col("transfers") == 1, F.lit(0.0)).otherwise(F.col("_sd")).alias("latency_stddev"),
-        F.col("_q")[0].cast("double").alias("latency_p50"),
-        F.col("_q")[1].cast("double").alias("latency_p99"),
-        F.col("_q")[2].cast("double").alias("latency_p999"),
+        (F.col("_s").cast("double") / F.col("transfers")).alias("latency_mean"),
+        sample_deviation(F.col("transfers"), F.col("_s"), F.col("_ss")).alias("latency_stddev"),
+        *[F.kll_sketch_get_quantile_bigint("_sketch", F.lit(q)).cast("double").alias(name) for name, q in QUANTILES],
     )
 
 
