@@ -12,9 +12,11 @@ from txnflow.operators import requests as rq
 from txnflow.operators.components import conflict_components
 from txnflow.operators.retry import retry_until_committed
 from txnflow.operators.transfers import replay_transfer_log
+from txnflow.plans import queries
 from txnflow.plans import request_log as rl
 from txnflow.plans.pipeline import process_requests
 from txnflow.session import work_dir
+from txnflow.sources import tables
 from txnflow.sources.requests import clean_requests
 
 ABSENT = schemas.ABSENT
@@ -40,6 +42,41 @@ def test_resolve_reads_gives_absent_for_missing_keys(spark):
     assert got == [("1", 1.0, 1), ("2", 2.0, 2), ("3", 3.0, 3), ("4", 0.0, ABSENT)]
 
 
+def steps_above_scan(df):
+    """The steps of the physical plan that the rows of its only file scan pass through."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    (at,) = [i for i, line in enumerate(lines) if "FileScan" in line]
+    above, least = [], depth[at]
+    for i in range(at - 1, -1, -1):
+        if depth[i] < least:
+            above.append(lines[i])
+            least = depth[i]
+    return above
+
+
+def test_store_laid_out_by_key_is_read_in_place(spark):
+    keys = [f"k{i}" for i in range(500)]
+    acc = spark.createDataFrame([(k, float(i), i + 1) for i, k in enumerate(keys)], "key string, amount double, version long")
+    rows = [(f"t{i}", f"r{i}", i, 10, 0, f"k{i * 7 % 600}") for i in range(300)]
+    accesses = spark.createDataFrame(rows, "txn_id string, request_uid string, uid long, ts_ms long, pos int, key string")
+    requests = spark.createDataFrame(
+        [(1, "a", "h", 1, "t", "READ", ["k3", "k9", "none"], None, 5), (2, "b", "h", 1, "t", "COMMIT", None, [("k4", 1.0)], 6)], schemas.REQUESTS
+    )
+    path = work_dir(spark, "by-key")
+    stored = store.save_by_key(acc, path.rsplit("/", 1)[1].replace("-", "_"), path, buckets=5)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for look_up in (lambda s: store.resolve_reads(accesses, s), lambda s: store.distinct_keys(requests, s)):
+            got = look_up(stored)
+            above = steps_above_scan(got)
+            assert any("SortMergeJoin" in step for step in above) and not any("Exchange" in step for step in above)
+            assert sorted(got.collect()) == sorted(look_up(acc).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_apply_history_versions_by_commit_time(spark):
     empty = accounts_df(spark, [])
     history = spark.createDataFrame([("key", 1.0, 1), ("key2", 2.0, 2)], "key string, amount double, version bigint")
@@ -77,6 +114,37 @@ def _run(spark, reqs, acc):
     return process_requests(reqs, acc, work_dir(spark, "test-run"))
 
 
+def test_require_reads_flags_blind_commits(spark):
+    log = requests_df(
+        spark,
+        [
+            (1, "a", "read", "READ", ["k"], None, 5),
+            (2, "b", "read", "COMMIT", None, [("k", 1.0)], 6),
+            (3, "c", "blind", "COMMIT", None, [("k", 2.0)], 7),
+            (4, "d", "late", "COMMIT", None, [("k", 3.0)], 8),
+            (5, "e", "late", "READ", ["k"], None, 9),
+            (6, "f", "empty", "READ", [], None, 9),
+            (7, "g", "empty", "COMMIT", None, [], 10),
+        ],
+    )
+    got = {r.txn_id: r.has_read for r in rq.require_reads(rq.gather_transactions(log)).collect()}
+    assert got == {"read": True, "blind": False, "late": False, "empty": False}
+
+
+def test_requests_from_transfers_read_both_accounts_then_commit(spark, data_dir):
+    base = f"{data_dir}/odd"
+    requests = queries.requests_from_transfers(spark, base).collect()
+    assert len({r.request_uid for r in requests}) == len(requests) and all(r.request_uid for r in requests)
+    got = sorted((r.txn_id, r.type, r.ts_ms, r.read_keys, r.writes and [tuple(w) for w in r.writes]) for r in requests)
+    expected = []
+    held = {a.key: a.amount for a in tables.read_accounts(spark, base).collect()}
+    for t in set(tables.read_transfers(spark, base).collect()):
+        if t.source != t.target:
+            writes = [(t.source, held.get(t.source, 0.0) - t.amount), (t.target, held.get(t.target, 0.0) + t.amount)]
+            expected += [(t.txn_id, "READ", t.read_ms, [t.source, t.target], None), (t.txn_id, "COMMIT", t.commit_ms, None, writes)]
+    assert got == sorted(expected)
+
+
 def test_end_to_end_read_then_commit(spark):
     acc = accounts_df(spark, [("alice", 100.0, 1), ("bob", 50.0, 1)])
     reqs = requests_df(

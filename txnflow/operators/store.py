@@ -152,6 +152,21 @@ def apply_history(accounts: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def save_by_key(accounts: DataFrame, table: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Save the store as a new table whose files are dealt out by key, and return that table.
+
+    Lookups by key then bring their own rows to the store, which is read in place: where a job
+    looks up many batches, the store is shuffled once, here, and not for each of them.  The
+    data lie in ``path``; ``buckets`` is the number of shuffle partitions unless given, and
+    should keep a bucket small enough for one task.  An existing table is never replaced.
+    """
+    spark = accounts.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = accounts.repartition(n, "key").write.bucketBy(n, "key").sortBy("key")
+    dealt.option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 def touched_keys(requests: DataFrame) -> DataFrame:
     """Distinct keys that a batch of requests reads or writes."""
     keys = F.when(F.col("type") == schemas.READ, F.col("read_keys")).when(

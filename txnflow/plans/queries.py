@@ -44,6 +44,13 @@ def read_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return _clean(spark, base_dir)
 
 
+def _accounts_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The account store laid out by key, for jobs that look up one batch after another."""
+    path = work_dir(spark, "accounts_by_key")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    return store.save_by_key(_accounts(spark, base_dir), table, path)
+
+
 def read_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _accounts(spark, base_dir)
 
@@ -443,7 +450,7 @@ def process_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from txnflow.streaming import pipeline as sp
 
     out = work_dir(spark, "process_request_stream")
-    accounts = _accounts(spark, base_dir)
+    accounts = _accounts_by_key(spark, base_dir)
     sp.process_request_stream(spark, tables.table_path(base_dir, "requests"), accounts, out, flush=True)
     return sp.store_output(spark, out, accounts)
 
@@ -454,7 +461,7 @@ def stream_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
     out = work_dir(spark, "stream_responses")
     sp.process_request_stream(
-        spark, tables.table_path(base_dir, "requests"), _accounts(spark, base_dir), out, flush=True
+        spark, tables.table_path(base_dir, "requests"), _accounts_by_key(spark, base_dir), out, flush=True
     )
     return sp.responses_output(spark, out)
 
@@ -484,6 +491,6 @@ def stream_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
     out = work_dir(spark, "stream_verdicts")
     sp.process_request_stream(
-        spark, tables.table_path(base_dir, "requests"), _accounts(spark, base_dir), out, flush=True
+        spark, tables.table_path(base_dir, "requests"), _accounts_by_key(spark, base_dir), out, flush=True
     )
     return sp.verdicts_output(spark, out)
