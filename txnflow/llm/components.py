@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.llm.joins import join_evenly
+
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fewest links that connect what the given links connect: each node with the least of its group."""
@@ -63,8 +65,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _star(links: DataFrame, least: DataFrame, own: bool = False) -> DataFrame:
     """Link the neighbours of each node, and the node itself if ``own``, to the least of them."""
-    least = least.withColumnRenamed("node", "key")
-    pairs = links.join(least, F.col("node") == F.col("key")).select(F.col("other").alias("a"), F.col("least").alias("b"))
+    # a node may have very many neighbours
+    pairs = join_evenly(links, least, ["node"]).select(F.col("other").alias("a"), F.col("least").alias("b"))
     if own:
-        pairs = pairs.union(least.select("key", "least"))
+        pairs = pairs.union(least.select("node", "least"))
     return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
