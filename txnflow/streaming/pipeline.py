@@ -110,6 +110,18 @@ def _with_expiry(spark: SparkSession, base: str, txns: DataFrame, ttl_ms: int, b
     return txns.withColumn("forced_reason", F.when(late, F.lit(schemas.EXPIRED)))
 
 
+def _decide(spark: SparkSession, base: str, txns: DataFrame, last_write: DataFrame, batch_id: int) -> DataFrame:
+    """Verdicts of the transactions that no earlier batch judged."""
+    new = txns.join(_judged_before(spark, base, txns, batch_id), "txn_id", "left_anti").select(
+        "txn_id",
+        "commit_ms",
+        F.transform("reads", lambda r: F.struct(r["key"].alias("key"), r["read_ms"].alias("at"))).alias("reads"),
+        "writes",
+        "forced_reason",
+    )
+    return validate(new, mode=READ_TIME, initial_last_write=last_write).verdicts
+
+
 def _batch(spark: SparkSession, base: str, accounts: DataFrame | None, batch: DataFrame, batch_id: int, ttl_ms: int | None = None) -> None:
     batch = batch.persist()
     earlier = _carried_into(spark, base, batch_id).persist()
@@ -121,18 +133,11 @@ def _batch(spark: SparkSession, base: str, accounts: DataFrame | None, batch: Da
         txns = _with_expiry(spark, base, txns, ttl_ms, batch_id)
         write_batch(batch.filter(F.col("kind") == "expired").select("txn_id", F.col("ts_ms").alias("first_read_ms")), base, "expired", batch_id)
     txns = txns.persist()
-    v = validate(
-        txns.join(_judged_before(spark, base, txns, batch_id), "txn_id", "left_anti").select(
-            "txn_id",
-            "commit_ms",
-            F.transform("reads", lambda r: F.struct(r["key"].alias("key"), r["read_ms"].alias("at"))).alias("reads"),
-            "writes",
-            "forced_reason",
-        ),
-        mode=READ_TIME,
-        initial_last_write=last_write,
-    )
-    verdicts = v.verdicts.select("txn_id", F.col("status").alias("_s"), F.col("reason").alias("_r"))
+    if txns.isEmpty():
+        decided = spark.createDataFrame([], "txn_id string, status int, reason string")
+    else:
+        decided = _decide(spark, base, txns, last_write, batch_id)
+    verdicts = decided.select("txn_id", F.col("status").alias("_s"), F.col("reason").alias("_r"))
     commit_rows = txns.select("txn_id", "minted", "commit_ms", "commit_uid", F.inline("commits")).join(
         verdicts, "txn_id", "left"
     )
@@ -164,7 +169,7 @@ def _batch(spark: SparkSession, base: str, accounts: DataFrame | None, batch: Da
     # 1. verdicts first
     write_batch(all_commits.select(*VERDICTS.fieldNames()), base, "verdicts", batch_id)
     # 2. accepted writes
-    ok = v.verdicts.filter(F.col("status") == schemas.STATUS_OK).select("txn_id")
+    ok = decided.filter(F.col("status") == schemas.STATUS_OK).select("txn_id")
     history = txns.join(ok, "txn_id", "left_semi").select("txn_id", "commit_ms", F.inline("writes")).select(
         "key", F.col("value").alias("amount"), F.col("commit_ms").alias("version"), "txn_id"
     )
