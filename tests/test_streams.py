@@ -210,3 +210,20 @@ def test_attempt_streams_equal_batch(spark, data_dir):
         for q, v in ((0.5, g.latency_p50), (0.99, g.latency_p99), (0.999, g.latency_p999)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1)
+
+
+def test_small_files_share_a_batch_up_to_the_bound(spark):
+    # requests made up for the test: each transaction's READ and COMMIT lie in files of their own
+    minute = 60_000
+    folder = tempfile.mkdtemp(prefix="small-files-", dir="/tmp")
+    for i in range(6):
+        reads, commit = (["k"], None) if i % 2 == 0 else (None, [("k", 1.0)]), "COMMIT" if i % 2 else "READ"
+        feed(folder, spark.createDataFrame([(i, f"r{i}", "h", 1, f"t{i // 2}", commit, *reads, i * minute)], schemas.REQUESTS), i)
+    results = []
+    for bound in (1, 1 << 20):
+        out = work_dir(spark, "t-small-files")
+        run = tx.gather_stream(spark, folder, out, flush=True, max_bytes_per_trigger=bound)
+        with_rows = [p for p in run.progress if json.loads(p.json)["numInputRows"]]
+        results.append((len(with_rows), sorted((r.txn_id, len(r.reads), r.late_reads) for r in tx.gathered_output(spark, out).collect())))
+    gathered = [("t0", 1, 0), ("t1", 1, 0), ("t2", 1, 0)]
+    assert results == [(7, gathered), (2, gathered)]

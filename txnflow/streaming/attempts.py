@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow import schemas
 from txnflow.operators.metrics import QUANTILES, sample_deviation
-from txnflow.streaming.runner import HEARTBEAT_MS, StreamRun, file_stream, heartbeat_writer, read_output, run, write_batch
+from txnflow.streaming.runner import DEFAULT_INTAKE_BYTES, HEARTBEAT_MS, StreamRun, file_stream, heartbeat_writer, read_output, run, write_batch
 
 DEFAULT_DELAY_MS = 150_000
 HEARTBEAT_ID = "\u0000heartbeat"
@@ -68,7 +68,7 @@ def throughput_stats_stream(
     source: str,
     out_dir: str,
     delay_ms: int = DEFAULT_DELAY_MS,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = DEFAULT_INTAKE_BYTES,
     flush: bool = False,
 ) -> StreamRun:
     """Write closed windows of attempt rates to ``<out_dir>/windows``; a rerun with the same
@@ -79,7 +79,7 @@ def throughput_stats_stream(
     heartbeat = heartbeat_writer(spark, beat, (HEARTBEAT_ID, 0, HEARTBEAT_MS, HEARTBEAT_MS, None), schemas.ATTEMPTS)
 
     def build() -> DataFrame:
-        s = file_stream(spark, source, schemas.ATTEMPTS, max_files_per_trigger)
+        s = file_stream(spark, source, schemas.ATTEMPTS, max_bytes_per_trigger)
         s = s.unionByName(file_stream(spark, beat, schemas.ATTEMPTS))
         return throughput_windows(s, delay_ms)
 
@@ -193,7 +193,7 @@ def latency_stats_stream(
     source: str,
     out_dir: str,
     delay_ms: int = DEFAULT_DELAY_MS,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = DEFAULT_INTAKE_BYTES,
     flush: bool = False,
 ) -> StreamRun:
     """Two checkpointed queries: attempts to latency samples (exactly-once file sink),
@@ -207,7 +207,7 @@ def latency_stats_stream(
     heartbeat = heartbeat_writer(spark, beat, (HEARTBEAT_ID, 1, HEARTBEAT_MS, HEARTBEAT_MS, None), schemas.ATTEMPTS)
 
     def run_samples() -> None:
-        s = file_stream(spark, source, schemas.ATTEMPTS, max_files_per_trigger)
+        s = file_stream(spark, source, schemas.ATTEMPTS, max_bytes_per_trigger)
         s = s.unionByName(file_stream(spark, beat, schemas.ATTEMPTS))
         q = (
             latency_samples(s, delay_ms)

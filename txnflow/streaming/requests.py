@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from txnflow import schemas
 from txnflow.sources.requests import invalid_reason
-from txnflow.streaming.runner import StreamRun, file_stream, read_output, run, write_batch
+from txnflow.streaming.runner import DEFAULT_INTAKE_BYTES, StreamRun, file_stream, read_output, run, write_batch
 
 DEFAULT_DELAY_MS = 120_000
 
@@ -39,14 +39,14 @@ def stream_requests(
     source: str,
     out_dir: str,
     delay_ms: int = DEFAULT_DELAY_MS,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = DEFAULT_INTAKE_BYTES,
 ) -> StreamRun:
     """Ingest ``source`` as a stream into ``<out_dir>/clean`` (with ``event_time``) and
     ``<out_dir>/quarantine``; rerunning with the same ``out_dir`` resumes."""
     base = out_dir.rstrip("/")
 
     def build() -> DataFrame:
-        return deduplicated(file_stream(spark, source, schemas.REQUESTS, max_files_per_trigger), delay_ms)
+        return deduplicated(file_stream(spark, source, schemas.REQUESTS, max_bytes_per_trigger), delay_ms)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

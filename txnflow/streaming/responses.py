@@ -22,7 +22,7 @@ from txnflow import schemas
 from txnflow.functions.columns import endpoint, non_empty
 from txnflow.operators.responses import DEFAULT_TIMEOUT_MS
 from txnflow.sources.requests import invalid_reason
-from txnflow.streaming.runner import HEARTBEAT_MS, StreamRun, file_stream, heartbeat_writer, read_output, run, write_batch
+from txnflow.streaming.runner import DEFAULT_INTAKE_BYTES, HEARTBEAT_MS, StreamRun, file_stream, heartbeat_writer, read_output, run, write_batch
 
 DEFAULT_DELAY_MS = 120_000
 HEARTBEAT_ID = "heartbeat"
@@ -100,7 +100,7 @@ def match_responses_stream(
     out_dir: str,
     timeout_ms: int = DEFAULT_TIMEOUT_MS,
     delay_ms: int = DEFAULT_DELAY_MS,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = DEFAULT_INTAKE_BYTES,
     flush: bool = False,
 ) -> StreamRun:
     """Pair the request stream with the response stream into ``<out_dir>/matches``.  A rerun with
@@ -115,8 +115,8 @@ def match_responses_stream(
     ]
 
     def build() -> DataFrame:
-        asked = file_stream(spark, requests, schemas.REQUESTS, max_files_per_trigger).unionByName(file_stream(spark, asked_beat, schemas.REQUESTS))
-        told = file_stream(spark, received, schemas.RECEIVED_RESPONSES, max_files_per_trigger)
+        asked = file_stream(spark, requests, schemas.REQUESTS, max_bytes_per_trigger).unionByName(file_stream(spark, asked_beat, schemas.REQUESTS))
+        told = file_stream(spark, received, schemas.RECEIVED_RESPONSES, max_bytes_per_trigger)
         told = told.unionByName(file_stream(spark, told_beat, schemas.RECEIVED_RESPONSES))
         return matched_stream(asked, told, timeout_ms, delay_ms)
 

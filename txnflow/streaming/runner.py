@@ -1,12 +1,19 @@
 """Running file-stream jobs to completion, idempotently, and counting late rows.
 
 Every job here reads a folder of Parquet files as a stream with a declared schema
-and a bound on files per trigger, keeps its progress under ``checkpointLocation``
+and a bound on bytes per trigger (so many small files make no more batches than a few
+large ones; a batch has one file at least), keeps its progress under ``checkpointLocation``
 and writes each micro-batch with ``foreachBatch`` into ``<table>/batch_id=<n>``
 with mode ``overwrite``.  A batch replayed after a failure therefore replaces its
 own output instead of adding to it, and a restarted query resumes from its
 checkpoint: no row is lost or written twice.
 
+What a job holds from one batch to the next, such as open transactions, is a table like its
+outputs: a batch reads what the one before it left, and writes what it leaves itself.  So
+rows are grouped and joined in bulk, without a call per key.  Spark drops rows behind its
+watermark, which trails the batches *before* a row's own.  ``watermarks`` says where it will be for
+the next batch: no row before that can still come, so what lies before it is complete.
+
 Spark's watermark only moves with data, so the last windows and transactions of
 a finite input stay buffered.  ``run`` can add a heartbeat: after the input has
 been consumed, it writes one far-future row into a folder the stream also reads,
@@ -24,12 +31,14 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 # A time beyond any traffic (2100-01-01 UTC), used to flush a finished input.
 HEARTBEAT_MS = 4102444800000
+DEFAULT_INTAKE_BYTES = 128 * 1024 * 1024
 
 
 @dataclass
@@ -50,12 +59,12 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{folder}/[{name[0]}]{name[1:]}"
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_bytes_per_trigger: int = DEFAULT_INTAKE_BYTES) -> DataFrame:
     """A Parquet file stream with a declared schema and bounded intake per trigger."""
     path = stream_path(spark, path)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(path)
     )
 
@@ -65,6 +74,28 @@ def write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{table}/batch_id={batch_id}")
 
 
+def left_before(spark: SparkSession, out_dir: str, table: str, schema: StructType | str, batch_id: int) -> DataFrame:
+    """What the batch before ``batch_id`` wrote to ``table``; nothing before the first."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/{table}/batch_id={batch_id - 1}")
+
+
+def watermarks(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int, delay_ms: int, *times: Column) -> tuple[int, int]:
+    """The watermark (ms) that a batch was read with, and the one that it leads to.
+
+    ``times`` has the event time of each input of the stream, null on rows of other inputs; the
+    slowest input counts, and before all have sent something the watermark is 0."""
+    names = [f"latest_{i}" for i in range(len(times))]
+    schema = ", ".join(f"{n} long" for n in names)
+    before = left_before(spark, out_dir, "latest", schema, batch_id).first() or [None] * len(names)
+    here = batch.agg(*[F.max(t).alias(n) for t, n in zip(times, names)]).first()
+    latest = [max((t for t in both if t is not None), default=None) for both in zip(before, here)]
+    write_batch(spark.createDataFrame([tuple(latest)], schema).coalesce(1), out_dir, "latest", batch_id)
+    was, now = (0 if None in ends else max(0, min(ends) - delay_ms) for ends in (list(before), latest))
+    return was, now
+
+
 def read_output(spark: SparkSession, out_dir: str, table: str, schema: StructType) -> DataFrame:
     """Everything a stream wrote to ``table``, without the batch column."""
     df = spark.read.parquet(f"{out_dir.rstrip('/')}/{table}")
