@@ -217,8 +217,8 @@ def test_small_files_share_a_batch_up_to_the_bound(spark):
     minute = 60_000
     folder = tempfile.mkdtemp(prefix="small-files-", dir="/tmp")
     for i in range(6):
-        reads, commit = (["k"], None) if i % 2 == 0 else (None, [("k", 1.0)]), "COMMIT" if i % 2 else "READ"
-        feed(folder, spark.createDataFrame([(i, f"r{i}", "h", 1, f"t{i // 2}", commit, *reads, i * minute)], schemas.REQUESTS), i)
+        kind, payload = ("COMMIT", (None, [("k", 1.0)])) if i % 2 else ("READ", (["k"], None))
+        feed(folder, spark.createDataFrame([(i, f"r{i}", "h", 1, f"t{i // 2}", kind, *payload, (i + 1) * minute)], schemas.REQUESTS), i)
     results = []
     for bound in (1, 1 << 20):
         out = work_dir(spark, "t-small-files")
