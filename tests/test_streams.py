@@ -59,10 +59,10 @@ def test_request_stream_equals_clean_log(spark, data_dir):
     out = work_dir(spark, "t-stream-requests")
     for i, p in enumerate(pieces[:2]):
         feed(folder, p, i)
-    sr.stream_requests(spark, folder, out)
+    sr.stream_requests(spark, folder, out, max_bytes_per_trigger=1)
     for i, p in enumerate(pieces[2:], start=2):
         feed(folder, p, i)
-    run = sr.stream_requests(spark, folder, out)
+    run = sr.stream_requests(spark, folder, out, max_bytes_per_trigger=1)
     assert run.dropped_by_watermark == 0
     same(sr.clean_output(spark, out).drop("event_time"), queries.read_requests(spark, base))
 
@@ -75,7 +75,7 @@ def test_gather_stream_equals_batch_after_restart(spark, data_dir):
     tx.gather_stream(spark, folder, out)
     feed(folder, pieces[1], 1)
     feed(folder, pieces[2], 2)
-    run = tx.gather_stream(spark, folder, out, flush=True)
+    run = tx.gather_stream(spark, folder, out, flush=True, max_bytes_per_trigger=1)
     state = json.loads(run.progress[-1].json)["stateOperators"][0]
     assert state["numRowsTotal"] <= 1, "only the heartbeat may stay in the state"
     late = spark.read.parquet(f"{out}/late_rows").agg(F.count("*"), F.sum("dropped_by_watermark")).first()
@@ -90,7 +90,7 @@ def test_dataflow_stream_equals_batch_after_restart(spark, data_dir):
     out = work_dir(spark, "t-dataflow")
     feed(folder, pieces[0], 0)
     feed(folder, pieces[1], 1)
-    sp.process_request_stream(spark, folder, accounts, out)
+    sp.process_request_stream(spark, folder, accounts, out, max_bytes_per_trigger=1)
     feed(folder, pieces[2], 2)
     run = sp.process_request_stream(spark, folder, accounts, out, flush=True)
     assert run.dropped_by_watermark == 0
@@ -150,7 +150,7 @@ def test_stream_with_ttl_equals_batch_after_restart(spark, data_dir):
             if ttl == 3_600_000:
                 for j, piece in enumerate(part):
                     feed(folder, piece, 2 * i + j)
-            sp.process_request_stream(spark, folder, None, out, flush=i == 1, ttl_ms=ttl)
+            sp.process_request_stream(spark, folder, None, out, flush=i == 1, ttl_ms=ttl, max_bytes_per_trigger=1)
         clean = sources.read_requests(spark, base, "busy_requests")
         same(sp.verdicts_output(spark, out), rl.judge_request_log(clean, ttl_ms=ttl).rows.drop("assigned_txn_id"))
 
@@ -167,12 +167,12 @@ def test_matched_streams_equal_batch(spark, data_dir, first):
     feed(cut[other][0], cut[other][1][0].limit(0), 9)
     for i, piece in enumerate(cut[first][1][:2]):
         feed(cut[first][0], piece, i)
-    assert sr2.match_responses_stream(spark, *folders, out).dropped_by_watermark == 0
+    assert sr2.match_responses_stream(spark, *folders, out, max_bytes_per_trigger=1).dropped_by_watermark == 0
     for i, piece in enumerate(cut[other][1]):
         feed(cut[other][0], piece, i)
-    sr2.match_responses_stream(spark, *folders, out)
+    sr2.match_responses_stream(spark, *folders, out, max_bytes_per_trigger=1)
     feed(cut[first][0], cut[first][1][2], 2)
-    run = sr2.match_responses_stream(spark, *folders, out, flush=True)
+    run = sr2.match_responses_stream(spark, *folders, out, flush=True, max_bytes_per_trigger=1)
     assert run.dropped_by_watermark == 0
     assert json.loads(run.progress[-1].json)["stateOperators"][0]["numRowsTotal"] <= 1
     same(sr2.matches_output(spark, out), queries.match_responses(spark, base))
@@ -187,9 +187,9 @@ def test_attempt_streams_equal_batch(spark, data_dir):
     sa.latency_stats_stream(spark, folder, latency)
     for i, p in enumerate(pieces[1:], start=1):
         feed(folder, p, i)
-    assert sa.throughput_stats_stream(spark, folder, out, flush=True).dropped_by_watermark == 0
+    assert sa.throughput_stats_stream(spark, folder, out, flush=True, max_bytes_per_trigger=1).dropped_by_watermark == 0
     same(sa.windows_output(spark, out, sa.THROUGHPUT_SCHEMA), queries.throughput_stats(spark, base))
-    sa.latency_stats_stream(spark, folder, latency, flush=True)
+    sa.latency_stats_stream(spark, folder, latency, flush=True, max_bytes_per_trigger=1)
     got = {r.window_start: r for r in sa.windows_output(spark, latency, sa.LATENCY_SCHEMA).collect()}
     exp = {r.window_start: r for r in queries.latency_stats(spark, base).collect()}
     assert set(got) == set(exp)
