@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import shutil
@@ -20,7 +21,7 @@ from txnflow.streaming import pipeline as sp
 from txnflow.streaming import requests as sr
 from txnflow.streaming import responses as sr2
 from txnflow.streaming import transactions as tx
-from txnflow.session import work_dir
+from txnflow.session import ensure_checkpoint_dir, work_dir
 
 
 def split_files(spark, base, table, schema, order_col, parts=4):
@@ -227,3 +228,16 @@ def test_small_files_share_a_batch_up_to_the_bound(spark):
         results.append((len(with_rows), sorted((r.txn_id, len(r.reads), r.late_reads) for r in tx.gathered_output(spark, out).collect())))
     gathered = [("t0", 1, 0), ("t1", 1, 0), ("t2", 1, 0)]
     assert results == [(7, gathered), (2, gathered)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "process_request_stream",
+    ],
+)
+def test_stream_opens_no_state_store(spark, data_dir, query):
+    # each partition of a state store reports on all of them, and each batch opens every one
+    getattr(queries, query)(spark, f"{data_dir}/sf0.001")
+    checkpoint = f"{ensure_checkpoint_dir(spark).removeprefix('file:')}/{query}-*/_checkpoint*"
+    assert glob.glob(f"{checkpoint}/commits/0") and not glob.glob(f"{checkpoint}/state")

@@ -32,7 +32,11 @@ def match_responses(requests: DataFrame, received: DataFrame, timeout_ms: int =
 
     An equi-join on ``request_uid`` restricted to the arrival window; each id has only
     its own few responses, so the join is linear in the two tables."""
-    sent = sent_requests(requests)
+    return first_in_time(sent_requests(requests), received, timeout_ms)
+
+
+def first_in_time(sent: DataFrame, received: DataFrame, timeout_ms: int) -> DataFrame:
+    """Each row of ``sent_requests`` with the first response in its window, or ``timed_out``."""
     rcv = received.select(F.col("request_uid").alias("_uid"), "arrival_ms", "status")
     in_window = (
         (F.col("_uid") == F.col("request_uid"))

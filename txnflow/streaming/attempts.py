@@ -1,65 +1,73 @@
 """Load figures on the attempts stream, emitted as windows close.
 
 Event time is ``end_ms``.  Exact repeats are dropped within the watermark delay.
-Windows are Spark's sliding event-time windows (30 s every 5 s, epoch-aligned),
-aggregated in append mode: a window is written once, when the watermark passes
-its end.  Rows are first aggregated in panes of 5 s, and closed panes are put
-together to windows, so no row is copied into the six windows that hold it and
-the state has one entry per pane, not per window and row.
+Windows are 30 s long and start every 5 s, as in ``txnflow.operators.metrics``: a window is
+written once, when the watermark passes its end.  Rows are first aggregated in panes of
+5 s, and panes are put together to windows, so no row is copied into the six windows that
+hold it.  From one batch to the next go the panes of windows that are still open.
 
 Latency needs each transfer's first attempt and its first success, which arrive
-as separate rows; a small per-transfer state (``applyInPandasWithState``) holds a
-transfer's attempts until the watermark passes its first success, emits one
-latency sample and keeps a tombstone so that later rows of the transfer are
-ignored.  The samples go through an exactly-once file sink into a second
-streaming query.  There, a pane holds sums and a KLL quantile sketch, and both
-merge into those of a window.
+as separate rows.  A table with one row per open transfer holds them until the watermark
+passes the first success; the transfer then gives one latency sample, and its row stays
+for a while so that later rows of the transfer are ignored.  A pane of samples holds sums and a
+KLL quantile sketch, and both merge into those of a window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow import schemas
-from txnflow.operators.metrics import QUANTILES, sample_deviation
-from txnflow.streaming.runner import DEFAULT_INTAKE_BYTES, HEARTBEAT_MS, StreamRun, file_stream, heartbeat_writer, read_output, run, write_batch
+from txnflow.functions.columns import floor_to
+from txnflow.operators.metrics import QUANTILES, SLIDE_MS, WINDOW_MS, sample_deviation, window_starts
+from txnflow.streaming.runner import (
+    DEFAULT_INTAKE_BYTES,
+    HEARTBEAT_MS,
+    Intake,
+    StreamRun,
+    file_stream,
+    heartbeat_writer,
+    left_before,
+    read_output,
+    run,
+    take_in,
+    write_batch,
+    write_held,
+)
 
 DEFAULT_DELAY_MS = 150_000
-HEARTBEAT_ID = "\u0000heartbeat"
-RATE_DIVISOR = 30.0
-PANE, WINDOW = "5 seconds", "30 seconds"
+DAY_MS = 24 * 3_600_000
+HEARTBEAT_ID = "heartbeat"
 # ranks are off by about 0.1% of a window's samples
 SKETCH_SIZE = 4096
 
 
-def _timed(stream: DataFrame, delay_ms: int) -> DataFrame:
-    cols = [f.name for f in schemas.ATTEMPTS.fields]
-    t = stream.select(*cols).withColumn("event_time", F.timestamp_millis("end_ms"))
-    return t.withWatermark("event_time", f"{delay_ms} milliseconds").dropDuplicates([*cols, "event_time"])
+def _attempts(spark: SparkSession, source: str, beat: str, max_bytes_per_trigger: int) -> DataFrame:
+    return file_stream(spark, source, schemas.ATTEMPTS, max_bytes_per_trigger).unionByName(file_stream(spark, beat, schemas.ATTEMPTS))
 
 
-def _windows_of(panes: DataFrame) -> GroupedData:
-    """Closed panes, grouped by the sliding windows that they are part of."""
-    return panes.groupBy(F.window(F.window_time("window"), WINDOW, PANE))
+def _open_panes(panes: DataFrame, now: int) -> DataFrame:
+    """Panes of windows that the watermark ``now`` hasn't passed."""
+    return panes.filter(F.col("pane") + WINDOW_MS > now)
 
 
-def throughput_windows(stream: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """Committed and rejected attempts per second in each closed sliding window."""
-    panes = _timed(stream, delay_ms).groupBy(F.window("event_time", PANE)).agg(
-        F.count_if(F.col("status") == schemas.STATUS_OK).alias("_ok"),
-        F.count_if(F.col("status") == schemas.STATUS_REJECTED).alias("_rej"),
-    )
-    agg = _windows_of(panes).agg(F.sum("_ok").alias("_ok"), F.sum("_rej").alias("_rej"))
-    return agg.select(
-        F.unix_millis(F.col("window.start")).alias("window_start"),
-        (F.col("_ok") / F.lit(RATE_DIVISOR)).alias("committed_per_sec"),
-        (F.col("_rej") / F.lit(RATE_DIVISOR)).alias("rejected_per_sec"),
+def _closed_windows(panes: DataFrame, taken: Intake, *sums: Column) -> DataFrame:
+    """The sliding windows whose end the watermark passes with this batch, from their panes."""
+    end = F.col("window_start") + WINDOW_MS
+    copies = panes.withColumn("window_start", F.explode(window_starts("pane"))).filter((end > taken.was) & (end <= taken.now))
+    return copies.groupBy("window_start").agg(*sums)
+
+
+PANES = "pane long, committed long, rejected long"
+
+
+def throughput_panes(attempts: DataFrame) -> DataFrame:
+    ended = attempts.filter(F.col("status").isin(schemas.STATUS_OK, schemas.STATUS_REJECTED))
+    return ended.groupBy(floor_to("end_ms", SLIDE_MS).alias("pane")).agg(
+        F.count_if(F.col("status") == schemas.STATUS_OK).alias("committed"),
+        F.count_if(F.col("status") == schemas.STATUS_REJECTED).alias("rejected"),
     )
 
 
@@ -77,18 +85,19 @@ def throughput_stats_stream(
     base = out_dir.rstrip("/")
     beat = f"{base}/_heartbeat"
     heartbeat = heartbeat_writer(spark, beat, (HEARTBEAT_ID, 0, HEARTBEAT_MS, HEARTBEAT_MS, None), schemas.ATTEMPTS)
-
-    def build() -> DataFrame:
-        s = file_stream(spark, source, schemas.ATTEMPTS, max_bytes_per_trigger)
-        s = s.unionByName(file_stream(spark, beat, schemas.ATTEMPTS))
-        return throughput_windows(s, delay_ms)
+    state = StreamRun(out_dir=base)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter((F.col("committed_per_sec") > 0) | (F.col("rejected_per_sec") > 0))
-        write_batch(rows, base, "windows", batch_id)
+        taken = take_in(spark, state, batch, batch_id, delay_ms, "end_ms")
+        panes = throughput_panes(taken.rows).unionByName(left_before(spark, base, "panes", PANES, batch_id)).persist()
+        write_held(_open_panes(panes, taken.now), state, "panes", batch_id)
+        seconds = F.lit(WINDOW_MS / 1000.0)
+        rates = [(F.sum(c) / seconds).alias(f"{c}_per_sec") for c in ("committed", "rejected")]
+        write_batch(_closed_windows(panes, taken, *rates), base, "windows", batch_id)
+        panes.unpersist()
 
     return run(
-        spark, build, sink, f"{base}/_checkpoint", StreamRun(out_dir=base), heartbeat=heartbeat if flush else None
+        spark, lambda: _attempts(spark, source, beat, max_bytes_per_trigger), sink, f"{base}/_checkpoint", state, heartbeat=heartbeat if flush else None
     )
 
 
@@ -107,80 +116,47 @@ SAMPLE_SCHEMA = T.StructType(
         T.StructField("latency_ms", T.LongType()),
     ]
 )
-PENDING_SCHEMA = T.StructType(
-    [
-        T.StructField("first_attempt", T.LongType()),
-        T.StructField("first_start", T.LongType()),
-        T.StructField("ok_attempt", T.LongType()),
-        T.StructField("ok_end", T.LongType()),
-        T.StructField("done", T.BooleanType()),
-    ]
-)
+TRANSFERS = """transfer_id string, first struct<attempt:int,start_ms:bigint>, ok struct<attempt:int,end_ms:bigint>,
+    last_ms bigint, done boolean"""
+SAMPLE_PANES = "pane long, n long, s decimal(38,0), ss decimal(38,0), sketch binary"
+
+
+def open_transfers(attempts: DataFrame, held: DataFrame) -> DataFrame:
+    """Per transfer, its lowest attempt, its lowest successful one and the end of its last,
+    from new attempts and what was ``held`` of earlier ones."""
+    new = attempts.groupBy("transfer_id").agg(
+        F.min(F.struct("attempt", "start_ms")).alias("first"),
+        F.min(F.when(F.col("status") == schemas.STATUS_OK, F.struct("attempt", "end_ms"))).alias("ok"),
+        F.max("end_ms").alias("last_ms"),
+        F.lit(False).alias("done"),
+    )
+    return new.unionByName(held).groupBy("transfer_id").agg(
+        F.min("first").alias("first"), F.min("ok").alias("ok"), F.max("last_ms").alias("last_ms"), F.max("done").alias("done")
+    )
 
 
-def _sample_transfer(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per transfer: remember the lowest attempt's start and the lowest successful
-    attempt's end; emit ``(t, latency)`` once the watermark passes ``t``."""
-    if state.exists:
-        first_attempt, first_start, ok_attempt, ok_end, done = state.get
-    else:
-        first_attempt = first_start = ok_attempt = ok_end = None
-        done = False
-    watermark = state.getCurrentWatermarkMs()
-    if state.hasTimedOut:
-        # decided, or without a success and any further attempt for a day
-        if done or ok_end is None:
-            state.remove()
-            return
-    else:
-        for pdf in batches:
-            if done:
-                continue
-            for att, start, end, status in zip(pdf["attempt"], pdf["start_ms"], pdf["end_ms"], pdf["status"]):
-                att = int(att)
-                if first_attempt is None or att < first_attempt:
-                    first_attempt, first_start = att, int(start)
-                if status == schemas.STATUS_OK and (ok_attempt is None or att < ok_attempt):
-                    ok_attempt, ok_end = att, int(end)
-    if not done and ok_end is not None and watermark > ok_end:
-        state.update((first_attempt, first_start, ok_attempt, ok_end, True))
-        state.setTimeoutTimestamp(max(ok_end + 2 * DEFAULT_DELAY_MS, watermark) + 1)
-        yield pd.DataFrame({"transfer_id": [key[0]], "t": [ok_end], "latency_ms": [ok_end - first_start]})
-        return
-    state.update((first_attempt, first_start, ok_attempt, ok_end, done))
-    if ok_end is not None:
-        state.setTimeoutTimestamp(max(ok_end, watermark) + 1)
-    elif first_start is not None:
-        state.setTimeoutTimestamp(max(first_start, watermark) + 24 * 3_600_000)
-
-
-def latency_samples(stream: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """One latency sample per committed transfer, released when its success closes."""
-    return _timed(stream, delay_ms).groupBy("transfer_id").applyInPandasWithState(
-        _sample_transfer, SAMPLE_SCHEMA, PENDING_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+def sample_panes(samples: DataFrame) -> DataFrame:
+    x = F.col("latency_ms").cast("decimal(19,0)")
+    return samples.groupBy(floor_to("t", SLIDE_MS).alias("pane")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(x).cast("decimal(38,0)").alias("s"),
+        F.sum(x * x).cast("decimal(38,0)").alias("ss"),
+        F.kll_sketch_agg_bigint("latency_ms", SKETCH_SIZE).alias("sketch"),
     )
 
 
-def latency_windows(samples: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def latency_windows(panes: DataFrame, taken: Intake) -> DataFrame:
     """Window statistics of latency samples; each quantile is a sample of about its rank."""
-    s = samples.withColumn("event_time", F.timestamp_millis("t")).withWatermark("event_time", f"{delay_ms} milliseconds")
-    x = F.col("latency_ms").cast("decimal(19,0)")
-    panes = s.groupBy(F.window("event_time", PANE)).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(x).alias("_s"),
-        F.sum(x * x).alias("_ss"),
-        F.kll_sketch_agg_bigint("latency_ms", SKETCH_SIZE).alias("_sketch"),
-    )
-    agg = _windows_of(panes).agg(
-        F.sum("_n").alias("transfers"),
-        F.sum("_s").cast("decimal(19,0)").alias("_s"),
-        F.sum("_ss").alias("_ss"),
-        F.kll_merge_agg_bigint("_sketch", SKETCH_SIZE).alias("_sketch"),
+    agg = _closed_windows(
+        panes,
+        taken,
+        F.sum("n").alias("transfers"),
+        F.sum("s").cast("decimal(19,0)").alias("_s"),
+        F.sum("ss").alias("_ss"),
+        F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("_sketch"),
     )
     return agg.select(
-        F.unix_millis(F.col("window.start")).alias("window_start"),
+        "window_start",
         "transfers",
         (F.col("_s").cast("double") / F.col("transfers")).alias("latency_mean"),
         sample_deviation(F.col("transfers"), F.col("_s"), F.col("_ss")).alias("latency_stddev"),
@@ -196,45 +172,36 @@ def latency_stats_stream(
     max_bytes_per_trigger: int = DEFAULT_INTAKE_BYTES,
     flush: bool = False,
 ) -> StreamRun:
-    """Two checkpointed queries: attempts to latency samples (exactly-once file sink),
-    then samples to closed window statistics.  A rerun with the same ``out_dir`` goes on
+    """Write latency samples of committed transfers to ``<out_dir>/samples`` and the statistics of
+    closed windows to ``<out_dir>/windows``.  A rerun with the same ``out_dir`` goes on
     where the last one stopped; ``flush`` closes the last windows, at the end of all input."""
     base = out_dir.rstrip("/")
     beat = f"{base}/_heartbeat"
-    samples_dir = f"{base}/samples"
-    samples_beat = f"{base}/_heartbeat_samples"
-    end_samples = heartbeat_writer(spark, samples_beat, (HEARTBEAT_ID, HEARTBEAT_MS, 0), SAMPLE_SCHEMA)
     heartbeat = heartbeat_writer(spark, beat, (HEARTBEAT_ID, 1, HEARTBEAT_MS, HEARTBEAT_MS, None), schemas.ATTEMPTS)
-
-    def run_samples() -> None:
-        s = file_stream(spark, source, schemas.ATTEMPTS, max_bytes_per_trigger)
-        s = s.unionByName(file_stream(spark, beat, schemas.ATTEMPTS))
-        q = (
-            latency_samples(s, delay_ms)
-            .writeStream.format("parquet")
-            .option("path", samples_dir)
-            .option("checkpointLocation", f"{base}/_checkpoint_samples")
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-
-    run_samples()
-    if flush:
-        heartbeat()
-        run_samples()
-
-    def build() -> DataFrame:
-        s = spark.readStream.schema(SAMPLE_SCHEMA).parquet(samples_dir).unionByName(
-            spark.readStream.schema(SAMPLE_SCHEMA).parquet(samples_beat)
-        )
-        return latency_windows(s, delay_ms)
+    state = StreamRun(out_dir=base)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.filter(F.col("window_start") < F.lit(HEARTBEAT_MS - 60_000)), base, "windows", batch_id)
+        taken = take_in(spark, state, batch, batch_id, delay_ms, "end_ms")
+        now, ok_ms = taken.now, F.col("ok.end_ms")
+        sampled = F.coalesce(~F.col("done") & (ok_ms < now), F.lit(False))
+        transfers = open_transfers(taken.rows, left_before(spark, base, "transfers", TRANSFERS, batch_id))
+        transfers = transfers.withColumn("sampled", sampled).persist()
+        samples = transfers.filter("sampled").select("transfer_id", ok_ms.alias("t"), (ok_ms - F.col("first.start_ms")).alias("latency_ms"))
+        write_batch(samples, base, "samples", batch_id)
+        # without a success and any further attempt for a day, or decided long ago
+        over = F.when(F.col("done"), ok_ms + 2 * delay_ms < now).otherwise(ok_ms.isNull() & (F.col("last_ms") + DAY_MS < now))
+        held = transfers.filter(~over).withColumn("done", F.col("done") | F.col("sampled")).drop("sampled")
+        write_held(held, state, "transfers", batch_id)
+        transfers.unpersist()
+
+        samples = spark.read.schema(SAMPLE_SCHEMA).parquet(f"{base}/samples/batch_id={batch_id}")
+        panes = sample_panes(samples).unionByName(left_before(spark, base, "panes", SAMPLE_PANES, batch_id)).persist()
+        write_held(_open_panes(panes, now), state, "panes", batch_id)
+        write_batch(latency_windows(panes, taken), base, "windows", batch_id)
+        panes.unpersist()
 
     return run(
-        spark, build, sink, f"{base}/_checkpoint_windows", StreamRun(out_dir=base), heartbeat=end_samples if flush else None
+        spark, lambda: _attempts(spark, source, beat, max_bytes_per_trigger), sink, f"{base}/_checkpoint", state, heartbeat=heartbeat if flush else None
     )
 
 

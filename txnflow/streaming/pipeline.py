@@ -34,7 +34,7 @@ from txnflow.operators.requests import reduce_gathered
 from txnflow.operators.store import apply_history
 from txnflow.operators.validate import READ_TIME, validate
 from txnflow.plans.request_log import answer_reads
-from txnflow.streaming.runner import DEFAULT_INTAKE_BYTES, StreamRun, read_output, run, write_batch
+from txnflow.streaming.runner import DEFAULT_INTAKE_BYTES, StreamRun, no_rows, read_output, run, write_batch
 from txnflow.streaming.transactions import (
     DEFAULT_DELAY_MS,
     _heartbeat,
@@ -85,7 +85,7 @@ def _carried_into(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
     """The last accepted write of each key before a batch: what the last compaction and the
     batches since then stored."""
     if batch_id == 0:
-        return spark.createDataFrame([], HISTORY)
+        return no_rows(spark, HISTORY)
     since = (batch_id - 1) // COMPACT_EVERY * COMPACT_EVERY
     stored = [f"{base}/carried/batch_id={i}" for i in range(since, batch_id)]
     return _latest(spark.read.schema(HISTORY).parquet(*stored))
@@ -124,9 +124,10 @@ def _decide(spark: SparkSession, base: str, txns: DataFrame, last_write: DataFra
 
 
 def _batch(
-    spark: SparkSession, base: str, accounts: DataFrame | None, batch: DataFrame, batch_id: int, delay_ms: int, ttl_ms: int | None = None
+    spark: SparkSession, state: StreamRun, accounts: DataFrame | None, batch: DataFrame, batch_id: int, delay_ms: int, ttl_ms: int | None = None
 ) -> None:
-    released = release(spark, base, batch, batch_id, delay_ms, ttl_ms)
+    base = state.out_dir
+    released = release(spark, state, batch, batch_id, delay_ms, ttl_ms)
     earlier = _carried_into(spark, base, batch_id).persist()
     last_write = earlier.select("key", F.col("version").alias("last_write"))
     txns = reduce_gathered(released.transactions, with_first_read=True).join(
@@ -139,7 +140,7 @@ def _batch(
         write_batch(released.expired, base, "expired", batch_id)
     txns = txns.persist()
     if txns.isEmpty():
-        decided = spark.createDataFrame([], "txn_id string, status int, reason string")
+        decided = no_rows(spark, "txn_id string, status int, reason string")
     else:
         decided = _decide(spark, base, txns, last_write, batch_id)
     verdicts = decided.select("txn_id", F.col("status").alias("_s"), F.col("reason").alias("_r"))
@@ -247,12 +248,12 @@ def process_request_stream(
     def build() -> DataFrame:
         return identified_stream(_source(spark, source, beat, max_bytes_per_trigger), delay_ms)
 
+    state = StreamRun(out_dir=base)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _batch(spark, base, accounts, batch, batch_id, delay_ms, ttl_ms)
+        _batch(spark, state, accounts, batch, batch_id, delay_ms, ttl_ms)
 
-    return run(
-        spark, build, sink, f"{base}/_checkpoint", StreamRun(out_dir=base), heartbeat=heartbeat if flush else None
-    )
+    return run(spark, build, sink, f"{base}/_checkpoint", state, heartbeat=heartbeat if flush else None)
 
 
 def store_output(spark: SparkSession, out_dir: str, accounts: DataFrame) -> DataFrame:

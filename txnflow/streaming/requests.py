@@ -1,9 +1,8 @@
 """The request log as an unbounded stream: the same clean log as the batch read.
 
 Redelivered copies are exact repeats, so they carry the same ``ts_ms``; they are
-recognised within the watermark delay by streaming deduplication on all columns
-plus the event time, whose state Spark evicts once the watermark passes.  Rows
-that cannot be processed go to a quarantine table with their reason.
+recognised within the watermark delay by the rows that earlier batches brought in it.
+Rows that cannot be processed go to a quarantine table with their reason.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import types as T
 
 from txnflow import schemas
 from txnflow.sources.requests import invalid_reason
-from txnflow.streaming.runner import DEFAULT_INTAKE_BYTES, StreamRun, file_stream, read_output, run, write_batch
+from txnflow.streaming.runner import DEFAULT_INTAKE_BYTES, StreamRun, file_stream, read_output, run, take_in, write_batch
 
 DEFAULT_DELAY_MS = 120_000
 
@@ -27,13 +26,6 @@ def with_event_time(requests: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> Da
     )
 
 
-def deduplicated(stream: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """Exact repeats dropped within the watermark delay; ``reason`` set on unusable rows."""
-    timed = with_event_time(stream.select(*schemas.REQUEST_COLUMNS), delay_ms)
-    unique = timed.dropDuplicates([*schemas.REQUEST_COLUMNS, "event_time"])
-    return unique.withColumn("reason", invalid_reason(unique))
-
-
 def stream_requests(
     spark: SparkSession,
     source: str,
@@ -44,17 +36,20 @@ def stream_requests(
     """Ingest ``source`` as a stream into ``<out_dir>/clean`` (with ``event_time``) and
     ``<out_dir>/quarantine``; rerunning with the same ``out_dir`` resumes."""
     base = out_dir.rstrip("/")
+    state = StreamRun(out_dir=base)
 
     def build() -> DataFrame:
-        return deduplicated(file_stream(spark, source, schemas.REQUESTS, max_bytes_per_trigger), delay_ms)
+        stream = file_stream(spark, source, schemas.REQUESTS, max_bytes_per_trigger)
+        return with_event_time(stream.select(*schemas.REQUEST_COLUMNS), delay_ms)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.filter(F.col("reason").isNull()).drop("reason"), base, "clean", batch_id)
-        write_batch(batch.filter(F.col("reason").isNotNull()).drop("event_time"), base, "quarantine", batch_id)
-        batch.unpersist()
+        rows = take_in(spark, state, batch, batch_id, delay_ms, "ts_ms").rows
+        # few rows are unusable, so what is filtered twice is the input and not a copy of it
+        write_batch(rows.filter(invalid_reason(rows).isNull()), base, "clean", batch_id)
+        unusable = rows.withColumn("reason", invalid_reason(rows)).filter(F.col("reason").isNotNull())
+        write_batch(unusable.drop("event_time"), base, "quarantine", batch_id)
 
-    return run(spark, build, sink, f"{base}/_checkpoint", StreamRun(out_dir=base))
+    return run(spark, build, sink, f"{base}/_checkpoint", state)
 
 
 def clean_output(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,28 +1,34 @@
 """Requests paired with their responses while both still arrive.
 
-Both streams are keyed by ``request_uid``, each with a watermark of its own, and Spark goes by
-the slower one.  The state of an id holds its unanswered requests and the responses that may
-still belong to one.  Once the watermark has passed a request's window, every response that could
+Each of the two streams has a latest event time of its own, and the watermark goes by the
+slower one.  Unanswered requests and the responses that may still belong to one are held from one
+batch to the next.  Once the watermark has passed a request's window, every response that could
 have reached it is there: the request is reported, with the first of them or as timed out, and
-leaves the state.
+is held no longer.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow import schemas
-from txnflow.functions.columns import endpoint, non_empty
-from txnflow.operators.responses import DEFAULT_TIMEOUT_MS
+from txnflow.operators.responses import DEFAULT_TIMEOUT_MS, first_in_time, sent_requests
 from txnflow.sources.requests import invalid_reason
-from txnflow.streaming.runner import DEFAULT_INTAKE_BYTES, HEARTBEAT_MS, StreamRun, file_stream, heartbeat_writer, read_output, run, write_batch
+from txnflow.streaming.runner import (
+    DEFAULT_INTAKE_BYTES,
+    HEARTBEAT_MS,
+    StreamRun,
+    file_stream,
+    heartbeat_writer,
+    left_before,
+    read_output,
+    run,
+    take_in,
+    write_batch,
+    write_held,
+)
 
 DEFAULT_DELAY_MS = 120_000
 HEARTBEAT_ID = "heartbeat"
@@ -38,59 +44,17 @@ MATCHES = T.StructType(
         T.StructField("timed_out", T.BooleanType()),
     ]
 )
-STATE = T.StructType([T.StructField("sent", T.StringType()), T.StructField("received", T.StringType())])
-
-
-def _match_handler(timeout_ms: int):
-    def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sent: dict[int, str] = {}
-        received: set[tuple[int, int]] = set()
-        if state.exists:
-            sent_json, received_json = state.get
-            sent, received = dict(json.loads(sent_json)), set(map(tuple, json.loads(received_json)))
-        if not state.hasTimedOut:
-            for rows in batches:
-                for at, host, status in zip(rows["at"], rows["endpoint"], rows["status"]):
-                    if host is None:
-                        received.add((int(at), int(status)))
-                    else:
-                        sent[int(at)] = min(host, sent.get(int(at), host))
-        watermark = state.getCurrentWatermarkMs()
-        out = []
-        for at in sorted(at for at in sent if at + timeout_ms < watermark):
-            first = min((r for r in received if at <= r[0] <= at + timeout_ms), default=(None, None))
-            latency = None if first[0] is None else first[0] - at
-            out.append((key[0], at, sent.pop(at), *first, latency, latency is None))
-        # a response stays while a request it may belong to is held or can still come
-        received = {r for r in received if r[0] >= watermark or any(at <= r[0] <= at + timeout_ms for at in sent)}
-        if sent or received:
-            state.update((json.dumps(list(sent.items())), json.dumps(list(received))))
-            due = min([at + timeout_ms for at in sent] or [r[0] for r in received])
-            state.setTimeoutTimestamp(max(due, watermark) + 1)
-        else:
-            state.remove()
-        if out:
-            types = {"response_ms": "Int64", "status": "Int32", "latency_ms": "Int64"}
-            yield pd.DataFrame(out, columns=MATCHES.fieldNames()).astype(types)
-
-    return handle
-
-
-def matched_stream(requests: DataFrame, received: DataFrame, timeout_ms: int, delay_ms: int) -> DataFrame:
-    """Requests with their first response in time, reported once their window has passed."""
-    delay = f"{delay_ms} milliseconds"
-    valid = requests.filter(invalid_reason(requests).isNull() & F.col("type").isin(schemas.READ, schemas.COMMIT) & non_empty("request_uid"))
-    none = F.lit(None)
-    asked = valid.select(
-        "request_uid", F.timestamp_millis("ts_ms").alias("event_time"), F.col("ts_ms").alias("at"), endpoint().alias("endpoint"), none.cast("int").alias("status")
-    )
-    told = received.select(
-        "request_uid", F.timestamp_millis("arrival_ms").alias("event_time"), F.col("arrival_ms").alias("at"), none.cast("string").alias("endpoint"), "status"
-    )
-    both = asked.withWatermark("event_time", delay).unionByName(told.withWatermark("event_time", delay))
-    return both.groupBy("request_uid").applyInPandasWithState(
-        _match_handler(timeout_ms), MATCHES, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+# a request that was sent, or a response that arrived
+MESSAGES = """request_uid string, type string, response_host string, response_port int, ts_ms bigint,
+    arrival_ms bigint, status int"""
+
+
+def messages(requests: DataFrame, received: DataFrame) -> DataFrame:
+    """Usable requests and all responses in one stream."""
+    # others want no response, but their times count for the watermark
+    valid = requests.filter(invalid_reason(requests).isNull())
+    asked = valid.select("request_uid", "type", "response_host", "response_port", "ts_ms")
+    return asked.unionByName(received.select("request_uid", "arrival_ms", "status"), allowMissingColumns=True)
 
 
 def match_responses_stream(
@@ -108,26 +72,32 @@ def match_responses_stream(
     at the end of all input."""
     base = out_dir.rstrip("/")
     asked_beat, told_beat = f"{base}/_heartbeat_requests", f"{base}/_heartbeat_responses"
-    ask = (0, HEARTBEAT_ID, "heartbeat", 0, None, schemas.READ, [], None, HEARTBEAT_MS)
     ends = [
-        heartbeat_writer(spark, asked_beat, ask, schemas.REQUESTS),
+        heartbeat_writer(spark, asked_beat, (0, None, "heartbeat", 0, None, schemas.UNKNOWN, None, None, HEARTBEAT_MS), schemas.REQUESTS),
         heartbeat_writer(spark, told_beat, (HEARTBEAT_ID, "heartbeat", None, 0, None, HEARTBEAT_MS), schemas.RECEIVED_RESPONSES),
     ]
+    state = StreamRun(out_dir=base)
 
     def build() -> DataFrame:
         asked = file_stream(spark, requests, schemas.REQUESTS, max_bytes_per_trigger).unionByName(file_stream(spark, asked_beat, schemas.REQUESTS))
         told = file_stream(spark, received, schemas.RECEIVED_RESPONSES, max_bytes_per_trigger)
-        told = told.unionByName(file_stream(spark, told_beat, schemas.RECEIVED_RESPONSES))
-        return matched_stream(asked, told, timeout_ms, delay_ms)
+        return messages(asked, told.unionByName(file_stream(spark, told_beat, schemas.RECEIVED_RESPONSES)))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, base, "matches", batch_id)
+        taken = take_in(spark, state, batch, batch_id, delay_ms, "ts_ms", "arrival_ms", repeats=False)
+        rows = taken.rows.unionByName(left_before(spark, base, "held", MESSAGES, batch_id))
+        rows = rows.filter(F.col("type").isNull() | F.col("type").isin(schemas.READ, schemas.COMMIT))
+        complete = F.col("ts_ms") + timeout_ms < taken.now
+        told = rows.filter(F.col("arrival_ms").isNotNull())
+        write_batch(first_in_time(sent_requests(rows.filter(complete)), told, timeout_ms), base, "matches", batch_id)
+        # a response stays while a request it may belong to is held or can still come
+        write_held(rows.filter(~complete | (F.col("arrival_ms") + timeout_ms >= taken.now)), state, "held", batch_id)
 
     def end() -> None:
         for write in ends:
             write()
 
-    return run(spark, build, sink, f"{base}/_checkpoint", StreamRun(out_dir=base), heartbeat=end if flush else None)
+    return run(spark, build, sink, f"{base}/_checkpoint", state, heartbeat=end if flush else None)
 
 
 def matches_output(spark: SparkSession, out_dir: str) -> DataFrame:

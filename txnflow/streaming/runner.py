@@ -10,11 +10,15 @@ checkpoint: no row is lost or written twice.
 
 What a job holds from one batch to the next, such as open transactions, is a table like its
 outputs: a batch reads what the one before it left, and writes what it leaves itself.  So
-rows are grouped and joined in bulk, without a call per key.  Spark drops rows behind its
-watermark, which trails the batches *before* a row's own.  ``watermarks`` says where it will be for
-the next batch: no row before that can still come, so what lies before it is complete.
+rows are grouped and joined in bulk, without a call per key, and no state store has to be opened
+and saved in each partition, which would report on all partitions from every one of them.
 
-Spark's watermark only moves with data, so the last windows and transactions of
+``take_in`` keeps the watermark.  Rows behind it are dropped and counted; it trails the batches
+*before* a row's own.  It also says where the watermark will be for the next batch: no row before
+that can still come, so what lies before it is complete.  Exact repeats are known by the rows that
+lie after it, which are few.
+
+The watermark only moves with data, so the last windows and transactions of
 a finite input stay buffered.  ``run`` can add a heartbeat: after the input has
 been consumed, it writes one far-future row into a folder the stream also reads,
 which moves the watermark past everything and releases what is left.  Everything that
@@ -31,7 +35,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -41,12 +45,31 @@ HEARTBEAT_MS = 4102444800000
 DEFAULT_INTAKE_BYTES = 128 * 1024 * 1024
 
 
+@dataclass(frozen=True)
+class Progress:
+    json: str
+    """Spark's report on a batch, with the rows that the batch left for the next one, and those it
+    dropped, under ``stateOperators``."""
+
+
 @dataclass
 class StreamRun:
     out_dir: str
     batches: int = 0
     dropped_by_watermark: int = 0
-    progress: list = field(default_factory=list)
+    progress: list[Progress] = field(default_factory=list)
+    held: dict[int, dict[str, int]] = field(default_factory=dict)
+    """What ``take_in`` counted in each batch, until the batch is reported."""
+
+
+@dataclass
+class Intake:
+    rows: DataFrame
+    """The rows of a batch that are neither late nor repeats."""
+    was: int
+    """The watermark (ms) that the batch was read with."""
+    now: int
+    """The watermark that it leads to."""
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -74,26 +97,58 @@ def write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{table}/batch_id={batch_id}")
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def left_before(spark: SparkSession, out_dir: str, table: str, schema: StructType | str, batch_id: int) -> DataFrame:
     """What the batch before ``batch_id`` wrote to ``table``; nothing before the first."""
     if batch_id == 0:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/{table}/batch_id={batch_id - 1}")
 
 
-def watermarks(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int, delay_ms: int, *times: Column) -> tuple[int, int]:
-    """The watermark (ms) that a batch was read with, and the one that it leads to.
+def take_in(spark: SparkSession, run_state: StreamRun, batch: DataFrame, batch_id: int, delay_ms: int, *times: str, repeats: bool = True) -> Intake:
+    """The rows of a batch that count: not behind the watermark and, unless ``repeats`` says that
+    they do no harm, each only once in the whole stream.
 
     ``times`` has the event time of each input of the stream, null on rows of other inputs; the
     slowest input counts, and before all have sent something the watermark is 0."""
+    out = run_state.out_dir
+    at = F.coalesce(*times)
     names = [f"latest_{i}" for i in range(len(times))]
     schema = ", ".join(f"{n} long" for n in names)
-    before = left_before(spark, out_dir, "latest", schema, batch_id).first() or [None] * len(names)
-    here = batch.agg(*[F.max(t).alias(n) for t, n in zip(times, names)]).first()
+    before = (left_before(spark, out, "latest", schema, batch_id).first() if batch_id else None) or [None] * len(names)
+
+    def watermark(latest: list) -> int:
+        return 0 if None in latest else max(0, min(latest) - delay_ms)
+
+    was = watermark(list(before))
+    *here, dropped = batch.agg(*[F.max(t) for t in times], F.count_if(at < was)).first()
     latest = [max((t for t in both if t is not None), default=None) for both in zip(before, here)]
-    write_batch(spark.createDataFrame([tuple(latest)], schema).coalesce(1), out_dir, "latest", batch_id)
-    was, now = (0 if None in ends else max(0, min(ends) - delay_ms) for ends in (list(before), latest))
-    return was, now
+    now = watermark(latest)
+    write_batch(spark.range(1, numPartitions=1).select(*[F.lit(t).cast("long").alias(n) for t, n in zip(latest, names)]), out, "latest", batch_id)
+    run_state.held[batch_id] = {"numRowsTotal": 0, "numRowsDroppedByWatermark": dropped}
+    rows = batch.filter(at >= was)
+    if not repeats:
+        return Intake(rows, was, now)
+
+    seen = left_before(spark, out, "seen", batch.schema, batch_id)
+    recent = rows.unionByName(seen).filter(at >= now).distinct()
+    write_held(recent, run_state, "seen", batch_id)
+    if batch_id == 0:
+        return Intake(rows.distinct(), was, now)
+    both = rows.withColumn("_new", F.lit(True)).unionByName(seen.withColumn("_new", F.lit(False)))
+    fresh = both.groupBy(*batch.columns).agg(F.min("_new").alias("_new")).filter("_new").drop("_new")
+    return Intake(fresh, was, now)
+
+
+def write_held(df: DataFrame, run_state: StreamRun, table: str, batch_id: int) -> None:
+    """Write what a batch leaves for the next one, and count it."""
+    rows = Observation()
+    write_batch(df.observe(rows, F.count(F.lit(1)).alias("n")), run_state.out_dir, table, batch_id)
+    run_state.held[batch_id]["numRowsTotal"] += rows.get["n"]
 
 
 def read_output(spark: SparkSession, out_dir: str, table: str, schema: StructType) -> DataFrame:
@@ -105,26 +160,26 @@ def read_output(spark: SparkSession, out_dir: str, table: str, schema: StructTyp
 def heartbeat_writer(spark: SparkSession, folder: str, row: tuple, schema: StructType) -> Callable[[], None]:
     """Create the folder of heartbeats, which a stream watches from its first batch, unless
     it exists, and return the function that adds the far-future row to it."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+    one = spark.range(1, numPartitions=1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+    one.limit(0).write.mode("ignore").parquet(folder)
 
     def write() -> None:
-        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
+        one.write.mode("append").parquet(folder)
 
     return write
 
 
-def _as_dict(p) -> dict:
-    if isinstance(p, dict):
-        return p
-    return json.loads(p.json)
+def _reported(progress: list, held: dict[int, dict[str, int]]) -> list[Progress]:
+    """Spark's reports on batches, with what the batches themselves counted."""
+    reports = [json.loads(p.json) for p in progress]
+    for r in reports:
+        if r["batchId"] in held:
+            r["stateOperators"] = [*r.get("stateOperators", []), held.pop(r["batchId"])]
+    return [Progress(json.dumps(r)) for r in reports]
 
 
-def _dropped(progress: list) -> int:
-    total = 0
-    for p in map(_as_dict, progress):
-        for op in p.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+def _dropped(progress: list[Progress]) -> int:
+    return sum(op["numRowsDroppedByWatermark"] for p in progress for op in json.loads(p.json)["stateOperators"])
 
 
 def run(
@@ -147,7 +202,7 @@ def run(
             .start()
         )
         q.awaitTermination()
-        run_state.progress.extend(q.recentProgress)
+        run_state.progress.extend(_reported(q.recentProgress, run_state.held))
         run_state.batches += len(q.recentProgress)
 
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
@@ -156,6 +211,7 @@ def run(
         heartbeat()
         once()
     run_state.dropped_by_watermark = _dropped(run_state.progress)
-    counts = spark.createDataFrame([(run_state.batches, run_state.dropped_by_watermark)], "batches long, dropped_by_watermark long")
-    counts.coalesce(1).write.mode("append").parquet(f"{run_state.out_dir}/late_rows")
+    counts = {"batches": run_state.batches, "dropped_by_watermark": run_state.dropped_by_watermark}
+    counts = spark.range(1, numPartitions=1).select(*[F.lit(n).cast("long").alias(name) for name, n in counts.items()])
+    counts.write.mode("append").parquet(f"{run_state.out_dir}/late_rows")
     return run_state

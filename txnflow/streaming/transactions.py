@@ -9,7 +9,7 @@ watermark passes them.  A batch then releases
 * requests that came for a transaction already released: ``late`` READs and COMMITs (the
   latter are rejected as duplicates).
 
-Spark drops exact repeats, and what comes behind the watermark.  Once released, a transaction's
+Exact repeats are dropped, and so is what comes behind the watermark.  Once released, a transaction's
 requests are held no longer.  A small marker stays until the watermark is twice the delay past
 the transaction's last request.  A COMMIT that comes after the marker has gone makes a
 transaction of its own, which readers of the output recognise by its id.
@@ -47,7 +47,7 @@ from txnflow.streaming.runner import (
     left_before,
     read_output,
     run,
-    watermarks,
+    take_in,
     write_batch,
 )
 
@@ -83,17 +83,20 @@ class Released:
 
 
 def identified_stream(stream: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """Valid requests of a stream with transaction ids, without exact repeats."""
+    """Valid requests of a stream with transaction ids."""
     valid = stream.select(*schemas.REQUEST_COLUMNS)
     valid = valid.filter(invalid_reason(valid).isNull())
     rows = assign_txn_ids(valid).withColumn("endpoint", endpoint()).select(*REQUEST.fieldNames())
-    return with_event_time(rows, delay_ms).dropDuplicates([*REQUEST.fieldNames(), "event_time"])
+    return with_event_time(rows, delay_ms)
 
 
-def release(spark: SparkSession, base: str, batch: DataFrame, batch_id: int, delay_ms: int, ttl_ms: int | None = None) -> Released:
+def release(spark: SparkSession, state: StreamRun, batch: DataFrame, batch_id: int, delay_ms: int, ttl_ms: int | None = None) -> Released:
     """Release what the watermark has passed after a batch of ``identified_stream``, and hold the rest."""
     is_read, is_commit, marker = (F.col("type") == t for t in (schemas.READ, schemas.COMMIT, RELEASED))
-    new = batch.select(*REQUEST.fieldNames(), F.lit(True).alias("new"))
+    base = state.out_dir
+    taken = take_in(spark, state, batch.select(*REQUEST.fieldNames()), batch_id, delay_ms, "ts_ms")
+    was, now = taken.was, taken.now
+    new = taken.rows.withColumn("new", F.lit(True))
     held = left_before(spark, base, "held", REQUEST, batch_id).withColumn("new", F.lit(False))
     of_txn = Window.partitionBy("txn_id")
     read_ms = F.when(is_read, F.col("ts_ms"))
@@ -104,9 +107,7 @@ def release(spark: SparkSession, base: str, batch: DataFrame, batch_id: int, del
         F.min(read_ms).over(of_txn).alias("first_read_ms"),
         F.max(read_ms).over(of_txn).alias("last_read_ms"),
     )
-    rows = Materializer(spark, "released")(rows)
-    was, now = watermarks(spark, base, rows.filter("new"), batch_id, delay_ms, F.col("ts_ms"))
-    rows = rows.filter(is_read | is_commit | marker)
+    rows = Materializer(spark, "released")(rows.filter(is_read | is_commit | marker))
     complete = ~F.col("gone") & F.coalesce(F.col("commit_ms") < now, F.lit(False))
     # at the end of all input, nothing can come too late any more
     given_up = F.lit(False)
@@ -178,19 +179,18 @@ def gather_stream(
     base = out_dir.rstrip("/")
     beat = f"{base}/_heartbeat"
     heartbeat = _heartbeat(spark, beat)
+    state = StreamRun(out_dir=base)
 
     def build() -> DataFrame:
         return identified_stream(_source(spark, source, beat, max_bytes_per_trigger), delay_ms)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        released = release(spark, base, batch, batch_id, delay_ms)
+        released = release(spark, state, batch, batch_id, delay_ms)
         write_batch(reduce_gathered(released.transactions), base, "transactions", batch_id)
         write_batch(released.reads, base, "reads", batch_id)
         write_batch(released.late, base, "late", batch_id)
 
-    return run(
-        spark, build, sink, f"{base}/_checkpoint", StreamRun(out_dir=base), heartbeat=heartbeat if flush else None
-    )
+    return run(spark, build, sink, f"{base}/_checkpoint", state, heartbeat=heartbeat if flush else None)
 
 
 def gathered_output(spark: SparkSession, out_dir: str) -> DataFrame:
