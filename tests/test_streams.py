@@ -234,6 +234,7 @@ def test_small_files_share_a_batch_up_to_the_bound(spark):
     "query",
     [
         "process_request_stream",
+        "latency_stats_stream",
     ],
 )
 def test_stream_opens_no_state_store(spark, data_dir, query):
