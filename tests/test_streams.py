@@ -234,6 +234,7 @@ def test_small_files_share_a_batch_up_to_the_bound(spark):
     "query",
     [
         "process_request_stream",
+        "stream_requests",
         "latency_stats_stream",
     ],
 )
