@@ -236,6 +236,7 @@ def test_small_files_share_a_batch_up_to_the_bound(spark):
         "process_request_stream",
         "stream_requests",
         "latency_stats_stream",
+        "throughput_stats_stream",
     ],
 )
 def test_stream_opens_no_state_store(spark, data_dir, query):
