@@ -237,6 +237,7 @@ def test_small_files_share_a_batch_up_to_the_bound(spark):
         "stream_requests",
         "latency_stats_stream",
         "throughput_stats_stream",
+        "match_responses_stream",
     ],
 )
 def test_stream_opens_no_state_store(spark, data_dir, query):
