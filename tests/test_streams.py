@@ -238,6 +238,7 @@ def test_small_files_share_a_batch_up_to_the_bound(spark):
         "latency_stats_stream",
         "throughput_stats_stream",
         "match_responses_stream",
+        "with_event_time",
     ],
 )
 def test_stream_opens_no_state_store(spark, data_dir, query):
