@@ -240,6 +240,7 @@ def test_small_files_share_a_batch_up_to_the_bound(spark):
         "match_responses_stream",
         "with_event_time",
         "stream_responses",
+        "stream_verdicts",
     ],
 )
 def test_stream_opens_no_state_store(spark, data_dir, query):
