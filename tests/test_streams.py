@@ -241,6 +241,7 @@ def test_small_files_share_a_batch_up_to_the_bound(spark):
         "with_event_time",
         "stream_responses",
         "stream_verdicts",
+        "validate_stream_with_ttl",
     ],
 )
 def test_stream_opens_no_state_store(spark, data_dir, query):
