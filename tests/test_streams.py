@@ -249,3 +249,13 @@ def test_stream_opens_no_state_store(spark, data_dir, query):
     getattr(queries, query)(spark, f"{data_dir}/sf0.001")
     checkpoint = f"{ensure_checkpoint_dir(spark).removeprefix('file:')}/{query}-*/_checkpoint*"
     assert glob.glob(f"{checkpoint}/commits/0") and not glob.glob(f"{checkpoint}/state")
+
+
+@pytest.mark.parametrize("answered, ttl, jobs", [(True, None, 47), (False, 3_600_000, 39), (False, None, 37)], ids=["responses", "expiry", "verdicts"])
+def test_request_batch_takes_few_jobs(spark, data_dir, answered, ttl, jobs):
+    # what a batch releases is gathered once, and keys are looked through for hot ones once
+    base = f"{data_dir}/sf0.001"
+    accounts = tables.read_accounts(spark, base) if answered else None
+    run = sp.process_request_stream(spark, tables.table_path(base, "requests"), accounts, work_dir(spark, "t-jobs"), ttl_ms=ttl)
+    (batch,) = [json.loads(p.json) for p in run.progress]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(batch["runId"])) <= jobs

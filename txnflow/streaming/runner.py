@@ -99,7 +99,8 @@ def write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    # with a limit of 0, Spark leaves unions and joins with it out of the plan
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
 
 
 def left_before(spark: SparkSession, out_dir: str, table: str, schema: StructType | str, batch_id: int) -> DataFrame:
@@ -109,12 +110,13 @@ def left_before(spark: SparkSession, out_dir: str, table: str, schema: StructTyp
     return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/{table}/batch_id={batch_id - 1}")
 
 
-def take_in(spark: SparkSession, run_state: StreamRun, batch: DataFrame, batch_id: int, delay_ms: int, *times: str, repeats: bool = True) -> Intake:
+def take_in(spark: SparkSession, run_state: StreamRun, batch: DataFrame, batch_id: int, delay_ms: int, *times: str, repeats: bool = True, by: str | None = None) -> Intake:
     """The rows of a batch that count: not behind the watermark and, unless ``repeats`` says that
     they do no harm, each only once in the whole stream.
 
     ``times`` has the event time of each input of the stream, null on rows of other inputs; the
-    slowest input counts, and before all have sent something the watermark is 0."""
+    slowest input counts, and before all have sent something the watermark is 0.  ``by`` is a column
+    that the caller groups by: rows are dealt out by it once, to find repeats and for what follows."""
     out = run_state.out_dir
     at = F.coalesce(*times)
     names = [f"latest_{i}" for i in range(len(times))]
@@ -137,9 +139,8 @@ def take_in(spark: SparkSession, run_state: StreamRun, batch: DataFrame, batch_i
     seen = left_before(spark, out, "seen", batch.schema, batch_id)
     recent = rows.unionByName(seen).filter(at >= now).distinct()
     write_held(recent, run_state, "seen", batch_id)
-    if batch_id == 0:
-        return Intake(rows.distinct(), was, now)
     both = rows.withColumn("_new", F.lit(True)).unionByName(seen.withColumn("_new", F.lit(False)))
+    both = both.repartition(by) if by else both
     fresh = both.groupBy(*batch.columns).agg(F.min("_new").alias("_new")).filter("_new").drop("_new")
     return Intake(fresh, was, now)
 

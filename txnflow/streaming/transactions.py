@@ -35,7 +35,6 @@ from pyspark.sql import types as T
 from txnflow import schemas
 from txnflow.functions.columns import endpoint
 from txnflow.operators.requests import assign_txn_ids, counting_commit, reduce_gathered
-from txnflow.session import Materializer
 from txnflow.sources.requests import invalid_reason
 from txnflow.streaming.requests import with_event_time
 from txnflow.streaming.runner import (
@@ -80,6 +79,8 @@ class Released:
     """txn_id, minted, commits (sorted), read_rows and the counting COMMIT ``c``."""
     expired: DataFrame
     """txn_id and first_read_ms of transactions given up."""
+    rows: DataFrame
+    """What all of these are taken from, persisted until the batch is done."""
 
 
 def identified_stream(stream: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
@@ -94,7 +95,7 @@ def release(spark: SparkSession, state: StreamRun, batch: DataFrame, batch_id: i
     """Release what the watermark has passed after a batch of ``identified_stream``, and hold the rest."""
     is_read, is_commit, marker = (F.col("type") == t for t in (schemas.READ, schemas.COMMIT, RELEASED))
     base = state.out_dir
-    taken = take_in(spark, state, batch.select(*REQUEST.fieldNames()), batch_id, delay_ms, "ts_ms")
+    taken = take_in(spark, state, batch.select(*REQUEST.fieldNames()), batch_id, delay_ms, "ts_ms", by="txn_id")
     was, now = taken.was, taken.now
     new = taken.rows.withColumn("new", F.lit(True))
     held = left_before(spark, base, "held", REQUEST, batch_id).withColumn("new", F.lit(False))
@@ -107,14 +108,14 @@ def release(spark: SparkSession, state: StreamRun, batch: DataFrame, batch_id: i
         F.min(read_ms).over(of_txn).alias("first_read_ms"),
         F.max(read_ms).over(of_txn).alias("last_read_ms"),
     )
-    rows = Materializer(spark, "released")(rows.filter(is_read | is_commit | marker))
+    released = rows.filter(is_read | is_commit | marker).persist()
     complete = ~F.col("gone") & F.coalesce(F.col("commit_ms") < now, F.lit(False))
     # at the end of all input, nothing can come too late any more
     given_up = F.lit(False)
     if ttl_ms is not None and now < HEARTBEAT_MS - delay_ms:
         waits = F.col("commit_ms").isNull() & (F.col("last_read_ms") < now)
         given_up = ~F.col("gone") & ~F.col("minted") & waits & (F.col("first_read_ms") + ttl_ms < now)
-    rows = rows.withColumn("complete", complete).withColumn("given_up", given_up)
+    rows = released.withColumn("complete", complete).withColumn("given_up", given_up)
 
     request = REQUEST.fieldNames()
     passed = F.col("ts_ms") < now
@@ -137,6 +138,7 @@ def release(spark: SparkSession, state: StreamRun, batch: DataFrame, batch_id: i
         late=rows.filter("new and gone").select(*request),
         transactions=transactions.withColumn("c", counting_commit("commits")),
         expired=rows.filter("given_up").select("txn_id", "first_read_ms").distinct(),
+        rows=released,
     )
 
 
@@ -189,6 +191,7 @@ def gather_stream(
         write_batch(reduce_gathered(released.transactions), base, "transactions", batch_id)
         write_batch(released.reads, base, "reads", batch_id)
         write_batch(released.late, base, "late", batch_id)
+        released.rows.unpersist()
 
     return run(spark, build, sink, f"{base}/_checkpoint", state, heartbeat=heartbeat if flush else None)
 
