@@ -252,10 +252,16 @@ def test_stream_opens_no_state_store(spark, data_dir, query):
 
 
 @pytest.mark.parametrize("answered, ttl, jobs", [(True, None, 47), (False, 3_600_000, 39), (False, None, 37)], ids=["responses", "expiry", "verdicts"])
-def test_request_batch_takes_few_jobs(spark, data_dir, answered, ttl, jobs):
+def test_request_batch_takes_few_jobs(spark, answered, ttl, jobs):
     # what a batch releases is gathered once, and keys are looked through for hot ones once
-    base = f"{data_dir}/sf0.001"
-    accounts = tables.read_accounts(spark, base) if answered else None
-    run = sp.process_request_stream(spark, tables.table_path(base, "requests"), accounts, work_dir(spark, "t-jobs"), ttl_ms=ttl)
+    # requests made up for the test
+    minute, requests = 60_000, []
+    for i in range(40):
+        requests.append((2 * i, f"r{i}", "h", 1, f"t{i}", "READ", [f"k{i % 7}"], None, (i + 1) * minute))
+        requests.append((2 * i + 1, f"c{i}", "h", 1, f"t{i}", "COMMIT", None, [(f"k{i % 7}", 1.0)], (i + 1) * minute + 1))
+    folder = tempfile.mkdtemp(prefix="few-jobs-", dir="/tmp")
+    feed(folder, spark.createDataFrame(requests, schemas.REQUESTS), 0)
+    accounts = spark.createDataFrame([("k1", 5.0, 1)], "key string, amount double, version long") if answered else None
+    run = sp.process_request_stream(spark, folder, accounts, work_dir(spark, "t-jobs"), ttl_ms=ttl)
     (batch,) = [json.loads(p.json) for p in run.progress]
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(batch["runId"])) <= jobs
