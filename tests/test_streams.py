@@ -213,6 +213,19 @@ def test_attempt_streams_equal_batch(spark, data_dir):
             assert ranks and min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1)
 
 
+def test_latency_stream_holds_only_recent_transfers(spark):
+    # attempts made up for the test: a transfer a minute, each delivered twice
+    rows = [(f"t{i}", 1, i * 60_000, i * 60_000 + 7, 200) for i in range(60)]
+    folder, out = tempfile.mkdtemp(prefix="latency-", dir="/tmp"), work_dir(spark, "t-held")
+    feed(folder, spark.createDataFrame(rows * 2, schemas.ATTEMPTS), 0)
+    run = sa.latency_stats_stream(spark, folder, out)
+    assert json.loads(run.progress[-1].json)["stateOperators"][0]["numRowsTotal"] <= 10
+    feed(folder, spark.createDataFrame(rows[-1:], schemas.ATTEMPTS), 1)
+    sa.latency_stats_stream(spark, folder, out, flush=True)
+    windows = sa.windows_output(spark, out, sa.LATENCY_SCHEMA).collect()
+    assert len(windows) == 6 * 60 and {(w.transfers, w.latency_mean) for w in windows} == {(1, 7.0)}
+
+
 def test_small_files_share_a_batch_up_to_the_bound(spark):
     # requests made up for the test: each transaction's READ and COMMIT lie in files of their own
     minute = 60_000

@@ -1,6 +1,6 @@
 """Load figures on the attempts stream, emitted as windows close.
 
-Event time is ``end_ms``.  Exact repeats are dropped within the watermark delay.
+Event time is ``end_ms``.  Exact repeats within the watermark delay count once.
 Windows are 30 s long and start every 5 s, as in ``txnflow.operators.metrics``: a window is
 written once, when the watermark passes its end.  Rows are first aggregated in panes of
 5 s, and panes are put together to windows, so no row is copied into the six windows that
@@ -123,11 +123,12 @@ SAMPLE_PANES = "pane long, n long, s decimal(38,0), ss decimal(38,0), sketch bin
 
 def open_transfers(attempts: DataFrame, held: DataFrame) -> DataFrame:
     """Per transfer, its lowest attempt, its lowest successful one and the end of its last,
-    from new attempts and what was ``held`` of earlier ones."""
-    new = attempts.groupBy("transfer_id").agg(
-        F.min(F.struct("attempt", "start_ms")).alias("first"),
-        F.min(F.when(F.col("status") == schemas.STATUS_OK, F.struct("attempt", "end_ms"))).alias("ok"),
-        F.max("end_ms").alias("last_ms"),
+    from new attempts and what was ``held`` of earlier ones.  Repeated attempts change nothing."""
+    new = attempts.select(
+        "transfer_id",
+        F.struct("attempt", "start_ms").alias("first"),
+        F.when(F.col("status") == schemas.STATUS_OK, F.struct("attempt", "end_ms")).alias("ok"),
+        F.col("end_ms").alias("last_ms"),
         F.lit(False).alias("done"),
     )
     return new.unionByName(held).groupBy("transfer_id").agg(
@@ -181,15 +182,15 @@ def latency_stats_stream(
     state = StreamRun(out_dir=base)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        taken = take_in(spark, state, batch, batch_id, delay_ms, "end_ms")
+        taken = take_in(spark, state, batch, batch_id, delay_ms, "end_ms", repeats=False)
         now, ok_ms = taken.now, F.col("ok.end_ms")
         sampled = F.coalesce(~F.col("done") & (ok_ms < now), F.lit(False))
         transfers = open_transfers(taken.rows, left_before(spark, base, "transfers", TRANSFERS, batch_id))
         transfers = transfers.withColumn("sampled", sampled).persist()
         samples = transfers.filter("sampled").select("transfer_id", ok_ms.alias("t"), (ok_ms - F.col("first.start_ms")).alias("latency_ms"))
         write_batch(samples, base, "samples", batch_id)
-        # without a success and any further attempt for a day, or decided long ago
-        over = F.when(F.col("done"), ok_ms + 2 * delay_ms < now).otherwise(ok_ms.isNull() & (F.col("last_ms") + DAY_MS < now))
+        # without a success and any further attempt for a day, or decided so long ago that a repeat of any attempt is late
+        over = F.when(F.col("done") | F.col("sampled"), F.col("last_ms") + 2 * delay_ms < now).otherwise(ok_ms.isNull() & (F.col("last_ms") + DAY_MS < now))
         held = transfers.filter(~over).withColumn("done", F.col("done") | F.col("sampled")).drop("sampled")
         write_held(held, state, "transfers", batch_id)
         transfers.unpersist()
