@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnflow.functions.prefix import hot_key_chunks, with_chunks
+from txnflow.functions.slices import judge_in_slices
 from txnflow.operators.validate import READ_TIME, VERSION, validate, validate_alone
 
 ABSENT = -9223372036854775808
@@ -227,3 +229,23 @@ def test_matches_serial_loop_with_read_times(spark, rows):
     got, _ = statuses(spark, rows, mode=READ_TIME, slice_rows=5)
     expected = serial(rows, READ_TIME)
     assert got == [expected[r[0]] for r in rows]
+
+
+def test_slices_judged_again_are_saved_twice_a_repeat(spark):
+    # each row adds one to what it finds, so what comes into a slice depends on all slices before it
+    saved = []
+
+    def keep(df):
+        saved.append(df)
+        return df.checkpoint()
+
+    def count_up(part):
+        part = part.sort_values("commit_ms")
+        start = part["incoming"].fillna(0).iloc[0]
+        return part[["slice", "key", "commit_ms"]].assign(total=[int(start) + i + 1 for i in range(len(part))])
+
+    rows = spark.range(200).select(F.col("id").alias("commit_ms"), F.lit("k").alias("key"))
+    result = "slice int, key string, commit_ms bigint, total bigint"
+    judged, repeats = judge_in_slices(rows, 200, 10, count_up, result, F.max("total"), {"total": F.lit(0).cast("long")}, keep)
+    assert sorted((r.commit_ms, r.total) for r in judged.collect()) == [(i, i + 1) for i in range(200)]
+    assert repeats > 2 and len(saved) == 2 * repeats + 2
