@@ -312,3 +312,12 @@ def test_distinct_keys_estimate_within_five_percent(spark, data_dir):
     }
     assert set(est) == set(exact)
     assert all(abs(est[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+
+
+def test_reads_of_a_transaction_are_listed_once(spark):
+    rows = [("t", (9, 1, "c", [("a", 1.0)]), [(5, ["a", "b"]), (3, ["b"]), (12, ["c"])])]
+    kinds = "txn_id string, c struct<ts_ms:long,uid:long,request_uid:string,writes:array<struct<key:string,value:double>>>, read_rows array<struct<ts_ms:long,keys:array<string>>>"
+    gathered = rq.reduce_gathered(spark.createDataFrame(rows, kinds))
+    assert gathered._jdf.queryExecution().optimizedPlan().toString().count("flatten(") == 1
+    (row,) = gathered.collect()
+    assert [tuple(r) for r in row.reads] == [("a", 5), ("b", 3)] and row.late_reads == 1
